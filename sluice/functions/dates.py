@@ -14,19 +14,27 @@ def int_to_date(c: Column | str, strict: bool = False) -> Column:
     """Read a ``yyyyMMdd`` integer as a date.
 
     NULL, 0, a value whose decimal text is not 8 characters long (a minus
-    sign counts) and an impossible date such as 20231301 all give NULL.
-    With ``strict=True`` an impossible 8-character value raises instead.
+    sign counts) and an impossible date such as 20231301 or 20230229 all
+    give NULL.  With ``strict=True`` an impossible 8-character value
+    raises instead.
+
+    The value is split arithmetically and checked against the length of
+    its month, so no text formatting or parsing runs per row.
     """
-    c = as_col(c)
-    text = c.cast("string")
-    parsed = F.try_to_date(text, "yyyyMMdd")
-    usable = c.isNotNull() & (c != 0) & (F.length(text) == 8)
+    v = as_col(c)
+    year = F.call_function("div", v, F.lit(10000))
+    month = F.pmod(F.call_function("div", v, F.lit(100)), F.lit(100))
+    day = F.pmod(v, F.lit(100))
+    eight_digits = v.between(10_000_000, 99_999_999)
+    month_ok = month.between(1, 12)
+    # Only built when the month is valid, so the first of the month exists.
+    month_length = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    valid = F.when(month_ok, day.between(F.lit(1), month_length)).otherwise(F.lit(False))
+    parsed = F.when(valid, F.make_date(year, month, day))
     if strict:
-        parsed = F.when(
-            parsed.isNull(),
-            F.raise_error(F.concat(F.lit("impossible yyyyMMdd date: "), text)),
-        ).otherwise(parsed)
-    return F.when(usable, parsed)
+        bad = F.raise_error(F.concat(F.lit("impossible yyyyMMdd date: "), v.cast("string")))
+        return F.when(eight_digits, F.when(valid, parsed).otherwise(bad.cast("date")))
+    return F.when(eight_digits, parsed)
 
 
 def truncate_to_date(c: Column | str) -> Column:

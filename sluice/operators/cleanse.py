@@ -41,11 +41,14 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.select(*[F.col(old).alias(new) for new, old in mapping.items()])
 
 
-def conform(df: DataFrame, schema: T.StructType, max_len: int = MAX_TEXT) -> DataFrame:
+def conform(
+    df: DataFrame, schema: T.StructType, max_len: int = MAX_TEXT, keep: Sequence[str] = ()
+) -> DataFrame:
     """Fit ``df`` to ``schema``: column order, casts, and a text length limit.
 
     Text longer than ``max_len`` raises, failing the write that evaluates
-    it rather than silently truncating.
+    it rather than silently truncating.  ``keep`` names extra columns
+    carried along unchanged after the schema's columns.
     """
     cols = []
     for f in schema.fields:
@@ -56,4 +59,4 @@ def conform(df: DataFrame, schema: T.StructType, max_len: int = MAX_TEXT) -> Dat
                 F.raise_error(F.lit(f"{f.name}: value longer than {max_len} characters")).cast("string"),
             ).otherwise(c)
         cols.append(c.alias(f.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)

@@ -437,6 +437,35 @@ BRONZE_REJECT_LINES = " UNION ALL ".join(
     f"SELECT line_id, source_file, line_no, line FROM ({_parsed_sql(e)}) p WHERE is_bad" for e in EXTRACTS
 )
 
+# -- a delivery applied to the earlier extract ------------------------------------
+
+
+def _over_union(sql: str, table: str) -> str:
+    """``sql`` reading the earlier extract plus the delivery's parsed rows."""
+    union = f"SELECT * FROM {table} UNION ALL {BRONZE_ROWS[table]}"
+    return sql.replace(f"FROM {table}", f"FROM ({union}) u", 1)
+
+
+UPSERT_SILVER_CUSTOMERS = _over_union(SILVER_CUSTOMERS, "crm_cust_info")
+UPSERT_SILVER_PRODUCTS = _over_union(SILVER_PRODUCTS, "crm_prd_info")
+APPEND_SILVER_SALES = _over_union(SILVER_SALES, "crm_sales_details")
+
+# -- streams (final state once every line is read) ------------------------------
+
+STREAM_DAILY_SALES = f"""
+SELECT sls_order_dt AS order_date, count(*) AS n_lines, CAST(sum(sls_sales) AS BIGINT) AS total_sales,
+  CAST(sum(sls_quantity) AS BIGINT) AS total_quantity
+FROM ({SILVER_SALES.replace("FROM crm_sales_details", f"FROM ({BRONZE_ROWS['crm_sales_details']}) b", 1)}) s
+WHERE sls_order_dt IS NOT NULL GROUP BY 1
+"""
+
+STREAM_LOAD_COUNTS = "SELECT source_file, n_lines, n_lines - n_rejected AS n_accepted, n_rejected, " \
+    "n_rejected > 10 AS over_limit FROM (" + " UNION ALL ".join(
+        f"SELECT source_file, count(*) AS n_lines, count(*) FILTER (WHERE is_bad) AS n_rejected "
+        f"FROM ({_parsed_sql(e)}) p GROUP BY source_file"
+        for e in EXTRACTS
+    ) + ") c"
+
 # -- the suite ------------------------------------------------------------------
 
 SUITE_CHECKS = {
@@ -509,6 +538,12 @@ def reference_sql() -> dict[str, str]:
         "bronze_demographics": BRONZE_ROWS["erp_cust_az12"],
         "bronze_locations": BRONZE_ROWS["erp_loc_a101"],
         "bronze_categories": BRONZE_ROWS["erp_px_cat_g1v2"],
+        "upsert_silver_customers": UPSERT_SILVER_CUSTOMERS,
+        "upsert_silver_products": UPSERT_SILVER_PRODUCTS,
+        "append_silver_sales": APPEND_SILVER_SALES,
+        "stream_bronze_sales": BRONZE_ROWS["crm_sales_details"],
+        "stream_daily_sales": STREAM_DAILY_SALES,
+        "stream_load_counts": STREAM_LOAD_COUNTS,
     }
     out.update(SUITE_CHECKS)
     return out

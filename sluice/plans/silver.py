@@ -128,10 +128,11 @@ def cleanse_products(raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFram
     return conform(stamp_load_time(out, load_ts), PRODUCTS)
 
 
-def cleanse_sales(raw: DataFrame) -> DataFrame:
+def cleanse_sales(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """All sales lines with trimmed order numbers, real dates and repaired measures.
 
     Amount and price are both derived from the raw row in one projection.
+    ``keep`` names extra columns carried along unchanged at the end.
     """
     a, q, p = "sls_sales", "sls_quantity", "sls_price"
     out = raw.select(
@@ -144,8 +145,9 @@ def cleanse_sales(raw: DataFrame) -> DataFrame:
         repaired_amount(a, q, p).alias("sls_sales"),
         F.col(q).alias("sls_quantity"),
         repaired_price(a, q, p).alias("sls_price"),
+        *keep,
     )
-    return conform(out, SALES)
+    return conform(out, SALES, keep=keep)
 
 
 def cleanse_demographics(

@@ -33,31 +33,72 @@ def lines_of(lines: DataFrame, extract: Extract) -> DataFrame:
     )
 
 
-def _parsed(lines: DataFrame, extract: Extract) -> DataFrame:
-    """Data lines with typed fields and a ``reason`` (NULL when accepted)."""
-    fields = P.split_fields(P.without_trailing_cr(F.col("line")))
+def _typed_fields(fields: Column, extract: Extract) -> tuple[list[Column], Column]:
+    """Typed values of one line's ``fields`` and the reason it is rejected (or NULL)."""
     n = len(extract.columns)
     values: list[Column] = []
     errors: list[Column] = []
     for i, (name, kind) in enumerate(extract.columns):
-        value, err = _PARSERS[kind](P.field(F.col("_fields"), i), name)
+        value, err = _PARSERS[kind](P.field(fields, i), name)
         values.append(value.alias(name))
         errors.append(err)
     count_error = F.when(
-        F.size("_fields") != n,
-        F.format_string(f"expected {n} fields, found %d", F.size("_fields")),
+        F.size(fields) != n,
+        F.format_string(f"expected {n} fields, found %d", F.size(fields)),
     )
-    reason = F.coalesce(count_error, *errors)
+    return values, F.coalesce(count_error, *errors)
+
+
+def _fields_of_line() -> Column:
+    return P.split_fields(P.without_trailing_cr(F.col("line")))
+
+
+def _parsed(lines: DataFrame, extract: Extract) -> DataFrame:
+    """Data lines with typed fields and a ``reason`` (NULL when accepted)."""
+    values, reason = _typed_fields(F.col("_fields"), extract)
     return (
         lines_of(lines, extract)
-        .select("line_id", "source_file", "line_no", "line", fields.alias("_fields"))
+        .select("line_id", "source_file", "line_no", "line", _fields_of_line().alias("_fields"))
         .select("line_id", "source_file", "line_no", "line", reason.alias("reason"), *values)
     )
 
 
-def parse_extract(lines: DataFrame, extract: Extract) -> DataFrame:
-    """Typed rows of every accepted line, in file column order, repeats kept."""
-    return _parsed(lines, extract).where(F.col("reason").isNull()).select(*extract.names)
+def extract_of_file() -> Column:
+    """Name of the raw table whose extract a line's file belongs to (NULL if none)."""
+    out = None
+    for e in EXTRACTS:
+        cond = F.col("source_file").startswith(e.file_prefix)
+        out = F.when(cond, F.lit(e.table)) if out is None else out.when(cond, F.lit(e.table))
+    return out
+
+
+def reject_reason_any() -> Column:
+    """Why a data line is rejected under its own extract's layout (NULL when accepted).
+
+    Lines are matched to an extract by file-name prefix in one projection,
+    so a mixed stream of all six extracts is checked in a single pass.
+    Expects a ``_fields`` column holding the split line.
+    """
+    out = None
+    for e in EXTRACTS:
+        _, reason = _typed_fields(F.col("_fields"), e)
+        cond = F.col("source_file").startswith(e.file_prefix)
+        out = F.when(cond, reason) if out is None else out.when(cond, reason)
+    return out
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Lines with their split fields in ``_fields``."""
+    return lines.withColumn("_fields", _fields_of_line())
+
+
+def parse_extract(lines: DataFrame, extract: Extract, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed rows of every accepted line, in file column order, repeats kept.
+
+    ``keep`` names line columns (such as ``source_file``) to carry along
+    after the typed columns.
+    """
+    return _parsed(lines, extract).where(F.col("reason").isNull()).select(*extract.names, *keep)
 
 
 def rejected_lines(lines: DataFrame, extract: Extract) -> DataFrame:

@@ -16,15 +16,29 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrived in fewer splits than the cluster has cores.
+
+    A large table arrives in many splits and is left alone.  A file
+    written as one row group is read by one task, which would then run
+    every narrow step after it alone; one round-robin shuffle lets all
+    cores share that work.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One raw extract table, e.g. ``crm_cust_info``, with its fixed schema."""
     extract = EXTRACT_BY_TABLE[table]
-    return spark.read.schema(extract.schema).parquet(table_path(folder, table))
+    return spread(spark.read.schema(extract.schema).parquet(table_path(folder, table)))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The delivery's text lines (``extract_lines``)."""
-    return spark.read.schema(EXTRACT_LINES).parquet(table_path(folder, "extract_lines"))
+    return spread(spark.read.schema(EXTRACT_LINES).parquet(table_path(folder, "extract_lines")))
 
 
 def read_all_raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
