@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from sluice.plans import gold as G
 from sluice.plans import silver as S
 from sluice.schemas import EXTRACTS
+from sluice.sources.files import lines_from_files
 from sluice.sources.extracts import check_reject_limit, parse_extract, rejected_lines
 from sluice.sources.tables import read_all_raw, read_lines
 from sluice.sources.warehouse import Warehouse, WriteResult, report_frame
@@ -48,6 +49,11 @@ def load_bronze_tables(wh: Warehouse, lines: DataFrame) -> list[WriteResult]:
     return results
 
 
+def load_bronze_files(wh: Warehouse, source_dir: str) -> list[WriteResult]:
+    """Refresh the raw tables from extract files (``<source_dir>/source_*/<name>.csv``)."""
+    return load_bronze_tables(wh, lines_from_files(wh.spark, source_dir))
+
+
 def read_layer(wh: Warehouse, layer: str) -> dict[str, DataFrame]:
     return {e.table: wh.read(layer, e.table) for e in EXTRACTS}
 
