@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.measures import breaks_amount_rule
-from sluice.functions.text import has_leading_spaces, match_key
+from sluice.functions.text import differs_from_trimmed, has_leading_spaces, match_key
 
 
 def key_violations(df: DataFrame, key: str, out: str = "n_rows") -> DataFrame:
@@ -41,11 +41,17 @@ def value_combinations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols).distinct()
 
 
-def padded_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows where any listed column starts with a space."""
+def padded_values(df: DataFrame, cols: Sequence[str], side: str = "leading") -> DataFrame:
+    """Rows where any listed column carries padding.
+
+    ``side="leading"`` reports values that start with a space, as a
+    pad-ignoring comparison with the trimmed value does; ``side="both"``
+    also reports trailing spaces.
+    """
+    test = {"leading": has_leading_spaces, "both": differs_from_trimmed}[side]
     cond = None
     for c in cols:
-        cond = has_leading_spaces(c) if cond is None else (cond | has_leading_spaces(c))
+        cond = test(c) if cond is None else (cond | test(c))
     return df.where(cond)
 
 

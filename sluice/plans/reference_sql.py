@@ -437,6 +437,27 @@ BRONZE_REJECT_LINES = " UNION ALL ".join(
     f"SELECT line_id, source_file, line_no, line FROM ({_parsed_sql(e)}) p WHERE is_bad" for e in EXTRACTS
 )
 
+# -- previews -------------------------------------------------------------------
+
+PREVIEW_LATEST_CUSTOMERS = """
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY cst_id ORDER BY cst_create_date DESC NULLS LAST,
+    cst_key ASC NULLS FIRST, cst_firstname ASC NULLS FIRST, cst_lastname ASC NULLS FIRST,
+    cst_marital_status ASC NULLS FIRST, cst_gndr ASC NULLS FIRST) AS INTEGER) AS version_rank
+  FROM crm_cust_info
+) t WHERE version_rank = 1
+"""
+
+PREVIEW_CUSTOMER_DIMENSION = DIM_CUSTOMERS[DIM_CUSTOMERS.index("FROM (") + len("FROM (") : DIM_CUSTOMERS.rindex(") j")]
+
+PREVIEW_CURRENT_PRODUCTS = DIM_PRODUCTS[DIM_PRODUCTS.index("FROM (") + len("FROM (") : DIM_PRODUCTS.rindex(") j")]
+
+PREVIEW_SALES_DATES = f"""
+SELECT sls_ord_num, sls_order_dt, {_int_date('sls_order_dt')} AS order_date,
+  sls_ship_dt, {_int_date('sls_ship_dt')} AS ship_date, sls_due_dt, {_int_date('sls_due_dt')} AS due_date
+FROM crm_sales_details
+"""
+
 # -- a delivery applied to the earlier extract ------------------------------------
 
 
@@ -544,6 +565,10 @@ def reference_sql() -> dict[str, str]:
         "stream_bronze_sales": BRONZE_ROWS["crm_sales_details"],
         "stream_daily_sales": STREAM_DAILY_SALES,
         "stream_load_counts": STREAM_LOAD_COUNTS,
+        "preview_latest_customers": PREVIEW_LATEST_CUSTOMERS,
+        "preview_customer_dimension": PREVIEW_CUSTOMER_DIMENSION,
+        "preview_current_products": PREVIEW_CURRENT_PRODUCTS,
+        "preview_sales_dates": PREVIEW_SALES_DATES,
     }
     out.update(SUITE_CHECKS)
     return out

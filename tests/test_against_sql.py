@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sluice.plans import bronze, checks, gold, reports, silver
+from sluice.plans import bronze, checks, gold, previews, reports, silver
 from sluice.plans.reference_sql import reference_sql
 from tests.compare import assert_same, duck
 
@@ -67,6 +67,10 @@ QUERIES = {
     "ship_lead_times": reports.ship_lead_times,
     "cohort_retention": reports.cohort_retention,
     "sales_layer_reconciliation": reports.sales_layer_reconciliation,
+    "preview_latest_customers": previews.preview_latest_customers,
+    "preview_customer_dimension": previews.preview_customer_dimension,
+    "preview_current_products": previews.preview_current_products,
+    "preview_sales_dates": previews.preview_sales_dates,
 }
 
 ORDERED = {"profile_countries", "profile_gender_sources"}

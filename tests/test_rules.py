@@ -142,3 +142,11 @@ def test_profiles_group_pad_and_case_insensitively(spark):
 def test_match_key_keeps_leading_spaces(spark):
     df = spark.createDataFrame([(" ab ",)], "v string")
     assert df.select(match_key("v")).first()[0] == " AB"
+
+
+def test_padding_sides(spark):
+    from sluice.operators.quality import padded_values
+
+    df = spark.createDataFrame([(" a",), ("a ",), ("a",), (None,), ("\ta",)], "v string")
+    assert sorted(r["v"] for r in padded_values(df, ["v"]).collect()) == [" a"]
+    assert sorted(r["v"] for r in padded_values(df, ["v"], side="both").collect()) == [" a", "a "]
