@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,13 +36,20 @@ def gap_free_key(
     if n_buckets is None:
         n_buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     part = F.spark_partition_id()
-    ranged = (
-        df.repartitionByRange(n_buckets, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_bucket", part)
-        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33))
-        .checkpoint(eager=True)
-    )
+    # Range bounds are sampled from the input before it is written, so keep
+    # the input for that one pass instead of computing its joins twice.
+    # Losing an executor only recomputes the lost blocks.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = (
+            kept.repartitionByRange(n_buckets, *order)
+            .sortWithinPartitions(*order)
+            .withColumn("_bucket", part)
+            .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33))
+            .checkpoint(eager=True)
+        )
+    finally:
+        kept.unpersist()
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy("_bucket")

@@ -26,22 +26,62 @@ def keep_latest(df: DataFrame, keys: Sequence[Column | str], order: Sequence[Col
     return ranked.where(F.col("_version_rank") == 1).drop("_version_rank")
 
 
+#: A group is too large for one task when it holds at least this share of
+#: the rows and at least HOT_GROUP_MIN_ROWS rows.
+HOT_GROUP_SHARE = 0.05
+HOT_GROUP_MIN_ROWS = 1_000_000
+
+
+def has_hot_group(df: DataFrame, group: Column) -> bool:
+    """Whether the largest group is too large to sort in one task.
+
+    A partial count per task keeps the shuffle to one row per group and task.
+    """
+    counts = df.groupBy(group.alias("_g")).agg(F.count(F.lit(1)).alias("_n"))
+    row = counts.agg(F.max("_n").alias("m"), F.sum("_n").alias("t")).first()
+    if not row["t"]:
+        return False
+    return row["m"] >= HOT_GROUP_MIN_ROWS and row["m"] >= HOT_GROUP_SHARE * row["t"]
+
+
 def close_validity(
     df: DataFrame,
     group: Column,
-    start: Column | str,
-    tiebreak: Sequence[Column | str],
+    start: str,
+    tiebreak: Sequence[str],
     out: str,
+    strategy: str = "auto",
 ) -> DataFrame:
     """End each version the day before the next version of its group starts.
 
     The supplied end is ignored; the last version of a group stays open
     (NULL).  Two versions with the same start can end before they start.
+
+    ``strategy="window"`` uses a window partitioned by the group, which
+    sorts each group in one task.  ``strategy="position"`` numbers the rows
+    1..N across the whole table in (group, start, tiebreak) order and joins
+    each row to the row numbered one higher: a join on a unique key, which
+    spreads even a huge group over every task.  ``"auto"`` takes the
+    position route only when :func:`has_hot_group` finds a group too large
+    for one task.
     """
-    start = F.col(start) if isinstance(start, str) else start
-    order = [start.asc_nulls_first()] + [
-        (F.col(c) if isinstance(c, str) else c).asc_nulls_first() for c in tiebreak
-    ]
-    w = Window.partitionBy(group).orderBy(*order)
-    next_start = F.lead(start).over(w)
+    order_cols = [F.col(start).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tiebreak]
+    if strategy == "position" or (strategy == "auto" and has_hot_group(df, group)):
+        return _close_by_position(df, group, start, order_cols, out)
+    w = Window.partitionBy(group).orderBy(*order_cols)
+    next_start = F.lead(F.col(start)).over(w)
     return df.withColumn(out, F.date_sub(next_start.cast("date"), 1))
+
+
+def _close_by_position(df: DataFrame, group: Column, start: str, order_cols: list, out: str) -> DataFrame:
+    from sluice.operators.keys import gap_free_key
+
+    keyed = df.withColumn("_grp", group)
+    numbered = gap_free_key(keyed, [F.col("_grp").asc_nulls_first(), *order_cols], "_seq")
+    following = numbered.select(
+        (F.col("_seq") - 1).alias("_seq"), F.col("_grp").alias("_next_grp"), F.col(start).alias("_next_start")
+    )
+    joined = numbered.join(following, "_seq", "left")
+    same_group = F.col("_grp").eqNullSafe(F.col("_next_grp"))
+    end = F.when(same_group, F.date_sub(F.col("_next_start").cast("date"), 1))
+    return joined.withColumn(out, end).drop("_grp", "_seq", "_next_grp", "_next_start")

@@ -33,14 +33,21 @@ def spread(df: DataFrame) -> DataFrame:
 def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One raw extract table, e.g. ``crm_cust_info``, with its fixed schema."""
     extract = EXTRACT_BY_TABLE[table]
-    return spread(spark.read.schema(extract.schema).parquet(table_path(folder, table)))
+    return spark.read.schema(extract.schema).parquet(table_path(folder, table))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The delivery's text lines (``extract_lines``)."""
-    return spread(spark.read.schema(EXTRACT_LINES).parquet(table_path(folder, "extract_lines")))
+    return spark.read.schema(EXTRACT_LINES).parquet(table_path(folder, "extract_lines"))
 
 
 def read_all_raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """All six raw tables keyed by name."""
-    return {name: read_raw(spark, folder, name) for name in EXTRACT_BY_TABLE}
+    """All six raw tables keyed by name.
+
+    The sales lines, which feed the longest narrow pipeline (cleansing
+    and both key lookups), are spread over the cluster's cores when the
+    scan arrives in fewer splits.
+    """
+    tables = {name: read_raw(spark, folder, name) for name in EXTRACT_BY_TABLE}
+    tables["crm_sales_details"] = spread(tables["crm_sales_details"])
+    return tables

@@ -150,3 +150,30 @@ def test_padding_sides(spark):
     df = spark.createDataFrame([(" a",), ("a ",), ("a",), (None,), ("\ta",)], "v string")
     assert sorted(r["v"] for r in padded_values(df, ["v"]).collect()) == [" a"]
     assert sorted(r["v"] for r in padded_values(df, ["v"], side="both").collect()) == [" a", "a "]
+
+
+def test_validity_by_position_equals_window(spark, sf001):
+    from sluice.functions.text import match_key
+    from sluice.operators.windows import close_validity
+    from sluice.sources.tables import read_raw
+
+    raw = read_raw(spark, sf001, "crm_prd_info")
+    # A made-up hot group: many versions with a NULL key next to the real ones.
+    hot = spark.range(0, 3000).select(
+        (F.col("id") + 10**9).alias("prd_id"),
+        F.lit(None).cast("string").alias("prd_key"),
+        F.lit("n").alias("prd_nm"),
+        F.lit(1).alias("prd_cost"),
+        F.lit("M").alias("prd_line"),
+        F.expr("timestamp_ntz'2020-01-01 00:00:00' + make_dt_interval(id % 700, 0, 0, 0)").alias("prd_start_dt"),
+        F.lit(None).cast("timestamp_ntz").alias("prd_end_dt"),
+    )
+    both = raw.unionByName(hot)
+    args = (both, match_key("prd_key"), "prd_start_dt", ["prd_id"], "end")
+    by_window = close_validity(*args, strategy="window")
+    by_position = close_validity(*args, strategy="position")
+    cols = ["prd_id", "prd_key", "prd_start_dt", "end"]
+    a = by_window.select(cols).exceptAll(by_position.select(cols)).count()
+    b = by_position.select(cols).exceptAll(by_window.select(cols)).count()
+    assert (a, b) == (0, 0)
+    assert by_position.count() == both.count()
