@@ -54,12 +54,22 @@ def _fields_of_line() -> Column:
 
 
 def _parsed(lines: DataFrame, extract: Extract) -> DataFrame:
-    """Data lines with typed fields and a ``reason`` (NULL when accepted)."""
+    """Data lines with typed fields and a ``reason`` (NULL when accepted).
+
+    The typed row is emitted through ``inline`` of a one-element array.
+    A filter on the generator's output is not pushed below it, so the
+    split line is computed once per line; a plain projection would let
+    the optimizer push ``reason`` filters down and inline the split into
+    every field test.
+    """
     values, reason = _typed_fields(F.col("_fields"), extract)
+    row = F.struct(
+        F.col("line_id"), F.col("source_file"), F.col("line_no"), F.col("line"), reason.alias("reason"), *values
+    )
     return (
         lines_of(lines, extract)
         .select("line_id", "source_file", "line_no", "line", _fields_of_line().alias("_fields"))
-        .select("line_id", "source_file", "line_no", "line", reason.alias("reason"), *values)
+        .select(F.inline(F.array(row)))
     )
 
 
