@@ -128,26 +128,58 @@ def enrich(
     return out
 
 
+def anti_join(
+    child: DataFrame,
+    child_key: str,
+    keys: DataFrame,
+    key: str,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """Child rows whose key is not among ``keys`` (distinct, non-NULL values).
+
+    The key set is broadcast when checked to be small.  Otherwise both
+    sides shuffle; child keys holding a large share of the rows are
+    salted, and the key set is copied once per salt, so a hot child key
+    is spread over ``buckets`` tasks.
+    """
+    if rows_within(keys, max_broadcast_rows) is not None:
+        return child.join(F.broadcast(keys), child[child_key] == keys[key], "left_anti")
+    hot = hot_keys(child, child_key)
+    if not hot:
+        return child.join(keys, child[child_key] == keys[key], "left_anti")
+    salt = F.when(
+        F.col(child_key).isin(list(hot)),
+        F.pmod(F.xxhash64(*[F.col(c) for c in child.columns]), F.lit(buckets)),
+    ).otherwise(F.lit(0)).cast("int")
+    c2 = child.withColumn("_salt", salt)
+    k2 = keys.withColumn(
+        "_salt",
+        F.explode(
+            F.when(F.col(key).isin(list(hot)), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+        ),
+    )
+    cond = (c2[child_key] == k2[key]) & (c2["_salt"] == k2["_salt"])
+    return c2.join(k2, cond, "left_anti").drop("_salt")
+
+
 def missing_references(child: DataFrame, col: Column, parent_keys: DataFrame, parent_col: Column) -> DataFrame:
     """Child rows whose key is NOT IN the parent keys, with SQL NULL rules.
 
     A NULL child key is never reported.  One NULL parent key hides every
     row.  With no parent rows, every non-NULL child key is reported.
-    Evaluated as a shuffled anti join plus a scalar count of NULL parent
-    keys, so a large parent is never broadcast.
+    Evaluated as an anti join on distinct parent keys (see
+    :func:`anti_join`) plus a scalar count of NULL parent keys, never as
+    a null-aware broadcast of the whole parent.
     """
     parents = parent_keys.select(parent_col.alias("_pk"))
     parent_nulls = parents.where(F.col("_pk").isNull()).select(F.count(F.lit(1))).scalar()
-    keyed = child.withColumn("_ck", col)
+    keyed = child.withColumn("_ck", col).where(F.col("_ck").isNotNull() & (parent_nulls == F.lit(0)))
     distinct_parents = parents.where(F.col("_pk").isNotNull()).distinct()
-    return (
-        keyed.where(F.col("_ck").isNotNull() & (parent_nulls == F.lit(0)))
-        .join(distinct_parents, F.col("_ck") == F.col("_pk"), "left_anti")
-        .drop("_ck")
-    )
+    return anti_join(keyed, "_ck", distinct_parents, "_pk").drop("_ck")
 
 
 def orphan_rows(fact: DataFrame, key: str, dim: DataFrame, dim_key: str) -> DataFrame:
     """Fact rows whose key matches no dimension row; NULL keys included."""
     keys = dim.select(F.col(dim_key).alias("_dk")).where(F.col("_dk").isNotNull()).distinct()
-    return fact.join(keys, fact[key] == keys["_dk"], "left_anti")
+    return anti_join(fact, key, keys, "_dk")

@@ -8,12 +8,49 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rank_versions(df: DataFrame, keys: Sequence[Column | str], order: Sequence[Column], out: str) -> DataFrame:
-    """Number each key's rows 1, 2, ... in ``order`` without gaps."""
+def rank_versions(
+    df: DataFrame,
+    keys: Sequence[Column | str],
+    order: Sequence[Column],
+    out: str,
+    strategy: str = "window",
+) -> DataFrame:
+    """Number each key's rows 1, 2, ... in ``order`` without gaps.
+
+    ``strategy="window"`` ranks with a window partitioned by the key, which
+    sorts each key's rows in one task.  ``strategy="position"`` (one key
+    column) numbers all rows 1..N in (key, order) and subtracts each key's
+    first position, taken by a partial aggregate and joined back through a
+    size-checked lookup, so a key holding a large share of the rows is
+    spread over every task.  ``"auto"`` picks the position route only when
+    :func:`has_hot_group` finds a key too large for one task.
+    """
+    if strategy != "window" and len(keys) == 1:
+        key = F.col(keys[0]) if isinstance(keys[0], str) else keys[0]
+        if strategy == "position" or has_hot_group(df, key):
+            return _rank_by_position(df, key, order, out)
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(out, F.row_number().over(w))
 
 
+def _rank_by_position(df: DataFrame, key: Column, order: Sequence[Column], out: str) -> DataFrame:
+    from sluice.operators.joins import lookup_join
+    from sluice.operators.keys import gap_free_key
+
+    numbered = gap_free_key(df.withColumn("_rk", key), [F.col("_rk").asc_nulls_first(), *order], "_seq")
+    firsts = numbered.groupBy(F.col("_rk").alias("_fk")).agg(F.min("_seq").alias("_first"))
+    # NULL keys form one group of their own, like a window's NULL partition.
+    joined = lookup_join(
+        numbered.withColumn("_rkj", F.coalesce(F.col("_rk").cast("string"), F.lit("\u0000null"))),
+        firsts.withColumn("_fkj", F.coalesce(F.col("_fk").cast("string"), F.lit("\u0000null"))).drop("_fk"),
+        "_rkj",
+        "_fkj",
+    )
+    return joined.withColumn(out, (F.col("_seq") - F.col("_first") + 1).cast("int")).drop(
+        "_rk", "_rkj", "_seq", "_first"
+    )
+
+
 def keep_latest(df: DataFrame, keys: Sequence[Column | str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row per key in ``order`` (the whole row).
 

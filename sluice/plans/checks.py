@@ -41,7 +41,7 @@ def customer_history(raw_customers: DataFrame) -> DataFrame:
         .select("cst_id")
     )
     rows = raw_customers.join(repeated, "cst_id", "left_semi")
-    return rank_versions(rows, ["cst_id"], S.customer_recency(), "version_rank")
+    return rank_versions(rows, ["cst_id"], S.customer_recency(), "version_rank", strategy="auto")
 
 
 def padded_first_names(raw_customers: DataFrame) -> DataFrame:

@@ -38,3 +38,16 @@ def test_fact_without_broadcast_equals_fact_with_it(spark, sf0001):
     plan = shuffled._jdf.queryExecution().optimizedPlan().toString()
     assert "_salt" in plan
     assert _rows(shuffled) == expected
+
+
+def test_salted_anti_join_equals_plain_anti_join(spark):
+    child = spark.range(0, 20000).select(
+        F.when(F.col("id") % 4 != 0, F.lit("HOT")).otherwise(F.concat(F.lit("K"), (F.col("id") % 40).cast("string"))).alias("k"),
+        "id",
+    ).union(spark.createDataFrame([(None, -1)], "k string, id long"))
+    keys = spark.createDataFrame([("HOT",), ("K4",), ("K8",)], "pk string")
+    plain = child.join(keys, child["k"] == keys["pk"], "left_anti")
+    # A bound of zero rows forces the shuffled, salted route.
+    salted = J.anti_join(child, "k", keys, "pk", max_broadcast_rows=0, buckets=8)
+    assert _rows(salted.select("k", "id")) == _rows(plain.select("k", "id"))
+    assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()

@@ -177,3 +177,26 @@ def test_validity_by_position_equals_window(spark, sf001):
     b = by_position.select(cols).exceptAll(by_window.select(cols)).count()
     assert (a, b) == (0, 0)
     assert by_position.count() == both.count()
+
+
+def test_rank_by_position_equals_window(spark, sf001):
+    from sluice.operators.windows import rank_versions
+    from sluice.sources.tables import read_raw
+
+    raw = read_raw(spark, sf001, "crm_cust_info")
+    # A made-up hot customer id with many undated and dated rows.
+    hot = spark.range(0, 2000).select(
+        F.lit(77).cast("long").alias("cst_id"),
+        F.concat(F.lit("K"), (F.col("id") % 13).cast("string")).alias("cst_key"),
+        F.lit("n").alias("cst_firstname"),
+        F.lit("x").alias("cst_lastname"),
+        F.lit("S").alias("cst_marital_status"),
+        F.lit("F").alias("cst_gndr"),
+        F.when(F.col("id") % 5 == 0, F.lit(None)).otherwise(F.expr("date_add(date'2020-01-01', cast(id % 300 as int))")).alias("cst_create_date"),
+    )
+    rows = raw.unionByName(hot)
+    by_window = rank_versions(rows, ["cst_id"], S.customer_recency(), "r", strategy="window")
+    by_position = rank_versions(rows, ["cst_id"], S.customer_recency(), "r", strategy="position")
+    # Identical rows may swap ranks, so compare each (row, rank) multiset.
+    assert by_window.exceptAll(by_position).count() == 0
+    assert by_position.exceptAll(by_window).count() == 0
