@@ -8,7 +8,7 @@ probe side are salted so that no single task receives a hot key's rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,6 +65,7 @@ def salted_left_join(
     right_key: str,
     hot: Sequence,
     buckets: int = SALT_BUCKETS,
+    extra: Callable[[DataFrame, DataFrame], Column] | None = None,
 ) -> DataFrame:
     """Left join that spreads each hot key over ``buckets`` tasks.
 
@@ -73,7 +74,10 @@ def salted_left_join(
     salt.  Other keys use salt 0 and join as usual.
     """
     if not hot:
-        return left.join(right, left[left_key] == right[right_key], "left").drop(right[right_key])
+        cond = left[left_key] == right[right_key]
+        if extra is not None:
+            cond = cond & extra(left, right)
+        return left.join(right, cond, "left").drop(right[right_key])
     is_hot_l = F.col(left_key).isin(list(hot))
     salt = F.when(is_hot_l, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets))).otherwise(
         F.lit(0)
@@ -85,6 +89,8 @@ def salted_left_join(
         F.explode(F.when(is_hot_r, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
     )
     cond = (l2[left_key] == r2[right_key]) & (l2["_salt"] == r2["_salt"])
+    if extra is not None:
+        cond = cond & extra(l2, r2)
     return l2.join(r2, cond, "left").drop(r2[right_key]).drop(l2["_salt"]).drop(r2["_salt"])
 
 
@@ -95,20 +101,23 @@ def lookup_join(
     right_key: str,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
     right_rows: int | None = None,
+    extra: Callable[[DataFrame, DataFrame], Column] | None = None,
 ) -> DataFrame:
     """Left join ``left`` to a lookup ``right``; every match gives a row.
 
-    ``right_key`` is dropped from the result.  The lookup is broadcast
-    when it is known (``right_rows``) or checked to have at most
+    ``right_key`` is dropped from the result.  ``extra(left, right)`` adds
+    a further join condition, such as a validity range.  The lookup is
+    broadcast when it is known (``right_rows``) or checked to have at most
     ``max_broadcast_rows`` rows.  Otherwise both sides shuffle on the key
     and hot left keys are salted.
     """
     n = right_rows if right_rows is not None else rows_within(right, max_broadcast_rows)
     if n is not None and n <= max_broadcast_rows:
-        return left.join(F.broadcast(right), left[left_key] == right[right_key], "left").drop(
-            right[right_key]
-        )
-    return salted_left_join(left, right, left_key, right_key, hot_keys(left, left_key))
+        cond = left[left_key] == right[right_key]
+        if extra is not None:
+            cond = cond & extra(left, right)
+        return left.join(F.broadcast(right), cond, "left").drop(right[right_key])
+    return salted_left_join(left, right, left_key, right_key, hot_keys(left, left_key), extra=extra)
 
 
 def enrich(

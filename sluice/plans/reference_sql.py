@@ -385,6 +385,30 @@ SELECT 'fact', count(*), CAST(sum(sales_amount) AS BIGINT), count(*) FILTER (WHE
 FROM ({FACT_SALES}) f
 """
 
+SALES_WITH_PRODUCT_VERSION = f"""
+SELECT s.sls_ord_num AS order_number, s.sls_prd_key AS product_number, s.sls_order_dt AS order_date,
+  s.sls_quantity AS quantity, s.sls_sales AS sales_amount, p.prd_id AS product_id, p.cat_id AS category_id,
+  p.prd_start_dt AS version_start, p.prd_cost AS version_cost
+FROM ({SILVER_SALES}) s
+LEFT JOIN ({SILVER_PRODUCTS}) p
+  ON {_mk('s.sls_prd_key')} = {_mk('p.prd_key')}
+ AND s.sls_order_dt >= p.prd_start_dt AND (p.prd_end_dt IS NULL OR s.sls_order_dt <= p.prd_end_dt)
+"""
+
+REPORT_MARGIN_MONTHLY = f"""
+SELECT order_month, n_lines, n_uncosted_lines, costed_sales, total_cost, costed_sales - total_cost AS margin
+FROM (
+  SELECT date_trunc('month', order_date)::DATE AS order_month, count(*) AS n_lines,
+    count(*) FILTER (WHERE NOT (version_cost IS NOT NULL AND quantity IS NOT NULL AND sales_amount IS NOT NULL))
+      AS n_uncosted_lines,
+    CAST(sum(sales_amount) FILTER (WHERE version_cost IS NOT NULL AND quantity IS NOT NULL AND sales_amount IS NOT NULL) AS BIGINT)
+      AS costed_sales,
+    CAST(sum(CAST(quantity AS BIGINT) * version_cost) FILTER (WHERE version_cost IS NOT NULL AND quantity IS NOT NULL AND sales_amount IS NOT NULL) AS BIGINT)
+      AS total_cost
+  FROM ({SALES_WITH_PRODUCT_VERSION}) v WHERE order_date IS NOT NULL GROUP BY 1
+) m
+"""
+
 # -- raw layer from extract lines ----------------------------------------------
 
 _SQL_TYPES = {"int": "INTEGER", "bigint": "BIGINT"}
@@ -569,6 +593,8 @@ def reference_sql() -> dict[str, str]:
         "preview_customer_dimension": PREVIEW_CUSTOMER_DIMENSION,
         "preview_current_products": PREVIEW_CURRENT_PRODUCTS,
         "preview_sales_dates": PREVIEW_SALES_DATES,
+        "sales_with_product_version": SALES_WITH_PRODUCT_VERSION,
+        "report_margin_monthly": REPORT_MARGIN_MONTHLY,
     }
     out.update(SUITE_CHECKS)
     return out

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.dates import month_start
+from sluice.functions.text import match_key
+from sluice.operators.joins import lookup_join
 from sluice.plans import gold as G
 from sluice.sources.tables import read_raw
 
@@ -344,3 +346,76 @@ def approx_sales_quantiles_by_category(spark: SparkSession, folder: str) -> Data
 
 def approx_heavy_products(spark: SparkSession, folder: str) -> DataFrame:
     return heavy_products(read_raw(spark, folder, "crm_sales_details"))
+
+
+# -- product versions in force ----------------------------------------------------
+
+
+def with_version_in_force(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Cleansed sales lines with the product version in force on their order date.
+
+    A version is in force from its start through its end date (open when
+    the end is NULL).  Product numbers match ignoring case and trailing
+    spaces; a number current under two category prefixes matches twice.
+    Lines without an order date or a version in force keep NULL version
+    columns.  The versions are a size-checked lookup keyed by product
+    number, with the date range as an extra join condition.
+    """
+    lines = sales.withColumn("_pk", match_key("sls_prd_key"))
+    versions = products.select(
+        match_key("prd_key").alias("_vk"),
+        F.col("prd_id").alias("product_id"),
+        F.col("cat_id").alias("category_id"),
+        F.col("prd_start_dt").alias("version_start"),
+        F.col("prd_end_dt").alias("_version_end"),
+        F.col("prd_cost").alias("version_cost"),
+    )
+
+    def in_force(left: DataFrame, right: DataFrame):
+        d = left["sls_order_dt"]
+        return (d >= right["version_start"]) & (right["_version_end"].isNull() | (d <= right["_version_end"]))
+
+    joined = lookup_join(lines, versions, "_pk", "_vk", extra=in_force)
+    return joined.select(
+        F.col("sls_ord_num").alias("order_number"),
+        F.col("sls_prd_key").alias("product_number"),
+        F.col("sls_order_dt").alias("order_date"),
+        F.col("sls_quantity").alias("quantity"),
+        F.col("sls_sales").alias("sales_amount"),
+        "product_id",
+        "category_id",
+        "version_start",
+        "version_cost",
+    )
+
+
+def margin_by_month(lines: DataFrame) -> DataFrame:
+    """Monthly sales against the cost of the product versions in force.
+
+    Lines with a cost, quantity and amount count towards costed sales and
+    cost; the others are counted as uncosted.
+    """
+    costed = (
+        F.col("version_cost").isNotNull() & F.col("quantity").isNotNull() & F.col("sales_amount").isNotNull()
+    )
+    cost = F.col("quantity").cast("long") * F.col("version_cost").cast("long")
+    monthly = (
+        lines.where(F.col("order_date").isNotNull())
+        .groupBy(month_start("order_date").alias("order_month"))
+        .agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.count(F.when(~costed, 1)).alias("n_uncosted_lines"),
+            F.sum(F.when(costed, F.col("sales_amount").cast("long"))).alias("costed_sales"),
+            F.sum(F.when(costed, cost)).alias("total_cost"),
+        )
+    )
+    return monthly.withColumn("margin", F.col("costed_sales") - F.col("total_cost"))
+
+
+def sales_with_product_version(spark: SparkSession, folder: str) -> DataFrame:
+    star = G.Star(spark, folder)
+    return with_version_in_force(star.silver["crm_sales_details"], star.silver["crm_prd_info"])
+
+
+def report_margin_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return margin_by_month(sales_with_product_version(spark, folder))

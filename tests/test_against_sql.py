@@ -71,6 +71,8 @@ QUERIES = {
     "preview_customer_dimension": previews.preview_customer_dimension,
     "preview_current_products": previews.preview_current_products,
     "preview_sales_dates": previews.preview_sales_dates,
+    "sales_with_product_version": reports.sales_with_product_version,
+    "report_margin_monthly": reports.report_margin_monthly,
 }
 
 ORDERED = {"profile_countries", "profile_gender_sources"}

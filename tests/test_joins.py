@@ -51,3 +51,24 @@ def test_salted_anti_join_equals_plain_anti_join(spark):
     salted = J.anti_join(child, "k", keys, "pk", max_broadcast_rows=0, buckets=8)
     assert _rows(salted.select("k", "id")) == _rows(plain.select("k", "id"))
     assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_version_join_without_broadcast_equals_broadcast(spark, sf0001):
+    from sluice.functions.text import match_key
+    from sluice.plans import reports as R
+
+    star = G.Star(spark, sf0001)
+    sales, products = star.silver["crm_sales_details"], star.silver["crm_prd_info"]
+    expected = _rows(R.with_version_in_force(sales, products))
+    lines = sales.withColumn("_pk", match_key("sls_prd_key"))
+    versions = products.select(match_key("prd_key").alias("_vk"), "prd_id", "prd_start_dt", "prd_end_dt")
+
+    def in_force(left, right):
+        d = left["sls_order_dt"]
+        return (d >= right["prd_start_dt"]) & (right["prd_end_dt"].isNull() | (d <= right["prd_end_dt"]))
+
+    # A bound of zero rows forces the shuffled, salted route.
+    shuffled = J.lookup_join(lines, versions, "_pk", "_vk", max_broadcast_rows=0, extra=in_force)
+    got = _rows(shuffled.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_quantity", "sls_sales", "prd_id"))
+    want = sorted(((r[0], r[1], r[2], r[3], r[4], r[5]) for r in expected), key=_key)
+    assert got == want
