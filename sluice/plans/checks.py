@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from sluice.functions.text import match_key
 from sluice.operators import quality as Q
 from sluice.operators.cleanse import current_rows
-from sluice.operators.joins import enrich, missing_references, orphan_rows
+from sluice.operators.joins import enrich, lookup_join, missing_references, orphan_rows
 from sluice.operators.windows import rank_versions
 from sluice.plans import gold as G
 from sluice.plans import silver as S
@@ -385,3 +385,25 @@ def quality_check_suite(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_all_raw(spark, folder)
     star = G.Star(spark, folder, raw)
     return check_suite(spark, all_checks(star, raw))
+
+
+def sales_before_product_start(silver_sales: DataFrame, silver_products: DataFrame) -> DataFrame:
+    """Cleansed sales lines ordered before the first version of their product started.
+
+    Product numbers match ignoring case and trailing spaces, over every
+    version under any category prefix.  Lines without an order date or
+    without any version are not reported.  The earliest start per number
+    is a partial aggregate, joined back as a size-checked lookup.
+    """
+    first = silver_products.groupBy(match_key("prd_key").alias("_fk")).agg(
+        F.min("prd_start_dt").alias("first_version_start")
+    )
+    lines = silver_sales.withColumn("_k", match_key("sls_prd_key"))
+    joined = lookup_join(lines, first, "_k", "_fk")
+    return joined.where(F.col("sls_order_dt") < F.col("first_version_start")).select(
+        "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "first_version_start"
+    )
+
+
+def check_sales_before_product_start(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_before_product_start(S.silver_sales(spark, folder), S.silver_products(spark, folder))

@@ -409,6 +409,14 @@ FROM (
 ) m
 """
 
+CHECK_SALES_BEFORE_PRODUCT_START = f"""
+SELECT s.sls_ord_num, s.sls_prd_key, s.sls_cust_id, s.sls_order_dt, f.first_version_start
+FROM ({SILVER_SALES}) s
+JOIN (SELECT {_mk('prd_key')} AS k, min(prd_start_dt) AS first_version_start FROM ({SILVER_PRODUCTS}) p GROUP BY 1) f
+  ON {_mk('s.sls_prd_key')} = f.k
+WHERE s.sls_order_dt < f.first_version_start
+"""
+
 # -- raw layer from extract lines ----------------------------------------------
 
 _SQL_TYPES = {"int": "INTEGER", "bigint": "BIGINT"}
@@ -595,6 +603,7 @@ def reference_sql() -> dict[str, str]:
         "preview_sales_dates": PREVIEW_SALES_DATES,
         "sales_with_product_version": SALES_WITH_PRODUCT_VERSION,
         "report_margin_monthly": REPORT_MARGIN_MONTHLY,
+        "check_sales_before_product_start": CHECK_SALES_BEFORE_PRODUCT_START,
     }
     out.update(SUITE_CHECKS)
     return out

@@ -21,12 +21,14 @@ def spread(df: DataFrame) -> DataFrame:
 
     A large table arrives in many splits and is left alone.  A file
     written as one row group is read by one task, which would then run
-    every narrow step after it alone; one round-robin shuffle lets all
-    cores share that work.
+    every narrow step after it alone; one shuffle lets all cores share
+    that work.  Rows are hashed on all their columns rather than dealt
+    round-robin: that is just as even, and deterministic on a retry
+    without the local sort a round-robin repartition needs.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *df.columns)
     return df
 
 

@@ -73,6 +73,7 @@ QUERIES = {
     "preview_sales_dates": previews.preview_sales_dates,
     "sales_with_product_version": reports.sales_with_product_version,
     "report_margin_monthly": reports.report_margin_monthly,
+    "check_sales_before_product_start": checks.check_sales_before_product_start,
 }
 
 ORDERED = {"profile_countries", "profile_gender_sources"}
