@@ -58,6 +58,28 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, limit: int =
     return [r[key] for r in rows]
 
 
+def _probe_salt(df: DataFrame, key: str, hot: Sequence, buckets: int):
+    """Salt for probe rows: spread over ``buckets`` for hot or NULL keys, else 0.
+
+    A NULL key matches nothing, but a shuffle would still send every such
+    row to one task; spreading them is safe and keeps that task small.
+    The salt is a hash of the whole row, so a retry assigns the same one.
+    """
+    spread_it = F.col(key).isNull()
+    if hot:
+        spread_it = spread_it | F.col(key).isin(list(hot))
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    return F.when(spread_it, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).cast("int")
+
+
+def _build_salt(key: str, hot: Sequence, buckets: int):
+    """Salts a build row is copied to: all of them for a hot key, else only 0."""
+    if not hot:
+        return F.explode(F.array(F.lit(0)))
+    every = F.sequence(F.lit(0), F.lit(buckets - 1))
+    return F.explode(F.when(F.col(key).isin(list(hot)), every).otherwise(F.array(F.lit(0))))
+
+
 def salted_left_join(
     left: DataFrame,
     right: DataFrame,
@@ -67,27 +89,14 @@ def salted_left_join(
     buckets: int = SALT_BUCKETS,
     extra: Callable[[DataFrame, DataFrame], Column] | None = None,
 ) -> DataFrame:
-    """Left join that spreads each hot key over ``buckets`` tasks.
+    """Shuffled left join that spreads hot and NULL keys over ``buckets`` tasks.
 
-    Left rows of a hot key get a salt from a hash of the row, so a rerun
-    assigns the same salt; the right rows of a hot key are copied once per
-    salt.  Other keys use salt 0 and join as usual.
+    Left rows of a hot key (or with a NULL key) get a salt from a hash of
+    the row; the right rows of a hot key are copied once per salt.  Other
+    keys use salt 0 and join as usual.
     """
-    if not hot:
-        cond = left[left_key] == right[right_key]
-        if extra is not None:
-            cond = cond & extra(left, right)
-        return left.join(right, cond, "left").drop(right[right_key])
-    is_hot_l = F.col(left_key).isin(list(hot))
-    salt = F.when(is_hot_l, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets))).otherwise(
-        F.lit(0)
-    )
-    l2 = left.withColumn("_salt", salt.cast("int"))
-    is_hot_r = F.col(right_key).isin(list(hot))
-    r2 = right.withColumn(
-        "_salt",
-        F.explode(F.when(is_hot_r, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
-    )
+    l2 = left.withColumn("_salt", _probe_salt(left, left_key, hot, buckets))
+    r2 = right.withColumn("_salt", _build_salt(right_key, hot, buckets))
     cond = (l2[left_key] == r2[right_key]) & (l2["_salt"] == r2["_salt"])
     if extra is not None:
         cond = cond & extra(l2, r2)
@@ -148,26 +157,15 @@ def anti_join(
     """Child rows whose key is not among ``keys`` (distinct, non-NULL values).
 
     The key set is broadcast when checked to be small.  Otherwise both
-    sides shuffle; child keys holding a large share of the rows are
-    salted, and the key set is copied once per salt, so a hot child key
-    is spread over ``buckets`` tasks.
+    sides shuffle; child keys holding a large share of the rows, and NULL
+    child keys, are salted, and hot keys of the key set are copied once
+    per salt, so no such key lands on a single task.
     """
     if rows_within(keys, max_broadcast_rows) is not None:
         return child.join(F.broadcast(keys), child[child_key] == keys[key], "left_anti")
     hot = hot_keys(child, child_key)
-    if not hot:
-        return child.join(keys, child[child_key] == keys[key], "left_anti")
-    salt = F.when(
-        F.col(child_key).isin(list(hot)),
-        F.pmod(F.xxhash64(*[F.col(c) for c in child.columns]), F.lit(buckets)),
-    ).otherwise(F.lit(0)).cast("int")
-    c2 = child.withColumn("_salt", salt)
-    k2 = keys.withColumn(
-        "_salt",
-        F.explode(
-            F.when(F.col(key).isin(list(hot)), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-        ),
-    )
+    c2 = child.withColumn("_salt", _probe_salt(child, child_key, hot, buckets))
+    k2 = keys.withColumn("_salt", _build_salt(key, hot, buckets))
     cond = (c2[child_key] == k2[key]) & (c2["_salt"] == k2["_salt"])
     return c2.join(k2, cond, "left_anti").drop("_salt")
 

@@ -16,6 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sluice.schemas import Extract
+from sluice.sources.extracts import (
+    MAX_REJECTS_PER_FILE,
+    check_reject_limit,
+    parse_extract,
+    rejected_lines,
+)
+
 
 def lines_from_files(spark: SparkSession, source_dir: str, pattern: str = "*/*.csv") -> DataFrame:
     """Extract lines ``(line_id, source_file, line_no, line)`` of the files under ``source_dir``.
@@ -49,3 +57,17 @@ def lines_from_files(spark: SparkSession, source_dir: str, pattern: str = "*/*.c
         (F.col("_offset") + F.col("_mid") - F.col("_first_mid") + 1).cast("int").alias("line_no"),
         "line",
     )
+
+
+def load_extract_files(
+    spark: SparkSession, source_dir: str, extract: Extract, max_rejects: int = MAX_REJECTS_PER_FILE
+) -> tuple[DataFrame, DataFrame]:
+    """Typed rows and rejected lines of one extract's files under ``source_dir``.
+
+    Raises :class:`TooManyRejects` when a file has more than
+    ``max_rejects`` bad lines.
+    """
+    lines = lines_from_files(spark, source_dir)
+    rejects = rejected_lines(lines, extract)
+    check_reject_limit(rejects, extract.table, max_rejects)
+    return parse_extract(lines, extract), rejects

@@ -57,3 +57,15 @@ def test_line_numbers_survive_split_files(spark, scratch):
         assert got.count() == 200_000
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_extract_files_give_rows_and_rejects(spark, sf0001, scratch):
+    from sluice.schemas import SALES
+    from sluice.sources.files import load_extract_files
+
+    out = os.path.join(scratch, "delivery-files-2")
+    _write_files(sf0001, out)
+    rows, rejects = load_extract_files(spark, out, SALES)
+    lines = read_lines(spark, sf0001)
+    data = lines.where(F.col("source_file").startswith(SALES.file_prefix) & (F.col("line_no") != 1)).count()
+    assert rows.count() + rejects.count() == data

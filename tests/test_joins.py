@@ -72,3 +72,21 @@ def test_version_join_without_broadcast_equals_broadcast(spark, sf0001):
     got = _rows(shuffled.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_quantity", "sls_sales", "prd_id"))
     want = sorted(((r[0], r[1], r[2], r[3], r[4], r[5]) for r in expected), key=_key)
     assert got == want
+
+
+def test_null_probe_keys_are_spread_but_never_match(spark):
+    left = spark.range(0, 6000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise((F.col("id") % 100).cast("string")).alias("k"), "id"
+    )
+    right = spark.createDataFrame([(str(i), i) for i in range(0, 100, 7)], "rk string, v long")
+    salted = J.salted_left_join(left, right, "k", "rk", hot=[], buckets=8)
+    plain = left.join(right, left["k"] == right["rk"], "left").drop("rk")
+    assert _rows(salted) == _rows(plain)
+    salts = (
+        left.withColumn("_s", J._probe_salt(left, "k", [], 8))
+        .where(F.col("k").isNull())
+        .select("_s")
+        .distinct()
+        .count()
+    )
+    assert salts > 1
