@@ -146,28 +146,40 @@ def enrich(
     return out
 
 
-def anti_join(
+def filter_join(
     child: DataFrame,
     child_key: str,
     keys: DataFrame,
     key: str,
+    how: str,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
     buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
-    """Child rows whose key is not among ``keys`` (distinct, non-NULL values).
+    """Keep (``how="left_semi"``) or drop (``"left_anti"``) child rows whose key is among ``keys``.
 
-    The key set is broadcast when checked to be small.  Otherwise both
-    sides shuffle; child keys holding a large share of the rows, and NULL
-    child keys, are salted, and hot keys of the key set are copied once
-    per salt, so no such key lands on a single task.
+    ``keys`` should hold distinct values.  It is broadcast when checked
+    to be small.  Otherwise both sides shuffle; child keys holding a
+    large share of the rows, and NULL child keys, are salted, and hot keys
+    of the key set are copied once per salt, so no such key lands on a
+    single task.
     """
     if rows_within(keys, max_broadcast_rows) is not None:
-        return child.join(F.broadcast(keys), child[child_key] == keys[key], "left_anti")
+        return child.join(F.broadcast(keys), child[child_key] == keys[key], how)
     hot = hot_keys(child, child_key)
     c2 = child.withColumn("_salt", _probe_salt(child, child_key, hot, buckets))
     k2 = keys.withColumn("_salt", _build_salt(key, hot, buckets))
     cond = (c2[child_key] == k2[key]) & (c2["_salt"] == k2["_salt"])
-    return c2.join(k2, cond, "left_anti").drop("_salt")
+    return c2.join(k2, cond, how).drop("_salt")
+
+
+def anti_join(child: DataFrame, child_key: str, keys: DataFrame, key: str, **kw) -> DataFrame:
+    """Child rows whose key is not among ``keys`` (see :func:`filter_join`)."""
+    return filter_join(child, child_key, keys, key, "left_anti", **kw)
+
+
+def semi_join(child: DataFrame, child_key: str, keys: DataFrame, key: str, **kw) -> DataFrame:
+    """Child rows whose key is among ``keys`` (see :func:`filter_join`)."""
+    return filter_join(child, child_key, keys, key, "left_semi", **kw)
 
 
 def missing_references(child: DataFrame, col: Column, parent_keys: DataFrame, parent_col: Column) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from sluice.functions.text import match_key
 from sluice.operators import quality as Q
 from sluice.operators.cleanse import current_rows
-from sluice.operators.joins import enrich, lookup_join, missing_references, orphan_rows
+from sluice.operators.joins import enrich, lookup_join, missing_references, orphan_rows, semi_join
 from sluice.operators.windows import rank_versions
 from sluice.plans import gold as G
 from sluice.plans import silver as S
@@ -40,7 +40,7 @@ def customer_history(raw_customers: DataFrame) -> DataFrame:
         Q.repeated_keys(raw_customers.where(F.col("cst_id").isNotNull()), ["cst_id"])
         .select("cst_id")
     )
-    rows = raw_customers.join(repeated, "cst_id", "left_semi")
+    rows = semi_join(raw_customers, "cst_id", repeated.withColumnRenamed("cst_id", "_rid"), "_rid")
     return rank_versions(rows, ["cst_id"], S.customer_recency(), "version_rank", strategy="auto")
 
 
@@ -151,11 +151,11 @@ def repaired_sales_mismatch(silver_sales: DataFrame) -> DataFrame:
 def customers_without_erp(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Cleansed customers lacking a demographics row, a location row, or both."""
     cust = customers.select("cst_id", "cst_key", match_key("cst_key").alias("_k"))
-    demo = demographics.select(match_key("cid").alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    loc = locations.select(match_key("cid").alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    demo = demographics.select(match_key("cid").alias("_dk")).where(F.col("_dk").isNotNull()).distinct()
+    loc = locations.select(match_key("cid").alias("_lk")).where(F.col("_lk").isNotNull()).distinct()
+    with_demo = lookup_join(cust, demo.withColumn("_d", F.lit(True)), "_k", "_dk")
     flagged = (
-        cust.join(demo.withColumn("_d", F.lit(True)), "_k", "left")
-        .join(loc.withColumn("_l", F.lit(True)), "_k", "left")
+        lookup_join(with_demo, loc.withColumn("_l", F.lit(True)), "_k", "_lk")
         .select(
             "cst_id",
             "cst_key",

@@ -99,9 +99,9 @@ def running_total(fact: DataFrame) -> DataFrame:
 
 
 def _with_category(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Fact rows with their product's category (NULL when unknown)."""
+    """Fact rows with their product's category (NULL when unknown), by a size-checked lookup."""
     dim = dim_products.select(F.col("product_key").alias("_pk"), F.col("category"))
-    return fact.join(dim, fact["product_key"] == dim["_pk"], "left").drop("_pk")
+    return lookup_join(fact, dim, "product_key", "_pk")
 
 
 def category_by_year(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
@@ -138,10 +138,10 @@ def category_share(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
 
 
 def country_sales(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    dim = dim_customers.select(F.col("customer_key").alias("_ck"), "country")
+    dim = dim_customers.select(F.col("customer_key").alias("_ck"), "country", F.lit(True).alias("_hit"))
     return (
-        fact.where(F.col("customer_key").isNotNull())
-        .join(dim, F.col("customer_key") == F.col("_ck"))
+        lookup_join(fact.where(F.col("customer_key").isNotNull()), dim, "customer_key", "_ck")
+        .where(F.col("_hit"))
         .groupBy("country")
         .agg(
             F.count_distinct("customer_key").alias("n_customers"),
