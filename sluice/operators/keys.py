@@ -9,7 +9,8 @@ range bounds are sampled, so an unpinned plan could place a row
 elsewhere on re-evaluation.  Each range then counts its rows, a running
 total over that small table gives its offset, and a row's key is its
 range offset plus its position.  Keys are exactly 1..N under any
-partitioning, and only the per-range counts cross a second shuffle.
+partitioning; only the per-range counts (one number per range) are
+aggregated a second time.
 """
 
 from __future__ import annotations
@@ -17,20 +18,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def gap_free_key(
+def gap_free_key_counted(
     df: DataFrame,
     order: Sequence[Column],
     out: str,
     n_buckets: int | None = None,
-) -> DataFrame:
-    """Add ``out``: 1..N in ``order`` (sort-order Columns), as ``bigint``.
+) -> tuple[DataFrame, int]:
+    """Add ``out``: 1..N in ``order`` (sort-order Columns), as ``bigint``; also return N.
 
     ``order`` should cover every column so that ties are broken the same
-    way on every run.
+    way on every run.  One row count per range reaches the driver (at most
+    ``n_buckets`` numbers), which gives the offsets and N without another
+    pass over the rows.
     """
     spark = df.sparkSession
     if n_buckets is None:
@@ -50,15 +53,29 @@ def gap_free_key(
         )
     finally:
         kept.unpersist()
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy("_bucket")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .select("_bucket", F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_offset"))
+    sizes = sorted(
+        (r["_bucket"], r["_rows"])
+        for r in ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows")).collect()
     )
+    offsets, total = [], 0
+    for bucket, rows in sizes:
+        offsets.append((bucket, total))
+        total += rows
+    table = spark.createDataFrame(offsets, "_bucket int, _offset long")
     # One row per range: the broadcast is bounded by n_buckets, not by the data.
-    return (
-        ranged.join(F.broadcast(offsets), "_bucket")
+    keyed = (
+        ranged.join(F.broadcast(table), "_bucket")
         .withColumn(out, (F.col("_offset") + F.col("_pos") + 1).cast("long"))
         .drop("_bucket", "_pos", "_offset")
     )
+    return keyed, total
+
+
+def gap_free_key(
+    df: DataFrame,
+    order: Sequence[Column],
+    out: str,
+    n_buckets: int | None = None,
+) -> DataFrame:
+    """Add ``out``: 1..N in ``order`` (sort-order Columns), as ``bigint``."""
+    return gap_free_key_counted(df, order, out, n_buckets)[0]

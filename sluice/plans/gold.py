@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sluice.functions.text import UNKNOWN, match_key
 from sluice.operators.cleanse import current_rows
 from sluice.operators.joins import enrich, lookup_join
-from sluice.operators.keys import gap_free_key
+from sluice.operators.keys import gap_free_key_counted
 from sluice.plans import silver as S
 from sluice.sources.tables import read_all_raw
 
@@ -69,11 +69,18 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     )
 
 
+def build_dim_customers_counted(
+    customers: DataFrame, demographics: DataFrame, locations: DataFrame
+) -> tuple[DataFrame, int]:
+    """Customer dimension and its row count."""
+    rows = customer_rows(customers, demographics, locations)
+    keyed, n = gap_free_key_counted(rows, [F.col(c).asc_nulls_first() for c in CUSTOMER_COLUMNS], "customer_key")
+    return keyed.select("customer_key", *CUSTOMER_COLUMNS), n
+
+
 def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Customer dimension, keyed 1..N by customer id, then every other column."""
-    rows = customer_rows(customers, demographics, locations)
-    keyed = gap_free_key(rows, [F.col(c).asc_nulls_first() for c in CUSTOMER_COLUMNS], "customer_key")
-    return keyed.select("customer_key", *CUSTOMER_COLUMNS)
+    return build_dim_customers_counted(customers, demographics, locations)[0]
 
 
 def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -101,11 +108,16 @@ PRODUCT_ORDER = ["start_date", "product_number"] + [
 ]
 
 
+def build_dim_products_counted(products: DataFrame, categories: DataFrame) -> tuple[DataFrame, int]:
+    """Product dimension and its row count."""
+    rows = product_rows(products, categories)
+    keyed, n = gap_free_key_counted(rows, [F.col(c).asc_nulls_first() for c in PRODUCT_ORDER], "product_key")
+    return keyed.select("product_key", *PRODUCT_COLUMNS), n
+
+
 def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Product dimension, keyed 1..N by start date, product number, then the rest."""
-    rows = product_rows(products, categories)
-    keyed = gap_free_key(rows, [F.col(c).asc_nulls_first() for c in PRODUCT_ORDER], "product_key")
-    return keyed.select("product_key", *PRODUCT_COLUMNS)
+    return build_dim_products_counted(products, categories)[0]
 
 
 def build_fact_sales(
@@ -148,12 +160,14 @@ class Star:
         self._dim_customers = None
         self._dim_products = None
         self._fact = None
+        self.n_customers: int | None = None
+        self.n_products: int | None = None
 
     @property
     def dim_customers(self) -> DataFrame:
         if self._dim_customers is None:
             s = self.silver
-            self._dim_customers = build_dim_customers(
+            self._dim_customers, self.n_customers = build_dim_customers_counted(
                 s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]
             )
         return self._dim_customers
@@ -162,14 +176,21 @@ class Star:
     def dim_products(self) -> DataFrame:
         if self._dim_products is None:
             s = self.silver
-            self._dim_products = build_dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+            self._dim_products, self.n_products = build_dim_products_counted(
+                s["crm_prd_info"], s["erp_px_cat_g1v2"]
+            )
         return self._dim_products
 
     @property
     def fact_sales(self) -> DataFrame:
         if self._fact is None:
+            dim_products, dim_customers = self.dim_products, self.dim_customers
             self._fact = build_fact_sales(
-                self.silver["crm_sales_details"], self.dim_products, self.dim_customers
+                self.silver["crm_sales_details"],
+                dim_products,
+                dim_customers,
+                n_products=self.n_products,
+                n_customers=self.n_customers,
             )
         return self._fact
 
