@@ -38,8 +38,13 @@ def trim_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def stamp_load_time(df: DataFrame, load_ts: dt.datetime, col: str = "dwh_create_time") -> DataFrame:
-    """Add the load timestamp (without time zone)."""
-    return df.withColumn(col, F.lit(load_ts).cast("timestamp_ntz"))
+    """Add the load timestamp (without time zone).
+
+    The literal is built from its text, so neither the Python process's
+    nor the session's time zone can shift the stamped wall-clock time.
+    """
+    text = load_ts.replace(tzinfo=None).isoformat(sep=" ")
+    return df.withColumn(col, F.lit(text).cast("timestamp_ntz"))
 
 
 def current_rows(df: DataFrame, end_col: str) -> DataFrame:

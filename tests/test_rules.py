@@ -200,3 +200,15 @@ def test_rank_by_position_equals_window(spark, sf001):
     # Identical rows may swap ranks, so compare each (row, rank) multiset.
     assert by_window.exceptAll(by_position).count() == 0
     assert by_position.exceptAll(by_window).count() == 0
+
+
+def test_load_stamp_ignores_time_zones(spark):
+    from sluice.operators.cleanse import stamp_load_time
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        row = stamp_load_time(spark.range(1), dt.datetime(2027, 1, 1, 0, 0, 0)).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert row["dwh_create_time"] == dt.datetime(2027, 1, 1, 0, 0, 0)
