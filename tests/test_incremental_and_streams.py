@@ -75,3 +75,26 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf0001, scratch):
     run()
     got = spark.read.parquet(os.path.join(home, "rows"))
     assert_same(got, duck(sf0001), SQL["stream_bronze_sales"])
+
+
+def test_daily_totals_stream_restart(spark, sf0001, scratch):
+    # The delivery's lines arrive in two halves (by line id); the stream stops
+    # after the first half and restarts from its checkpoint for the second.
+    src = os.path.join(scratch, "daily-arrivals")
+    os.makedirs(src)
+    table = pq.read_table(os.path.join(sf0001, "extract_lines.parquet"))
+    ids = table.column("line_id")
+    middle = sorted(ids.to_pylist())[len(ids) // 2]
+    home = os.path.join(scratch, "daily-home")
+    wh = Warehouse(spark, home)
+
+    def run():
+        ST.start_daily_sales(ST.line_stream(spark, src, max_files=1), wh, home).awaitTermination()
+
+    pq.write_table(table.filter(pc.less(ids, middle)), os.path.join(src, "extract_lines_000.parquet"))
+    run()
+    first = wh.read("streams", "daily_sales").count()
+    pq.write_table(table.filter(pc.greater_equal(ids, middle)), os.path.join(src, "extract_lines_001.parquet"))
+    run()
+    assert first > 0
+    assert_same(wh.read("streams", "daily_sales"), duck(sf0001), SQL["stream_daily_sales"])

@@ -112,3 +112,36 @@ def test_sales_lines(spark, lines):
 @given(lines=st.lists(_line(PRODUCTS), min_size=20, max_size=120))
 def test_product_lines(spark, lines):
     _check(spark, PRODUCTS, lines)
+
+
+def _int_date_reference(v):
+    if v is None or v == 0 or len(str(v)) != 8:
+        return None
+    s = str(v)
+    try:
+        return dt.date(int(s[:4]), int(s[4:6]), int(s[6:]))
+    except ValueError:
+        return None
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(
+    values=st.lists(
+        st.one_of(
+            st.none(),
+            st.integers(-(2**31), 2**31 - 1),
+            st.integers(10_000_000, 99_999_999),
+            st.dates(min_value=dt.date(1000, 1, 1), max_value=dt.date(9999, 12, 31)).map(
+                lambda d: int(d.strftime("%Y%m%d"))
+            ),
+        ),
+        min_size=50,
+        max_size=300,
+    )
+)
+def test_int_dates_match_the_calendar(spark, values):
+    from sluice.functions.dates import int_to_date
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v int")
+    got = {r["i"]: r["d"] for r in df.select("i", int_to_date("v").alias("d")).collect()}
+    assert [got[i] for i in range(len(values))] == [_int_date_reference(v) for v in values]
