@@ -17,10 +17,11 @@ from sluice.functions.util import as_col
 MAX_TEXT = 50
 
 # Whole-field patterns.  \z anchors at the very end, so a field that ends in a
-# line terminator never passes as a number or date.
+# line terminator never passes as a number or date.  Calendar dates run from
+# year 0001, so year 0000 is rejected.
 _INTEGER = r"^-?[0-9]+\z"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
+_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIMESTAMP = r"^(?!0000)([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
 
 
 def without_trailing_cr(c: Column | str) -> Column:

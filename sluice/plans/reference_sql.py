@@ -431,12 +431,18 @@ def _field_sql(i: int, kind: str) -> tuple[str, str]:
         value = f"CASE WHEN regexp_full_match({raw}, '-?[0-9]+') THEN TRY_CAST({raw} AS {_SQL_TYPES[kind]}) END"
         return value, f"({raw} IS NOT NULL AND {value} IS NULL)"
     if kind == "date":
-        value = f"CASE WHEN regexp_full_match({raw}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({raw} AS DATE) END"
+        value = (
+            f"CASE WHEN regexp_full_match({raw}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"AND NOT starts_with({raw}, '0000') THEN TRY_CAST({raw} AS DATE) END"
+        )
         return value, f"({raw} IS NOT NULL AND {value} IS NULL)"
-    day = f"CASE WHEN regexp_full_match({raw}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(TRY_CAST({raw} AS DATE) AS TIMESTAMP) END"
+    day = (
+        f"CASE WHEN regexp_full_match({raw}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND NOT starts_with({raw}, '0000') "
+        f"THEN CAST(TRY_CAST({raw} AS DATE) AS TIMESTAMP) END"
+    )
     full = (
         f"CASE WHEN regexp_full_match({raw}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') "
-        f"THEN TRY_CAST({raw} AS TIMESTAMP) END"
+        f"AND NOT starts_with({raw}, '0000') THEN TRY_CAST({raw} AS TIMESTAMP) END"
     )
     value = f"coalesce({day}, {full})"
     return value, f"({raw} IS NOT NULL AND {value} IS NULL)"

@@ -212,3 +212,19 @@ def test_load_stamp_ignores_time_zones(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert row["dwh_create_time"] == dt.datetime(2027, 1, 1, 0, 0, 0)
+
+
+def test_year_zero_is_not_a_date(spark):
+    from sluice.schemas import DEMOGRAPHICS
+    from sluice.sources.extracts import parse_extract, rejected_lines
+
+    lines = spark.createDataFrame(
+        [
+            (1, "source_erp/CUST_AZ12_000.csv", 1, "CID,BDATE,GEN"),
+            (2, "source_erp/CUST_AZ12_000.csv", 2, "A,0000-01-01,F"),
+            (3, "source_erp/CUST_AZ12_000.csv", 3, "B,0001-01-01,F"),
+        ],
+        "line_id long, source_file string, line_no int, line string",
+    )
+    assert [r["cid"] for r in parse_extract(lines, DEMOGRAPHICS).collect()] == ["B"]
+    assert [r["line_id"] for r in rejected_lines(lines, DEMOGRAPHICS).collect()] == [2]
