@@ -26,7 +26,10 @@ from sluice.llm.components import components
 from sluice.llm.storage import documents, stored
 
 #: At most so many n-grams are known to be frequent; the others count as equally rare.
-FREQUENT = 500_000
+FREQUENT = 2_000_000
+
+#: Documents compared with one hub in a task.
+HUB_PAIRS = 2000
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -142,14 +145,23 @@ def _prefixes(words: int, percent: int, frequent: tuple[np.ndarray, np.ndarray])
     return run
 
 
-def _sets(words: int) -> Callable:
+def _compare(words: int, percent: int) -> Callable:
+    """The similar pairs ``a, b`` of ``id, hub, central, text``, where each hub comes before those to compare with it."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingle = Shingler(words)
+        shingle, hub = Shingler(words), None
         for batch in batches:
-            ids, texts = batch.column(0), batch.column(1).to_pylist()
-            for i in range(0, len(texts), 1000):
-                sets = pa.array([shingle(text).view(np.int64) for text in texts[i : i + 1000]], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([ids.slice(i, 1000), sets], names=["id", "tokens"])
+            found = []
+            for id_, hub_id, central, text in zip(*(column.to_pylist() for column in batch.columns)):
+                tokens = shingle(text)
+                if central:
+                    hub = tokens
+                    continue
+                shared = len(np.intersect1d(tokens, hub, assume_unique=True))
+                if 100 * shared >= percent * (len(tokens) + len(hub) - shared):
+                    found.append((id_, hub_id))
+            a, b = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     return run
 
@@ -158,11 +170,22 @@ def similar_enough(shared: Column, n: Column, m: Column, percent: int) -> Column
     return 100 * shared >= percent * (n + m - shared)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets are similar enough."""
-    both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    shared = F.size(F.array_intersect("left", "right"))
-    return both.where(similar_enough(shared, F.size("left"), F.size("right"), percent)).select("a", "b")
+def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose full sets are similar enough.
+
+    All that meet the same ``b`` come to it, so its text isn't copied for
+    each pair; one that meets very many is copied to several tasks.
+    """
+    hubs = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / HUB_PAIRS).alias("parts"))
+    members = pairs.join(hubs, "b").select(
+        F.col("a").alias("id"), F.col("b").alias("hub"), F.pmod(F.xxhash64("a"), F.col("parts")).alias("part"), F.lit(False).alias("central")
+    )
+    centres = hubs.select(
+        F.col("b").alias("id"), F.col("b").alias("hub"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(True).alias("central")
+    )
+    rows = texts.join(members.union(centres), "id").repartition("hub", "part")
+    rows = rows.sortWithinPartitions("hub", "part", F.col("central").desc())
+    return rows.select("id", "hub", "central", "text").mapInArrow(_compare(words, percent), "a long, b long")
 
 
 def similar_documents(
@@ -188,50 +211,72 @@ def similar_documents(
     records = marks.where("n > 0").groupBy("group_key", "set_key").agg(F.min("id").alias("record"))
     groups = records.groupBy("group_key").agg(F.min("record").alias("grp"))
     records = stored(records.join(groups, "group_key").select("set_key", "record", "grp"), "records")
-    leaders = records.where("record = grp").select(F.col("grp").alias("id"))
-    index = marks.join(leaders, "id").select(F.col("id").alias("grp"), "n", F.posexplode("prefix").alias("pos", "token"))
+    leading = records.where("record = grp").select(F.col("grp").alias("id"))
+    copies = stored(marks.select("id").join(leading, "id", "left_anti"), "copies")
+    index = marks.join(copies, "id", "left_anti").select(
+        F.col("id").alias("grp"), F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("pos", "token")
+    )
+    index = index.repartition("token")
 
     # The group with the fewest rarer n-grams before the shared one is the most central.
     hubs = index.groupBy("token").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct("pos", "grp", "n")).alias("hub"))
-    index = stored(index.join(hubs.where("size > 1").select("token", "hub"), "token"), "shared-prefixes")
-
-    def can_match(p: str, q: str) -> Column:
-        """Neither the sizes nor what follows the first shared n-gram rule the pair out."""
-        n, m = F.col(f"{p}.n"), F.col(f"{q}.n")
-        rest = F.least(n - F.col(f"{p}.pos"), m - F.col(f"{q}.pos"))
-        return similar_enough(rest, n, m, percent)
-
-    shared = records.groupBy("grp").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("grp")
-    wanted = index.select("grp").union(shared).distinct().join(records, "grp").select(F.col("record").alias("id"))
-    sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(_sets(words), "id long, tokens array<long>"), "shingle-sets")
-
-    with_hub = index.alias("p").where(can_match("p", "p.hub")).select("grp", F.col("hub.grp").alias("b"))
-    with_hub = with_hub.union(shared.select("grp", F.col("grp").alias("b"))).distinct()
+    index = index.join(hubs.where("size > 1").select("token", "hub"), "token")
+    index = stored(index.select("token", "grp", "n", F.col("hub.grp").alias("hub"), F.col("hub.n").alias("hub_n")), "shared-prefixes")
+
+    def can_match(shared: Column, n: Column, m: Column) -> Column:
+        """The sets are similar enough if all beyond one of the prefixes is common, too."""
+        beyond = lambda size: F.floor(size * percent / 100)
+        return similar_enough(shared + F.greatest(beyond(n), beyond(m)), n, m, percent)
+
+    def texts_of(chosen: DataFrame) -> DataFrame:
+        return stored(texts.join(chosen.select(F.col("record").alias("id")), "id", "left_semi"), "candidate-texts")
+
+    # Each group tries the hub that it meets most often. What it shares with others of the prefix isn't known yet, so the bound is loose.
+    met = index.where("grp <> hub").groupBy("grp", "n", "hub", "hub_n").agg(F.count(F.lit(1)).alias("times"))
+    likely = met.where(can_match(4 * F.col("times"), F.col("n"), F.col("hub_n")))
+    with_hub = likely.groupBy("grp").agg(F.max(F.struct("times", "hub"))["hub"].alias("b"))
+    several = records.groupBy("grp").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("grp", F.col("grp").alias("b"))
+    with_hub = stored(with_hub.union(several), "hubs")
+    tried = with_hub.select("grp").union(with_hub.select("b")).distinct().join(records, "grp")
+    candidates = texts_of(tried)
     pairs = with_hub.join(records, "grp").select(F.col("record").alias("a"), "b").where("a <> b")
-    links = stored(verified(pairs, sets, percent), "hub-links")
+    links = stored(verified(pairs, candidates, words, percent), "hub-links")
     first = components(links)
 
-    # Groups whose records are all in their hub's class are settled; any other meets all groups of its entries.
+    # A group in its hub's class is settled for this entry; any other meets all groups of the entry.
     classes = records.join(first, F.col("record") == F.col("node"), "left").select(
         "record", "grp", F.coalesce("component", "record").alias("class")
     )
     classes = stored(classes, "classes")
     spans = stored(classes.groupBy("grp").agg(F.min("class").alias("lo"), F.max("class").alias("hi")), "group-classes")
-    hub_spans = spans.select(F.col("grp").alias("hub_grp"), F.col("lo").alias("hub_lo"))
-    placed = index.withColumn("hub_grp", F.col("hub.grp")).drop("hub").join(spans, "grp").join(hub_spans, "hub_grp")
-    placed = stored(placed.drop("hub_grp"), "placed-prefixes")
-    open_ = placed.where("lo <> hi OR lo <> hub_lo")
+    hub_class = spans.select(F.col("grp").alias("hub"), F.col("lo").alias("hub_lo"))
+    settled = (F.col("lo") == F.col("hi")) & (F.col("lo") == F.col("hub_lo"))
+    placed = index.join(spans, "grp").join(hub_class, "hub").select("token", "grp", "n", "lo", "hi", settled.alias("settled"))
+    placed = stored(placed, "placed-prefixes")
+    p, q = placed.where("NOT settled").alias("p"), placed.alias("q")
+    n, m = F.col("p.n"), F.col("q.n")
+    once = F.col("q.settled") | (F.col("p.grp") < F.col("q.grp"))
     one_class = (F.col("p.lo") == F.col("p.hi")) & (F.col("q.lo") == F.col("q.hi")) & (F.col("p.lo") == F.col("q.lo"))
     crossing = (
-        open_.alias("p")
-        .join(placed.alias("q"), (F.col("p.token") == F.col("q.token")) & (F.col("p.grp") != F.col("q.grp")) & ~one_class & can_match("p", "q"))
-        .select(F.least("p.grp", "q.grp").alias("g"), F.greatest("p.grp", "q.grp").alias("h"))
+        p.join(q, (F.col("p.token") == F.col("q.token")) & once & ~one_class & similar_enough(F.least(n, m), n, m, percent))
+        .groupBy(F.col("p.grp").alias("g"), F.col("q.grp").alias("h"), n.alias("n"), m.alias("m"))
+        .agg(F.count(F.lit(1)).alias("shared"))
+    )
+    # Both orders of a pair may hold a part of what it shares.
+    low, high = F.least("g", "h"), F.greatest("g", "h")
+    crossing = crossing.groupBy(low.alias("g"), high.alias("h")).agg(
+        F.sum("shared").alias("shared"), F.min(F.least("n", "m")).alias("n"), F.max(F.greatest("n", "m")).alias("m")
     )
+    crossing = crossing.where(can_match(F.col("shared"), F.col("n"), F.col("m"))).select("g", "h")
     within = spans.where("lo <> hi").select(F.col("grp").alias("g"), F.col("grp").alias("h"))
-    crossing = crossing.union(within).distinct()
+    crossing = crossing.union(within)
     left, right = classes.toDF("a", "g", "class_a"), classes.toDF("b", "h", "class_b")
-    pairs = crossing.join(left, "g").join(right, "h").where("class_a <> class_b").select("a", "b")
-    last = components(links.union(verified(pairs, sets, percent)))
+    pairs = stored(crossing.join(left, "g").join(right, "h").where("class_a <> class_b").select("a", "b"), "crossing-pairs")
+    more = pairs.select(F.col("a").alias("record")).union(pairs.select("b")).distinct()
+    more = more.join(candidates.select(F.col("id").alias("record")), "record", "left_anti")
+    if not more.isEmpty():
+        candidates = candidates.union(texts_of(more))
+    last = components(links.union(verified(pairs, candidates, words, percent)))
 
     placed = records.join(last, F.col("record") == F.col("node"), "left").select("set_key", F.coalesce("component", "record").alias("component_id"))
     placed = placed.withColumnRenamed("set_key", "own_key")
