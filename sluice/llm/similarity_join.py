@@ -221,7 +221,7 @@ def similar_documents(
     # The group with the fewest rarer n-grams before the shared one is the most central.
     hubs = index.groupBy("token").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct("pos", "grp", "n")).alias("hub"))
     index = index.join(hubs.where("size > 1").select("token", "hub"), "token")
-    index = stored(index.select("token", "grp", "n", F.col("hub.grp").alias("hub"), F.col("hub.n").alias("hub_n")), "shared-prefixes")
+    index = stored(index.select("token", "grp", "n", "pos", F.col("hub.grp").alias("hub"), F.col("hub.n").alias("hub_n")), "shared-prefixes")
 
     def can_match(shared: Column, n: Column, m: Column) -> Column:
         """The sets are similar enough if all beyond one of the prefixes is common, too."""
@@ -231,9 +231,9 @@ def similar_documents(
     def texts_of(chosen: DataFrame) -> DataFrame:
         return stored(texts.join(chosen.select(F.col("record").alias("id")), "id", "left_semi"), "candidate-texts")
 
-    # Each group tries the hub that it meets most often. What it shares with others of the prefix isn't known yet, so the bound is loose.
+    # Each group tries the hub that it meets most often, if it meets it often enough.
     met = index.where("grp <> hub").groupBy("grp", "n", "hub", "hub_n").agg(F.count(F.lit(1)).alias("times"))
-    likely = met.where(can_match(4 * F.col("times"), F.col("n"), F.col("hub_n")))
+    likely = met.where(can_match(F.col("times"), F.col("n"), F.col("hub_n")))
     with_hub = likely.groupBy("grp").agg(F.max(F.struct("times", "hub"))["hub"].alias("b"))
     several = records.groupBy("grp").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("grp", F.col("grp").alias("b"))
     with_hub = stored(with_hub.union(several), "hubs")
@@ -249,16 +249,19 @@ def similar_documents(
     )
     classes = stored(classes, "classes")
     spans = stored(classes.groupBy("grp").agg(F.min("class").alias("lo"), F.max("class").alias("hi")), "group-classes")
+    # Nothing before a group's first entry in the index is shared with any group that it can match.
+    reach = index.groupBy("grp").agg(F.max(F.col("n") - F.col("pos")).alias("reach"))
     hub_class = spans.select(F.col("grp").alias("hub"), F.col("lo").alias("hub_lo"))
     settled = (F.col("lo") == F.col("hi")) & (F.col("lo") == F.col("hub_lo"))
-    placed = index.join(spans, "grp").join(hub_class, "hub").select("token", "grp", "n", "lo", "hi", settled.alias("settled"))
+    placed = index.join(spans.join(reach, "grp"), "grp").join(hub_class, "hub").select("token", "grp", "n", "reach", "lo", "hi", settled.alias("settled"))
     placed = stored(placed, "placed-prefixes")
     p, q = placed.where("NOT settled").alias("p"), placed.alias("q")
     n, m = F.col("p.n"), F.col("q.n")
+    most = F.least("p.reach", "q.reach")
     once = F.col("q.settled") | (F.col("p.grp") < F.col("q.grp"))
     one_class = (F.col("p.lo") == F.col("p.hi")) & (F.col("q.lo") == F.col("q.hi")) & (F.col("p.lo") == F.col("q.lo"))
     crossing = (
-        p.join(q, (F.col("p.token") == F.col("q.token")) & once & ~one_class & similar_enough(F.least(n, m), n, m, percent))
+        p.join(q, (F.col("p.token") == F.col("q.token")) & once & ~one_class & similar_enough(most, n, m, percent))
         .groupBy(F.col("p.grp").alias("g"), F.col("q.grp").alias("h"), n.alias("n"), m.alias("m"))
         .agg(F.count(F.lit(1)).alias("shared"))
     )
