@@ -48,5 +48,5 @@ def breaks_amount_rule(amount: Column | str, qty: Column | str, price: Column |
         | (a <= 0)
         | (q <= 0)
         | (p <= 0)
-        | (a != q * p)
+        | (a != q.cast("long") * p)
     )

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from sluice.operators.joins import anti_join, semi_join
 from sluice.plans import silver as S
 from sluice.schemas import CUSTOMERS, PRODUCTS, SALES, Extract
-from sluice.sources.extracts import parse_extract, rejected_lines
+from sluice.sources.extracts import check_reject_limit, parse_extract, rejected_lines
 from sluice.sources.tables import read_lines, read_raw
 from sluice.sources.warehouse import Warehouse
 
@@ -51,8 +51,12 @@ def delivery_rows(lines: DataFrame, extract: Extract) -> DataFrame:
 
 
 def quarantine_delivery(wh: Warehouse, lines: DataFrame, extract: Extract) -> None:
-    """Keep the delivery's rejected lines, one partition per file."""
+    """Keep the delivery's rejected lines, one partition per file.
+
+    A file with more rejects than tolerated raises before any table changes.
+    """
     rejects = rejected_lines(lines, extract).withColumn(BATCH, F.col("source_file"))
+    check_reject_limit(rejects, extract.table)
     wh.append_batches(rejects, QUARANTINE, f"delivery_{extract.table}", BATCH)
 
 

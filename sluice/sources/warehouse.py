@@ -118,17 +118,29 @@ class Warehouse:
         return int(obs.get.get("n", 0))
 
     def _swap_in(self, staging: str, target: str, retired: str) -> None:
+        """Move ``staging`` to ``target``; if that fails, the old table goes back in its place."""
         fs = self._fs(target)
-        tgt = self._Path(target)
-        if fs.exists(tgt):
-            old = self._Path(retired)
+        tgt, old = self._Path(target), self._Path(retired)
+        fs.mkdirs(tgt.getParent())
+        had_table = fs.exists(tgt)
+        if had_table:
             fs.mkdirs(old.getParent())
-            if not fs.rename(tgt, old):
+            if not self._rename(fs, tgt, old):
                 raise RuntimeError(f"could not retire {target}")
-        fs.mkdirs(tgt.getParent())
-        if not fs.rename(self._Path(staging), tgt):
+        try:
+            moved = self._rename(fs, self._Path(staging), tgt)
+        except Exception:
+            if had_table:
+                self._rename(fs, old, tgt)
+            raise
+        if not moved:
+            if had_table:
+                self._rename(fs, old, tgt)
             raise RuntimeError(f"could not move {staging} into {target}")
 
+    def _rename(self, fs, source, target) -> bool:
+        return fs.rename(source, target)
+
     def _remove_own(self, path: str) -> None:
         """Delete a staging folder this run created."""
         p = self._Path(path)

@@ -38,12 +38,21 @@ from sluice.sources.extracts import (
 from sluice.sources.warehouse import Warehouse, shared_folder
 
 
-def line_stream(spark: SparkSession, folder: str, files: str = "extract_lines*.parquet", max_files: int | None = None) -> DataFrame:
-    """Extract lines arriving as Parquet files in ``folder``, as a stream."""
-    reader = spark.readStream.schema(EXTRACT_LINES).option("pathGlobFilter", files)
+def line_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Extract lines arriving as Parquet files, as a stream.
+
+    ``path`` is a folder that files arrive in, one file, or a pattern that
+    matches files or folders of part files.
+    """
+    reader = spark.readStream.schema(EXTRACT_LINES)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
+
+
+def delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``extract_lines`` table of ``folder`` as a stream, whether one file or a folder of parts."""
+    return line_stream(spark, f"{folder.rstrip('/')}/extract_lines*.parquet")
 
 
 def stream_home(spark: SparkSession, name: str, folder: str) -> str:
@@ -99,11 +108,12 @@ def start_daily_sales(lines: DataFrame, wh: Warehouse, home: str, available_now:
 
 
 def start_load_counts(lines: DataFrame, wh: Warehouse, home: str, available_now: bool = True) -> StreamingQuery:
-    """Per delivered file: data lines read, accepted and rejected."""
-    data = with_fields(lines.where(F.col("line_no") != 1)).where(extract_of_file().isNotNull())
-    flagged = data.select("source_file", reject_reason_any().isNotNull().alias("_rejected"))
+    """Per delivered file: data lines read, accepted and rejected; a file with only a header has none."""
+    data = F.col("line_no") != 1
+    known = with_fields(lines).where(extract_of_file().isNotNull())
+    flagged = known.select("source_file", data.alias("_data"), (data & reject_reason_any().isNotNull()).alias("_rejected"))
     counts = flagged.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(F.col("_data"), 1)).alias("n_lines"),
         F.count(F.when(F.col("_rejected"), 1)).alias("n_rejected"),
     )
     out = counts.select(
@@ -136,7 +146,7 @@ def _finish(queries: list[StreamingQuery]) -> None:
 def stream_bronze_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Raw sales rows ingested from the folder's extract lines as a stream."""
     home = stream_home(spark, "bronze-sales", folder)
-    _finish(start_bronze_sales(line_stream(spark, folder), home))
+    _finish(start_bronze_sales(delivered_lines(spark, folder), home))
     return spark.read.schema(SALES.schema).parquet(f"{home}/rows")
 
 
@@ -144,7 +154,7 @@ def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Cleansed sales totals per order date, maintained by a stream over the folder's lines."""
     home = stream_home(spark, "daily-sales", folder)
     wh = Warehouse(spark, home)
-    _finish([start_daily_sales(line_stream(spark, folder), wh, home)])
+    _finish([start_daily_sales(delivered_lines(spark, folder), wh, home)])
     return wh.read("streams", "daily_sales")
 
 
@@ -152,6 +162,6 @@ def stream_load_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-file line counts, maintained by a stream over the folder's lines."""
     home = stream_home(spark, "load-counts", folder)
     wh = Warehouse(spark, home)
-    _finish([start_load_counts(line_stream(spark, folder), wh, home)])
+    _finish([start_load_counts(delivered_lines(spark, folder), wh, home)])
     return wh.read("streams", "load_counts")
 
