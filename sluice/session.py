@@ -21,7 +21,7 @@ def local_session(cores: int = 8, checkpoint_dir: str | None = None, app: str =
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.driver.memory", os.environ.get("SLUICE_DRIVER_MEMORY", "8g"))
+        .config("spark.driver.memory", os.environ.get("SLUICE_DRIVER_MEMORY", "6g"))
     )
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)

@@ -13,6 +13,9 @@ import pytest
 
 from sluice.session import local_session
 
+# Leave room for DuckDB and Python workers on a small machine.
+os.environ.setdefault("SLUICE_DRIVER_MEMORY", "4g")
+
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
