@@ -249,28 +249,23 @@ def similar_documents(
     )
     classes = stored(classes, "classes")
     spans = stored(classes.groupBy("grp").agg(F.min("class").alias("lo"), F.max("class").alias("hi")), "group-classes")
-    # Nothing before a group's first entry in the index is shared with any group that it can match.
-    reach = index.groupBy("grp").agg(F.max(F.col("n") - F.col("pos")).alias("reach"))
     hub_class = spans.select(F.col("grp").alias("hub"), F.col("lo").alias("hub_lo"))
     settled = (F.col("lo") == F.col("hi")) & (F.col("lo") == F.col("hub_lo"))
-    placed = index.join(spans.join(reach, "grp"), "grp").join(hub_class, "hub").select("token", "grp", "n", "reach", "lo", "hi", settled.alias("settled"))
+    placed = index.join(spans, "grp").join(hub_class, "hub").select("token", "grp", "n", "pos", "lo", "hi", settled.alias("settled"))
     placed = stored(placed, "placed-prefixes")
     p, q = placed.where("NOT settled").alias("p"), placed.alias("q")
     n, m = F.col("p.n"), F.col("q.n")
-    most = F.least("p.reach", "q.reach")
+    # If this is the first n-gram that both hold, they share at most what either holds from here on.
+    # Similar groups pass that at their first shared n-gram, and maybe at some that follow it.
+    from_here = F.least(n - F.col("p.pos"), m - F.col("q.pos"))
     once = F.col("q.settled") | (F.col("p.grp") < F.col("q.grp"))
     one_class = (F.col("p.lo") == F.col("p.hi")) & (F.col("q.lo") == F.col("q.hi")) & (F.col("p.lo") == F.col("q.lo"))
     crossing = (
-        p.join(q, (F.col("p.token") == F.col("q.token")) & once & ~one_class & similar_enough(most, n, m, percent))
-        .groupBy(F.col("p.grp").alias("g"), F.col("q.grp").alias("h"), n.alias("n"), m.alias("m"))
-        .agg(F.count(F.lit(1)).alias("shared"))
+        p.join(q, (F.col("p.token") == F.col("q.token")) & once & ~one_class & similar_enough(from_here, n, m, percent))
+        .groupBy(F.least("p.grp", "q.grp").alias("g"), F.greatest("p.grp", "q.grp").alias("h"))
+        .agg((F.count(F.lit(1)) + F.min(from_here) - 1).alias("most"), F.first(n + m).alias("sizes"))
     )
-    # Both orders of a pair may hold a part of what it shares.
-    low, high = F.least("g", "h"), F.greatest("g", "h")
-    crossing = crossing.groupBy(low.alias("g"), high.alias("h")).agg(
-        F.sum("shared").alias("shared"), F.min(F.least("n", "m")).alias("n"), F.max(F.greatest("n", "m")).alias("m")
-    )
-    crossing = crossing.where(can_match(F.col("shared"), F.col("n"), F.col("m"))).select("g", "h")
+    crossing = crossing.where(similar_enough(F.col("most"), F.col("sizes"), F.lit(0), percent)).select("g", "h")
     within = spans.where("lo <> hi").select(F.col("grp").alias("g"), F.col("grp").alias("h"))
     crossing = crossing.union(within)
     left, right = classes.toDF("a", "g", "class_a"), classes.toDF("b", "h", "class_b")
