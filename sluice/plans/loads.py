@@ -1,15 +1,15 @@
 """Warehouse loads: raw, cleansed and star-schema layers, with load reports.
 
-Every table is replaced through :meth:`Warehouse.replace`: the new content
-is written to a staging folder first and swapped in only after it
-committed, so a failed load keeps the previous table.  Loads run table by
-table in a fixed order and stop at the first failure, raising it; tables
-that come later are not touched.
+The tables of one load change together: all are written first, then one
+switch makes them the current ones.  Loads run table by table in a fixed
+order and stop at the first failure, raising it; every table then keeps its
+previous content.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from sluice.plans import silver as S
 from sluice.schemas import EXTRACTS
 from sluice.sources.files import lines_from_files
 from sluice.sources.extracts import check_reject_limit, parse_extract, rejected_lines
-from sluice.sources.tables import read_all_raw, read_lines
+from sluice.sources.tables import read_all_raw, read_lines, read_raw
 from sluice.sources.warehouse import Warehouse, WriteResult, report_frame
 
 BRONZE, SILVER, GOLD, QUARANTINE = "bronze", "silver", "gold", "quarantine"
@@ -42,10 +42,11 @@ def load_bronze_tables(wh: Warehouse, lines: DataFrame) -> list[WriteResult]:
     raises before its raw table is touched.
     """
     results = []
-    for extract in EXTRACTS:
-        wh.replace(rejected_lines(lines, extract), QUARANTINE, extract.table)
-        check_reject_limit(wh.read(QUARANTINE, extract.table), extract.table)
-        results.append(wh.replace(parse_extract(lines, extract), BRONZE, extract.table))
+    with wh.together():
+        for extract in EXTRACTS:
+            wh.replace(rejected_lines(lines, extract), QUARANTINE, extract.table)
+            check_reject_limit(wh.read(QUARANTINE, extract.table), extract.table)
+            results.append(wh.replace(parse_extract(lines, extract), BRONZE, extract.table))
     return results
 
 
@@ -66,27 +67,29 @@ def load_silver_tables(
 ) -> list[WriteResult]:
     """Refresh the six cleansed tables from raw DataFrames, in load order.
 
-    Text over the length limit fails the write of its table, which keeps
-    its previous content, and stops the load.
+    Text over the length limit stops the load, and all tables keep their
+    previous content.
     """
     cleansed = S.cleanse_all(raw, as_of, load_ts)
-    return [wh.replace(df, SILVER, table) for table, df in cleansed.items()]
+    with wh.together():
+        return [wh.replace(df, SILVER, table) for table, df in cleansed.items()]
 
 
 def publish_star(wh: Warehouse, silver: dict[str, DataFrame]) -> list[WriteResult]:
     """Publish both dimensions, then the fact built from the published dimensions."""
     dim_c = G.build_dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
     dim_p = G.build_dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    rc = wh.publish(dim_c, "dim_customers")
-    rp = wh.publish(dim_p, "dim_products")
-    fact = G.build_fact_sales(
-        silver["crm_sales_details"],
-        wh.read(GOLD, "dim_products"),
-        wh.read(GOLD, "dim_customers"),
-        n_products=rp.n_rows,
-        n_customers=rc.n_rows,
-    )
-    rf = wh.publish(fact, "fact_sales")
+    with wh.together():
+        rc = wh.publish(dim_c, "dim_customers")
+        rp = wh.publish(dim_p, "dim_products")
+        fact = G.build_fact_sales(
+            silver["crm_sales_details"],
+            wh.read(GOLD, "dim_products"),
+            wh.read(GOLD, "dim_customers"),
+            n_products=rp.n_rows,
+            n_customers=rc.n_rows,
+        )
+        rf = wh.publish(fact, "fact_sales")
     return [rc, rp, rf]
 
 
@@ -98,11 +101,13 @@ def refresh(wh: Warehouse, lines: DataFrame, as_of: dt.date = S.AS_OF, load_ts:
     """Raw, cleansed and star layers from one delivery; 15 report rows.
 
     Each stage reads what the previous one stored, so the star comes from
-    one cleansed snapshot.  A failure raises and stops later stages.
+    one cleansed snapshot.  A failure raises, stops later stages and leaves
+    the tables of all layers as they were before the run.
     """
-    bronze = load_bronze_tables(wh, lines)
-    silver = load_silver_tables(wh, read_layer(wh, BRONZE), as_of, load_ts)
-    gold = publish_star(wh, read_layer(wh, SILVER))
+    with wh.together():
+        bronze = load_bronze_tables(wh, lines)
+        silver = load_silver_tables(wh, read_layer(wh, BRONZE), as_of, load_ts)
+        gold = publish_star(wh, read_layer(wh, SILVER))
     spark = wh.spark
     head = report_frame(spark, bronze + silver)
     tail = report_frame(spark, gold, with_seconds=False)
@@ -136,6 +141,58 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return refresh(Warehouse(spark), read_lines(spark, folder))
 
 
+def _store_cleansed(spark: SparkSession, folder: str, table: str, cleanse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    wh = Warehouse(spark)
+    wh.replace(cleanse(read_raw(spark, folder, table)), SILVER, table)
+    return wh.read(SILVER, table)
+
+
+def store_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the cleansed customer table and return its rows; the next five do so for theirs."""
+    return _store_cleansed(spark, folder, "crm_cust_info", S.cleanse_customers)
+
+
+def store_products(spark: SparkSession, folder: str) -> DataFrame:
+    return _store_cleansed(spark, folder, "crm_prd_info", S.cleanse_products)
+
+
+def store_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return _store_cleansed(spark, folder, "crm_sales_details", S.cleanse_sales)
+
+
+def store_demographics(spark: SparkSession, folder: str) -> DataFrame:
+    return _store_cleansed(spark, folder, "erp_cust_az12", S.cleanse_demographics)
+
+
+def store_locations(spark: SparkSession, folder: str) -> DataFrame:
+    return _store_cleansed(spark, folder, "erp_loc_a101", S.cleanse_locations)
+
+
+def store_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return _store_cleansed(spark, folder, "erp_px_cat_g1v2", S.cleanse_categories)
+
+
+def publish_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the customer dimension alone and return it; a stored fact keeps the keys of its own run."""
+    wh = Warehouse(spark)
+    wh.publish(G.dim_customers(spark, folder), "dim_customers")
+    return wh.read(GOLD, "dim_customers")
+
+
+def publish_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the product dimension alone and return it; a stored fact keeps the keys of its own run."""
+    wh = Warehouse(spark)
+    wh.publish(G.dim_products(spark, folder), "dim_products")
+    return wh.read(GOLD, "dim_products")
+
+
+def publish_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the sales fact with the dimensions that its keys refer to, and return the fact."""
+    wh = Warehouse(spark)
+    publish_star(wh, S.cleanse_all(read_all_raw(spark, folder)))
+    return wh.read(GOLD, "fact_sales")
+
+
 def report_seconds_free(report: DataFrame) -> DataFrame:
     """A load report without its timing column, for comparisons."""
     return report.drop("seconds").withColumn("n_rows", F.col("n_rows").cast("long"))

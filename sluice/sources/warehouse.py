@@ -1,22 +1,25 @@
-"""Path-based Parquet warehouse with staged, all-or-nothing table replacement.
+"""Path-based Parquet warehouse whose tables change together or not at all.
 
-Tables live at ``<root>/<layer>/<name>``.  A refresh first writes the new
-content to a staging folder made by this run.  Only after that write has
-committed is the staging folder renamed into place, so a load that fails
-leaves the previous table readable and unchanged.  The replaced content is
-moved under ``<root>/_previous/`` rather than deleted, for rollback; prune
-it with whatever retention the site uses.
+Every replacement of a table goes to a new folder under ``<root>/versions/``.
+Which folder holds a table now is stated by the newest list under
+``<root>/lists/``.  A run writes all its tables first and then adds one list,
+so a run that fails, or is stopped, leaves every earlier table as it was, and
+queries that still read an older version go on undisturbed.  Old versions stay
+for rollback; prune them with whatever retention the site uses.  One run at a
+time may write to a root.
 
 The root should be a shared filesystem folder (HDFS, a cluster mount or
-an object store with atomic directory rename), never a machine-local one.
+an object store with atomic rename of files), never a machine-local one.
 :func:`default_root` takes it from the session.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -57,10 +60,17 @@ class Warehouse:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._text = jvm.org.apache.commons.io.IOUtils
+        #: Folders of the tables that the run in progress has written, and the views to publish with them.
+        self._written: dict[str, str] | None = None
+        self._views: dict[str, str] = {}
 
     # -- paths -------------------------------------------------------------
     def path(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
+        """The folder that holds the table now; within a run, the one that the run wrote."""
+        table = f"{layer}/{name}"
+        tables = self._newest_list()[1] | (self._written or {})
+        return f"{self.root}/{tables.get(table, table)}"
 
     def _fs(self, path: str):
         return self._Path(path).getFileSystem(self._conf)
@@ -83,20 +93,34 @@ class Warehouse:
         """Fully replace a table with ``df``; on any failure keep the old one."""
         started = time.monotonic()
         token = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-        staging = f"{self.root}/_staging/{layer}/{name}-{token}"
-        target = self.path(layer, name)
+        folder = f"versions/{token}/{layer}/{name}"
         obs = Observation(f"rows_{layer}_{name}_{token[-8:]}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        with self.together():
+            try:
+                writer.parquet(f"{self.root}/{folder}")
+            except Exception:
+                self._remove_own(f"{self.root}/{folder}")
+                raise
+            self._written[f"{layer}/{name}"] = folder
+        return WriteResult(layer, name, int(obs.get.get("n", 0)), time.monotonic() - started)
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Tables replaced in this block show at its end, all at once; none does if the block fails."""
+        if self._written is not None:  # part of a larger run
+            yield
+            return
+        self._written, self._views = {}, {}
         try:
-            writer.parquet(staging)
-        except Exception:
-            self._remove_own(staging)
-            raise
-        n_rows = int(obs.get.get("n", 0))
-        self._swap_in(staging, target, f"{self.root}/_previous/{layer}/{name}/{token}")
-        return WriteResult(layer, name, n_rows, time.monotonic() - started)
+            yield
+            self._add_list(self._written)
+            for view, folder in self._views.items():
+                self.spark.sql(f"CREATE OR REPLACE VIEW `{view}` AS SELECT * FROM parquet.`{self.root}/{folder}`")
+        finally:
+            self._written = None
 
     def append_batches(
         self, df: DataFrame, layer: str, name: str, batch_column: str
@@ -117,32 +141,38 @@ class Warehouse:
         )
         return int(obs.get.get("n", 0))
 
-    def _swap_in(self, staging: str, target: str, retired: str) -> None:
-        """Move ``staging`` to ``target``; if that fails, the old table goes back in its place."""
-        fs = self._fs(target)
-        tgt, old = self._Path(target), self._Path(retired)
-        fs.mkdirs(tgt.getParent())
-        had_table = fs.exists(tgt)
-        if had_table:
-            fs.mkdirs(old.getParent())
-            if not self._rename(fs, tgt, old):
-                raise RuntimeError(f"could not retire {target}")
+    def _newest_list(self) -> tuple[int, dict[str, str]]:
+        """Number of the newest list, and the folder of each table in it."""
+        fs, lists = self._fs(self.root), self._Path(f"{self.root}/lists")
+        names = [status.getPath().getName() for status in fs.listStatus(lists)] if fs.exists(lists) else []
+        newest = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        if not newest:
+            return 0, {}
+        stream = fs.open(self._Path(f"{self.root}/lists/{newest}.json"))
         try:
-            moved = self._rename(fs, self._Path(staging), tgt)
-        except Exception:
-            if had_table:
-                self._rename(fs, old, tgt)
-            raise
-        if not moved:
-            if had_table:
-                self._rename(fs, old, tgt)
-            raise RuntimeError(f"could not move {staging} into {target}")
+            return newest, json.loads(self._text.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _add_list(self, written: dict[str, str]) -> None:
+        """Add a list with the tables just written; it counts from the moment it has its name."""
+        newest, tables = self._newest_list()
+        fs = self._fs(self.root)
+        draft = self._Path(f"{self.root}/lists/{uuid.uuid4().hex}.draft")
+        final = self._Path(f"{self.root}/lists/{newest + 1}.json")
+        stream = fs.create(draft, False)
+        try:
+            self._text.write(json.dumps(tables | written), stream, "UTF-8")
+        finally:
+            stream.close()
+        if not self._rename(fs, draft, final):
+            raise RuntimeError(f"could not publish {final}")
 
     def _rename(self, fs, source, target) -> bool:
         return fs.rename(source, target)
 
     def _remove_own(self, path: str) -> None:
-        """Delete a staging folder this run created."""
+        """Delete a folder this run created."""
         p = self._Path(path)
         fs = self._fs(path)
         if fs.exists(p):
@@ -150,9 +180,10 @@ class Warehouse:
 
     # -- publishing ----------------------------------------------------------
     def publish(self, df: DataFrame, name: str, layer: str = "gold") -> WriteResult:
-        """Store a model and expose it under ``name`` as a view over the stored copy."""
-        result = self.replace(df, layer, name)
-        self.read(layer, name).createOrReplaceTempView(name)
+        """Store a model and expose it as the catalog view ``name``, which lasts as long as the catalog."""
+        with self.together():
+            result = self.replace(df, layer, name)
+            self._views[name] = self._written[f"{layer}/{name}"]
         return result
 
 

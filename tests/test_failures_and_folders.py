@@ -7,25 +7,57 @@ import os
 import pytest
 
 from sluice.operators.quality import amount_violations
-from sluice.plans import incremental
+from sluice.plans import gold, incremental, loads, silver
 from sluice.schemas import EXTRACT_LINES, SALES
 from sluice.sources.extracts import TooManyRejects
+from sluice.sources.tables import read_lines
 from sluice.sources.warehouse import Warehouse
 from sluice.streaming import sales as ST
-from tests.compare import rows_of_spark
+from tests.compare import _key, rows_of_spark
 
 
-def test_failed_swap_keeps_the_old_table(spark, tmp_path, monkeypatch):
+def in_order(df):
+    return sorted(rows_of_spark(df)[1], key=_key)
+
+
+def test_failed_switch_keeps_the_old_table(spark, tmp_path, monkeypatch):
     wh = Warehouse(spark, f"{tmp_path}/warehouse")
     wh.replace(spark.range(3), "silver", "t")
-    rename = Warehouse._rename
-    fails = lambda self, fs, source, target: "_staging" not in str(source) and rename(self, fs, source, target)
-    monkeypatch.setattr(Warehouse, "_rename", fails)
+    monkeypatch.setattr(Warehouse, "_rename", lambda self, fs, source, target: False)
     with pytest.raises(RuntimeError):
         wh.replace(spark.range(9), "silver", "t")
     assert wh.read("silver", "t").count() == 3
 
 
+@pytest.mark.parametrize("fails", ["cleanse_all", "build_fact_sales"])
+def test_failed_refresh_keeps_all_layers(spark, sf0001, tmp_path, monkeypatch, fails):
+    wh = Warehouse(spark, f"{tmp_path}/warehouse")
+    tables = [("bronze", "crm_cust_info"), ("silver", "crm_cust_info"), ("gold", "dim_customers")]
+    for layer, name in tables:
+        wh.replace(spark.range(3), layer, name)
+
+    def stop(*args, **kwargs):
+        raise ValueError("stopped by the test")
+
+    monkeypatch.setattr(loads.S if fails == "cleanse_all" else loads.G, fails, stop)
+    with pytest.raises(ValueError, match="stopped by the test"):
+        loads.refresh(wh, read_lines(spark, sf0001))
+    assert [wh.read(*table).count() for table in tables] == [3, 3, 3]
+
+
+def test_stored_tables_read_back_after_two_runs(spark, sf0001):
+    for store, rows, layer, name in [
+        (loads.store_customers, silver.silver_customers, "silver", "crm_cust_info"),
+        (loads.store_categories, silver.silver_categories, "silver", "erp_px_cat_g1v2"),
+        (loads.publish_products, gold.dim_products, "gold", "dim_products"),
+    ]:
+        expected = in_order(rows(spark, sf0001))
+        first, second = store(spark, sf0001), store(spark, sf0001)
+        assert in_order(first) == in_order(second) == expected
+        assert in_order(Warehouse(spark).read(layer, name)) == expected
+    assert spark.newSession().table("dim_products").count() == second.count()
+
+
 def test_stream_of_a_folder_of_parts(spark, sf0001, tmp_path):
     lines = spark.read.parquet(f"{sf0001}/extract_lines.parquet")
     # A file that holds only a header, made up for the test.
