@@ -11,10 +11,11 @@ from sluice.llm.storage import stored
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node in ``links`` (``a, b``); the component is its smallest node.
 
-    In each round every node joins the neighbour that comes first in an
-    order drawn anew by hash, so the graph shrinks by a share of its nodes
-    whatever its shape, long chains included, and the number of rounds grows
-    with the logarithm of its size.
+    In each round every node looks at its neighbour that comes first in an
+    order drawn anew by hash, and at that one's own such neighbour, and joins
+    the earlier of the two.  A star thus becomes one node at once, and any
+    other graph, long chains included, loses a share of its nodes, so the
+    number of rounds grows with the logarithm of its size at most.
     """
     a, b = F.col("a"), F.col("b")
     edges = links.where(a != b)
@@ -23,8 +24,9 @@ def components(links: DataFrame) -> DataFrame:
     seed = 0
     while not edges.isEmpty():
         order = lambda c: F.struct(F.xxhash64(F.lit(seed), c).alias("h"), c.alias("id"))
-        first = edges.groupBy("a").agg(F.min(order(b)).alias("next"))
-        moved = stored(first.select(a.alias("old"), F.least("next", order(a))["id"].alias("new")), "moves")
+        first = stored(edges.groupBy("a").agg(F.min(order(b))["id"].alias("next")).select(a.alias("old"), "next"), "neighbours")
+        second = first.toDF("next", "beyond")
+        moved = stored(first.join(second, "next").select("old", F.least(order(F.col("next")), order(F.col("beyond")))["id"].alias("new")), "moves")
         nodes = stored(
             nodes.join(moved, F.col("root") == F.col("old"), "left").select("node", F.coalesce("new", "root").alias("root")),
             "roots",
