@@ -1,9 +1,11 @@
 """Joins used by the star schema and the reference checks.
 
-Text keys match through :func:`sluice.functions.text.match_key`.  A side is
-broadcast only after its row count has been checked against a bound;
-beyond it the join shuffles, and keys that carry a large share of the
-probe side are salted so that no single task receives a hot key's rows.
+Text keys match through :func:`sluice.functions.text.match_key`.  A lookup
+whose row count is known, from the job that made it, is broadcast if it is
+within a bound; beyond it the join shuffles, and every key with more rows
+than a task's fair share is salted.  Where no count is known, nothing is
+evaluated to get one: Spark chooses the join by the sides' sizes, and
+adaptive execution splits partitions that turn out skewed.
 """
 
 from __future__ import annotations
@@ -12,72 +14,44 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.functions.text import match_key
 
 #: Largest lookup (in rows) that may be broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
 
-#: A probe key holding at least this share of rows is salted.
-HOT_KEY_SHARE = 0.01
-
-#: Number of salt values a hot key is spread over.
-SALT_BUCKETS = 32
-
-
-def rows_within(df: DataFrame, max_rows: int) -> int | None:
-    """Row count of ``df`` if it is at most ``max_rows``, else None.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap on a
-    large input.
-    """
-    n = df.limit(max_rows + 1).count()
-    return n if n <= max_rows else None
-
 
 def text_key(df: DataFrame, col: str, out: str) -> DataFrame:
     return df.withColumn(out, match_key(F.col(col)))
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, limit: int = 1000) -> list:
-    """Key values that hold at least ``share`` of the rows (NULL excluded).
+def shuffle_tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    A partial aggregate per task keeps the shuffle to one row per key and
-    task; at most ``limit`` values reach the driver (at most 1/share exist).
-    """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.select(F.count(F.lit(1)).alias("n")).first()["n"]
-    if not total:
-        return []
-    rows = (
-        counts.where(F.col(key).isNotNull() & (F.col("_n") >= F.lit(share * total)))
-        .orderBy(F.col("_n").desc())
-        .limit(limit)
-        .collect()
-    )
-    return [r[key] for r in rows]
-
-
-def _probe_salt(df: DataFrame, key: str, hot: Sequence, buckets: int):
-    """Salt for probe rows: spread over ``buckets`` for hot or NULL keys, else 0.
-
-    A NULL key matches nothing, but a shuffle would still send every such
-    row to one task; spreading them is safe and keeps that task small.
-    The salt is a hash of the whole row, so a retry assigns the same one.
+
+def hot_keys(df: DataFrame, key: str) -> dict:
+    """Keys with more rows than a shuffle task's fair share, and over how many tasks to spread each.
+
+    NULL is left out.  A partial aggregate per task keeps the shuffle to
+    one row per key and task, and there are always fewer such keys than
+    shuffle tasks.
     """
-    spread_it = F.col(key).isNull()
-    if hot:
-        spread_it = spread_it | F.col(key).isin(list(hot))
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    return F.when(spread_it, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).cast("int")
+    tasks = shuffle_tasks(df)
+    share = df.count() / tasks
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") > F.lit(share)).select(key, F.ceil(F.col("_n") / F.lit(share)).cast("int"))
+    return dict(map(tuple, hot.collect()))
 
 
-def _build_salt(key: str, hot: Sequence, buckets: int):
-    """Salts a build row is copied to: all of them for a hot key, else only 0."""
+def _with_parts(df: DataFrame, key: str, hot: dict) -> DataFrame:
+    """``df`` with ``_parts``, the number of tasks that its key's rows are spread over."""
     if not hot:
-        return F.explode(F.array(F.lit(0)))
-    every = F.sequence(F.lit(0), F.lit(buckets - 1))
-    return F.explode(F.when(F.col(key).isin(list(hot)), every).otherwise(F.array(F.lit(0))))
+        return df.withColumn("_parts", F.lit(1))
+    schema = T.StructType([T.StructField("_hot", df.schema[key].dataType), T.StructField("_n", T.IntegerType())])
+    parts = df.sparkSession.createDataFrame(list(hot.items()), schema)
+    joined = df.join(F.broadcast(parts), F.col(key) == F.col("_hot"), "left")
+    return joined.withColumn("_parts", F.coalesce("_n", F.lit(1))).drop("_hot", "_n")
 
 
 def salted_left_join(
@@ -85,18 +59,21 @@ def salted_left_join(
     right: DataFrame,
     left_key: str,
     right_key: str,
-    hot: Sequence,
-    buckets: int = SALT_BUCKETS,
+    hot: dict,
     extra: Callable[[DataFrame, DataFrame], Column] | None = None,
 ) -> DataFrame:
-    """Shuffled left join that spreads hot and NULL keys over ``buckets`` tasks.
+    """Shuffled left join that spreads hot and NULL keys over several tasks.
 
-    Left rows of a hot key (or with a NULL key) get a salt from a hash of
-    the row; the right rows of a hot key are copied once per salt.  Other
-    keys use salt 0 and join as usual.
+    Left rows of a key in ``hot`` (see :func:`hot_keys`) get a salt from a
+    hash of the row, so a retry gives the same one; the right rows of the
+    key are copied once per salt.  A NULL key matches nothing, but its rows
+    would still meet in one task, so they are spread over all.
     """
-    l2 = left.withColumn("_salt", _probe_salt(left, left_key, hot, buckets))
-    r2 = right.withColumn("_salt", _build_salt(right_key, hot, buckets))
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    parts = F.when(F.col(left_key).isNull(), shuffle_tasks(left)).otherwise(F.col("_parts"))
+    l2 = _with_parts(left, left_key, hot).withColumn("_salt", F.pmod(row_hash, parts).cast("int")).drop("_parts")
+    every = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+    r2 = _with_parts(right, right_key, hot).withColumn("_salt", every).drop("_parts")
     cond = (l2[left_key] == r2[right_key]) & (l2["_salt"] == r2["_salt"])
     if extra is not None:
         cond = cond & extra(l2, r2)
@@ -108,25 +85,24 @@ def lookup_join(
     right: DataFrame,
     left_key: str,
     right_key: str,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
     right_rows: int | None = None,
     extra: Callable[[DataFrame, DataFrame], Column] | None = None,
 ) -> DataFrame:
     """Left join ``left`` to a lookup ``right``; every match gives a row.
 
     ``right_key`` is dropped from the result.  ``extra(left, right)`` adds
-    a further join condition, such as a validity range.  The lookup is
-    broadcast when it is known (``right_rows``) or checked to have at most
-    ``max_broadcast_rows`` rows.  Otherwise both sides shuffle on the key
-    and hot left keys are salted.
+    a further join condition, such as a validity range.  ``right_rows`` is
+    the lookup's row count where it is known: up to
+    :data:`BROADCAST_MAX_ROWS` the lookup is broadcast, and beyond that hot
+    left keys are salted.  Without it Spark chooses.
     """
-    n = right_rows if right_rows is not None else rows_within(right, max_broadcast_rows)
-    if n is not None and n <= max_broadcast_rows:
-        cond = left[left_key] == right[right_key]
-        if extra is not None:
-            cond = cond & extra(left, right)
-        return left.join(F.broadcast(right), cond, "left").drop(right[right_key])
-    return salted_left_join(left, right, left_key, right_key, hot_keys(left, left_key), extra=extra)
+    if right_rows is not None and right_rows > BROADCAST_MAX_ROWS:
+        return salted_left_join(left, right, left_key, right_key, hot_keys(left, left_key), extra=extra)
+    cond = left[left_key] == right[right_key]
+    if extra is not None:
+        cond = cond & extra(left, right)
+    lookup = right if right_rows is None else F.broadcast(right)
+    return left.join(lookup, cond, "left").drop(right[right_key])
 
 
 def enrich(
@@ -146,59 +122,22 @@ def enrich(
     return out
 
 
-def filter_join(
-    child: DataFrame,
-    child_key: str,
-    keys: DataFrame,
-    key: str,
-    how: str,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-    buckets: int = SALT_BUCKETS,
-) -> DataFrame:
-    """Keep (``how="left_semi"``) or drop (``"left_anti"``) child rows whose key is among ``keys``.
-
-    ``keys`` should hold distinct values.  It is broadcast when checked
-    to be small.  Otherwise both sides shuffle; child keys holding a
-    large share of the rows, and NULL child keys, are salted, and hot keys
-    of the key set are copied once per salt, so no such key lands on a
-    single task.
-    """
-    if rows_within(keys, max_broadcast_rows) is not None:
-        return child.join(F.broadcast(keys), child[child_key] == keys[key], how)
-    hot = hot_keys(child, child_key)
-    c2 = child.withColumn("_salt", _probe_salt(child, child_key, hot, buckets))
-    k2 = keys.withColumn("_salt", _build_salt(key, hot, buckets))
-    cond = (c2[child_key] == k2[key]) & (c2["_salt"] == k2["_salt"])
-    return c2.join(k2, cond, how).drop("_salt")
-
-
-def anti_join(child: DataFrame, child_key: str, keys: DataFrame, key: str, **kw) -> DataFrame:
-    """Child rows whose key is not among ``keys`` (see :func:`filter_join`)."""
-    return filter_join(child, child_key, keys, key, "left_anti", **kw)
-
-
-def semi_join(child: DataFrame, child_key: str, keys: DataFrame, key: str, **kw) -> DataFrame:
-    """Child rows whose key is among ``keys`` (see :func:`filter_join`)."""
-    return filter_join(child, child_key, keys, key, "left_semi", **kw)
-
-
 def missing_references(child: DataFrame, col: Column, parent_keys: DataFrame, parent_col: Column) -> DataFrame:
     """Child rows whose key is NOT IN the parent keys, with SQL NULL rules.
 
     A NULL child key is never reported.  One NULL parent key hides every
     row.  With no parent rows, every non-NULL child key is reported.
-    Evaluated as an anti join on distinct parent keys (see
-    :func:`anti_join`) plus a scalar count of NULL parent keys, never as
-    a null-aware broadcast of the whole parent.
+    Evaluated as an anti join on distinct parent keys plus a scalar count
+    of NULL parent keys, never as a null-aware broadcast of the whole parent.
     """
     parents = parent_keys.select(parent_col.alias("_pk"))
     parent_nulls = parents.where(F.col("_pk").isNull()).select(F.count(F.lit(1))).scalar()
     keyed = child.withColumn("_ck", col).where(F.col("_ck").isNotNull() & (parent_nulls == F.lit(0)))
     distinct_parents = parents.where(F.col("_pk").isNotNull()).distinct()
-    return anti_join(keyed, "_ck", distinct_parents, "_pk").drop("_ck")
+    return keyed.join(distinct_parents, F.col("_ck") == F.col("_pk"), "left_anti").drop("_ck")
 
 
 def orphan_rows(fact: DataFrame, key: str, dim: DataFrame, dim_key: str) -> DataFrame:
     """Fact rows whose key matches no dimension row; NULL keys included."""
     keys = dim.select(F.col(dim_key).alias("_dk")).where(F.col("_dk").isNotNull()).distinct()
-    return anti_join(fact, key, keys, "_dk")
+    return fact.join(keys, fact[key] == keys["_dk"], "left_anti")

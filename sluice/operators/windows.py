@@ -63,10 +63,8 @@ def keep_latest(df: DataFrame, keys: Sequence[Column | str], order: Sequence[Col
     return ranked.where(F.col("_version_rank") == 1).drop("_version_rank")
 
 
-#: A group is too large for one task when it holds at least this share of
-#: the rows and at least HOT_GROUP_MIN_ROWS rows.
-HOT_GROUP_SHARE = 0.05
-HOT_GROUP_MIN_ROWS = 1_000_000
+#: A group with more rows than this is not sorted in one task, whatever its share of the table.
+LARGEST_GROUP = 1_000_000
 
 
 def has_hot_group(df: DataFrame, group: Column) -> bool:
@@ -75,10 +73,7 @@ def has_hot_group(df: DataFrame, group: Column) -> bool:
     A partial count per task keeps the shuffle to one row per group and task.
     """
     counts = df.groupBy(group.alias("_g")).agg(F.count(F.lit(1)).alias("_n"))
-    row = counts.agg(F.max("_n").alias("m"), F.sum("_n").alias("t")).first()
-    if not row["t"]:
-        return False
-    return row["m"] >= HOT_GROUP_MIN_ROWS and row["m"] >= HOT_GROUP_SHARE * row["t"]
+    return (counts.agg(F.max("_n")).first()[0] or 0) > LARGEST_GROUP
 
 
 def close_validity(

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from sluice.functions.text import match_key
 from sluice.operators import quality as Q
 from sluice.operators.cleanse import current_rows
-from sluice.operators.joins import enrich, lookup_join, missing_references, orphan_rows, semi_join
+from sluice.operators.joins import enrich, lookup_join, missing_references, orphan_rows
 from sluice.operators.windows import rank_versions
 from sluice.plans import gold as G
 from sluice.plans import silver as S
@@ -40,7 +40,7 @@ def customer_history(raw_customers: DataFrame) -> DataFrame:
         Q.repeated_keys(raw_customers.where(F.col("cst_id").isNotNull()), ["cst_id"])
         .select("cst_id")
     )
-    rows = semi_join(raw_customers, "cst_id", repeated.withColumnRenamed("cst_id", "_rid"), "_rid")
+    rows = raw_customers.join(repeated, "cst_id", "left_semi")
     return rank_versions(rows, ["cst_id"], S.customer_recency(), "version_rank", strategy="auto")
 
 
@@ -118,8 +118,17 @@ def padded_category_fields(raw_categories: DataFrame) -> DataFrame:
 
 
 def customer_join_fanout(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    joined = G.customers_enriched(customers, demographics, locations)
-    return Q.repeated_keys(joined, ["cst_id"])
+    """Customer ids that the ERP joins would put on more than one row.
+
+    The rows are counted, not built: each side's matches per customer
+    number multiply, and a side without any leaves the customer's row.
+    """
+    counted = customers.select("cst_id", match_key("cst_key").alias("_k"))
+    for side, n in ((demographics, "n_demographics"), (locations, "n_locations")):
+        matches = side.groupBy(match_key("cid").alias("_m")).agg(F.count(F.lit(1)).alias(n))
+        counted = lookup_join(counted, matches, "_k", "_m")
+    n_rows = F.coalesce("n_demographics", F.lit(1)) * F.coalesce("n_locations", F.lit(1))
+    return counted.groupBy("cst_id").agg(F.sum(n_rows).alias("n_rows")).where(F.col("n_rows") > 1)
 
 
 def current_product_repeats(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -166,13 +175,15 @@ def customers_without_erp(customers: DataFrame, demographics: DataFrame, locatio
     return flagged.where(~F.col("has_demographics") | ~F.col("has_location"))
 
 
-def gender_sources(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    joined = G.customers_enriched(customers, demographics, locations)
+def gender_sources(customers: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Pairs of CRM and ERP gender that occur together; each customer number meets each ERP gender once."""
+    genders = demographics.select(match_key("cid").alias("_m"), "gen").distinct()
+    joined = lookup_join(customers.select("cst_gndr", match_key("cst_key").alias("_k")), genders, "_k", "_m")
     return Q.value_combinations(joined, ["cst_gndr", "gen"])
 
 
-def gender_merge(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    pairs = gender_sources(customers, demographics, locations)
+def gender_merge(customers: DataFrame, demographics: DataFrame) -> DataFrame:
+    pairs = gender_sources(customers, demographics)
     return pairs.select("cst_gndr", "gen", G.merged_gender("cst_gndr", "gen").alias("new_gen"))
 
 
@@ -346,13 +357,13 @@ def check_customers_without_erp(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_gender_sources(spark: SparkSession, folder: str) -> DataFrame:
-    return gender_sources(*_silver_customer_sides(spark, folder)).orderBy(
+    return gender_sources(*_silver_customer_sides(spark, folder)[:2]).orderBy(
         F.col("cst_gndr").asc_nulls_first(), F.col("gen").asc_nulls_first()
     )
 
 
 def profile_gender_merge(spark: SparkSession, folder: str) -> DataFrame:
-    return gender_merge(*_silver_customer_sides(spark, folder))
+    return gender_merge(*_silver_customer_sides(spark, folder)[:2])
 
 
 def profile_categories(spark: SparkSession, folder: str) -> DataFrame:

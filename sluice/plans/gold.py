@@ -5,8 +5,8 @@ The fact resolves natural keys to surrogate keys with left joins: a sale
 with no dimension match keeps a NULL key, and a repeated match repeats
 the line.  The current product version is used whatever the order date.
 
-Join strategy: a dimension is broadcast only when its row count is known
-to be within :data:`sluice.operators.joins.BROADCAST_MAX_ROWS`; beyond
+Join strategy: a dimension is broadcast only when its row count, known
+from its numbering, is within :data:`sluice.operators.joins.BROADCAST_MAX_ROWS`; beyond
 that the fact shuffles on the key and hot keys (a best seller, a large
 reseller) are salted over several tasks.
 """

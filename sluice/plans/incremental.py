@@ -32,7 +32,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators.joins import anti_join, semi_join
 from sluice.plans import silver as S
 from sluice.schemas import CUSTOMERS, PRODUCTS, SALES, Extract
 from sluice.sources.extracts import check_reject_limit, parse_extract, rejected_lines
@@ -89,8 +88,8 @@ def upsert_customers(wh: Warehouse, lines: DataFrame, load_ts: dt.datetime = S.L
         delivery_rows(lines, CUSTOMERS).where(F.col("cst_id").isNotNull()).select("cst_id").distinct()
     )
     ids = touched.withColumnRenamed("cst_id", "_tid")
-    recomputed = S.cleanse_customers(semi_join(history(wh, CUSTOMERS), "cst_id", ids, "_tid"), load_ts)
-    kept = anti_join(wh.read(SILVER, CUSTOMERS.table), "cst_id", ids, "_tid")
+    recomputed = S.cleanse_customers(history(wh, CUSTOMERS).join(ids, F.col("cst_id") == F.col("_tid"), "left_semi"), load_ts)
+    kept = wh.read(SILVER, CUSTOMERS.table).join(ids, F.col("cst_id") == F.col("_tid"), "left_anti")
     wh.replace(kept.unionByName(recomputed), SILVER, CUSTOMERS.table)
 
 
@@ -127,7 +126,7 @@ def append_sales(wh: Warehouse, lines: DataFrame) -> int:
     """Append the delivery files not applied yet; returns the rows written."""
     quarantine_delivery(wh, lines, SALES)
     applied = applied_batches(wh).withColumnRenamed(BATCH, "_applied")
-    pending = anti_join(delivery_rows(lines, SALES), BATCH, applied, "_applied")
+    pending = delivery_rows(lines, SALES).join(applied, F.col(BATCH) == F.col("_applied"), "left_anti")
     return wh.append_batches(S.cleanse_sales(pending, keep=(BATCH,)), SILVER, SALES.table, BATCH)
 
 

@@ -17,9 +17,10 @@ def table_path(folder: str, name: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrived in fewer splits than the cluster has cores.
+    """Spread a scan that would leave most of the cluster's cores idle.
 
-    A large table arrives in many splits and is left alone.  A file
+    A table that arrives in splits for a quarter of the cores or more is
+    left alone: shuffling all of it would cost more than it gains.  A file
     written as one row group is read by one task, which would then run
     every narrow step after it alone; one shuffle lets all cores share
     that work.  Rows are hashed on all their columns rather than dealt
@@ -27,7 +28,7 @@ def spread(df: DataFrame) -> DataFrame:
     without the local sort a round-robin repartition needs.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if 4 * df.rdd.getNumPartitions() < cores:
         return df.repartition(cores, *df.columns)
     return df
 
@@ -48,7 +49,7 @@ def read_all_raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
     The sales lines, which feed the longest narrow pipeline (cleansing
     and both key lookups), are spread over the cluster's cores when the
-    scan arrives in fewer splits.
+    scan arrives in few splits.
     """
     tables = {name: read_raw(spark, folder, name) for name in EXTRACT_BY_TABLE}
     tables["crm_sales_details"] = spread(tables["crm_sales_details"])

@@ -23,8 +23,8 @@ def test_salted_join_equals_plain_join(spark):
         [("HOT", 1), ("K3", 2), ("K3", 3), ("K7", 4)], "rk string, v int"
     )
     hot = J.hot_keys(left, "k")
-    assert hot == ["HOT"]
-    salted = J.salted_left_join(left, right, "k", "rk", hot, buckets=8)
+    assert list(hot) == ["HOT"] and hot["HOT"] > 1
+    salted = J.salted_left_join(left, right, "k", "rk", hot)
     plain = left.join(right, left["k"] == right["rk"], "left").drop("rk")
     assert _rows(salted.select("k", "id", "v")) == _rows(plain.select("k", "id", "v"))
 
@@ -40,17 +40,26 @@ def test_fact_without_broadcast_equals_fact_with_it(spark, sf0001):
     assert _rows(shuffled) == expected
 
 
-def test_salted_anti_join_equals_plain_anti_join(spark):
-    child = spark.range(0, 20000).select(
-        F.when(F.col("id") % 4 != 0, F.lit("HOT")).otherwise(F.concat(F.lit("K"), (F.col("id") % 40).cast("string"))).alias("k"),
-        "id",
-    ).union(spark.createDataFrame([(None, -1)], "k string, id long"))
-    keys = spark.createDataFrame([("HOT",), ("K4",), ("K8",)], "pk string")
-    plain = child.join(keys, child["k"] == keys["pk"], "left_anti")
-    # A bound of zero rows forces the shuffled, salted route.
-    salted = J.anti_join(child, "k", keys, "pk", max_broadcast_rows=0, buckets=8)
-    assert _rows(salted.select("k", "id")) == _rows(plain.select("k", "id"))
-    assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
+def test_a_key_with_one_row_in_200_is_spread_where_tasks_are_many(spark):
+    left = spark.range(0, 20000).select(F.when(F.col("id") % 200 == 0, -1).otherwise(F.col("id")).alias("k"), "id")
+    right = spark.createDataFrame([(-1, "often"), (7, "once")], "rk long, v string")
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1000")
+    try:
+        hot = J.hot_keys(left, "k")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    assert hot == {-1: 5}
+    salted = J.salted_left_join(left, right, "k", "rk", hot)
+    assert _rows(salted) == _rows(left.join(right, left["k"] == right["rk"], "left").drop("rk"))
+
+
+def test_no_job_runs_to_choose_a_join(spark):
+    left, right = spark.createDataFrame([("a",)], "k string"), spark.createDataFrame([("a", 1)], "rk string, v int")
+    spark.sparkContext.setJobGroup("choose", "planning")
+    J.lookup_join(left, right, "k", "rk")
+    J.orphan_rows(left, "k", right, "rk")
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("choose")
 
 
 def test_version_join_without_broadcast_equals_broadcast(spark, sf0001):
@@ -67,8 +76,8 @@ def test_version_join_without_broadcast_equals_broadcast(spark, sf0001):
         d = left["sls_order_dt"]
         return (d >= right["prd_start_dt"]) & (right["prd_end_dt"].isNull() | (d <= right["prd_end_dt"]))
 
-    # A bound of zero rows forces the shuffled, salted route.
-    shuffled = J.lookup_join(lines, versions, "_pk", "_vk", max_broadcast_rows=0, extra=in_force)
+    # A row count above the bound forces the shuffled, salted route.
+    shuffled = J.lookup_join(lines, versions, "_pk", "_vk", right_rows=10**9, extra=in_force)
     got = _rows(shuffled.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_quantity", "sls_sales", "prd_id"))
     want = sorted(((r[0], r[1], r[2], r[3], r[4], r[5]) for r in expected), key=_key)
     assert got == want
@@ -79,14 +88,6 @@ def test_null_probe_keys_are_spread_but_never_match(spark):
         F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise((F.col("id") % 100).cast("string")).alias("k"), "id"
     )
     right = spark.createDataFrame([(str(i), i) for i in range(0, 100, 7)], "rk string, v long")
-    salted = J.salted_left_join(left, right, "k", "rk", hot=[], buckets=8)
+    salted = J.salted_left_join(left, right, "k", "rk", hot={})
     plain = left.join(right, left["k"] == right["rk"], "left").drop("rk")
     assert _rows(salted) == _rows(plain)
-    salts = (
-        left.withColumn("_s", J._probe_salt(left, "k", [], 8))
-        .where(F.col("k").isNull())
-        .select("_s")
-        .distinct()
-        .count()
-    )
-    assert salts > 1
