@@ -228,19 +228,14 @@ def similar_documents(
         beyond = lambda size: F.floor(size * percent / 100)
         return similar_enough(shared + F.greatest(beyond(n), beyond(m)), n, m, percent)
 
-    def texts_of(chosen: DataFrame) -> DataFrame:
-        return stored(texts.join(chosen.select(F.col("record").alias("id")), "id", "left_semi"), "candidate-texts")
-
     # Each group tries the hub that it meets most often, if it meets it often enough.
     met = index.where("grp <> hub").groupBy("grp", "n", "hub", "hub_n").agg(F.count(F.lit(1)).alias("times"))
     likely = met.where(can_match(F.col("times"), F.col("n"), F.col("hub_n")))
     with_hub = likely.groupBy("grp").agg(F.max(F.struct("times", "hub"))["hub"].alias("b"))
     several = records.groupBy("grp").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("grp", F.col("grp").alias("b"))
     with_hub = stored(with_hub.union(several), "hubs")
-    tried = with_hub.select("grp").union(with_hub.select("b")).distinct().join(records, "grp")
-    candidates = texts_of(tried)
     pairs = with_hub.join(records, "grp").select(F.col("record").alias("a"), "b").where("a <> b")
-    links = stored(verified(pairs, candidates, words, percent), "hub-links")
+    links = stored(verified(pairs, texts, words, percent), "hub-links")
     first = components(links)
 
     # A group in its hub's class is settled for this entry; any other meets all groups of the entry.
@@ -270,11 +265,7 @@ def similar_documents(
     crossing = crossing.union(within)
     left, right = classes.toDF("a", "g", "class_a"), classes.toDF("b", "h", "class_b")
     pairs = stored(crossing.join(left, "g").join(right, "h").where("class_a <> class_b").select("a", "b"), "crossing-pairs")
-    more = pairs.select(F.col("a").alias("record")).union(pairs.select("b")).distinct()
-    more = more.join(candidates.select(F.col("id").alias("record")), "record", "left_anti")
-    if not more.isEmpty():
-        candidates = candidates.union(texts_of(more))
-    last = components(links.union(verified(pairs, candidates, words, percent)))
+    last = components(links.union(stored(verified(pairs, texts, words, percent), "crossing-links")))
 
     placed = records.join(last, F.col("record") == F.col("node"), "left").select("set_key", F.coalesce("component", "record").alias("component_id"))
     placed = placed.withColumnRenamed("set_key", "own_key")
