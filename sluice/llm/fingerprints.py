@@ -1,12 +1,17 @@
 """Document fingerprints that tell how much two versions share: invertible Bloom lookup sketches.
 
-Each distinct paragraph of a text is a 64-bit digest that is added to three
+Each distinct paragraph of a text is a 64-bit digest that is added to four
 cells of a sketch: a cell counts its digests and keeps their exclusive or,
 and that of their checksums.  Subtracting the cells of another version
 cancels all that both have.  A cell with one digest left gives it away, and
 taking it out of its other cells uncovers more, until the sketch is empty and
-all differing paragraphs are known.  If it gets stuck, a larger sketch is
-tried.  Long texts deal their digests into blocks with a sketch each.
+all differing paragraphs are known.
+
+A fingerprint deals the digests into blocks, a power of two that grows with
+the text, with a sketch each.  Blocks of a longer text add up to those of a
+shorter one, so any two fingerprints can be subtracted.  They tell the exact
+likeness of versions that differ in up to about two thirds of a text.  Where
+more differs the sketches get stuck, and larger ones are made from the texts.
 
 All of it is column expressions within a row.
 """
@@ -18,12 +23,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Cells of the printed fingerprint, and of the first sketch tried; later ones double.
-CELLS = 12
-ATTEMPTS = 5
+#: Cells of a block's sketch in a fingerprint; those made from the texts where it gets stuck double from here.
+CELLS = 96
+ATTEMPTS = 3
+
+#: Cells that each digest is added to, one in each equal part of a sketch.
+PLACES = 4
 
-#: Digests of both versions together in a block of a long text.
-BLOCK = 24
+#: Most digests in a block, on average.
+BLOCK = 64
 
 ROUNDS = 12
 
@@ -43,15 +51,15 @@ def _checksum(digest: Column) -> Column:
 
 
 def _marks(digests: Column, cells: int, sign: Callable[[Column], Column], of: Callable[[Column], Column]) -> Column:
-    """What each digest adds, and to which cells: one in each third of the sketch."""
-    third = cells // 3
+    """What each digest adds, and to which cells: one in each part of the sketch."""
+    part = cells // PLACES
     return F.transform(
         digests,
         lambda d: F.struct(
             sign(d).alias("n"),
             of(d).alias("key"),
             _checksum(of(d)).alias("check"),
-            F.array(*[(F.pmod(F.xxhash64(of(d), F.lit(j)), F.lit(third)) + j * third).cast("int") for j in range(3)]).alias("cells"),
+            F.array(*[(F.pmod(F.xxhash64(of(d), F.lit(j)), F.lit(part)) + j * part).cast("int") for j in range(PLACES)]).alias("cells"),
         ),
     )
 
@@ -80,7 +88,7 @@ def _empty(size: int) -> Column:
 
 
 def sketch(digests: Column, size: int = CELLS) -> Column:
-    """``size`` cells ``(n, key, check)``; ``size`` is a multiple of three."""
+    """``size`` cells ``(n, key, check)``; ``size`` is a multiple of ``PLACES``."""
     return _with(_marks(digests, size, lambda d: F.lit(1), lambda d: d), lambda marks: _add(_empty(size), marks, size, 1))
 
 
@@ -119,6 +127,84 @@ def peel(difference: Column, size: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, round_, result)
 
 
+def block_count(n: Column) -> Column:
+    """The least power of two of blocks that ``n`` digests fill to ``BLOCK`` at most."""
+    return F.pow(F.lit(2), F.ceil(F.log2(F.greatest(n / BLOCK, F.lit(1.0))))).cast("int")
+
+
+def dealt(digests: Column, blocks: Column) -> Column:
+    """The digests of each block.  A mark before each block in sorted order tells where it starts."""
+    entry = lambda block, digest: F.struct(block.cast("int").alias("block"), digest.cast("long").alias("digest"))
+    own = F.transform(digests, lambda d: entry(F.pmod(F.xxhash64(d, F.lit(4)), blocks), d))
+    marks = F.transform(F.sequence(F.lit(0), blocks - 1), lambda b: entry(b, F.lit(None)))
+
+    def cut(entries: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.size(entries)), lambda i: F.get(entries, i - 1)["digest"].isNull())
+        after = lambda s, i: F.coalesce(F.get(s, i + 1), F.size(entries) + 1)
+        block = lambda s: lambda at, i: F.slice(entries, at + 1, after(s, i) - at - 1)["digest"]
+        return _with(starts, lambda s: F.transform(s, block(s)))
+
+    return _with(F.sort_array(F.concat(marks, own)), cut)
+
+
+def fingerprint(digests: Column) -> Column:
+    """The sketches of all blocks as text.
+
+    A cell is its count, digest and checksum in hexadecimal, or nothing if it
+    is empty.  Dots part cells and slashes part blocks.
+    """
+    cell = lambda c: F.when(
+        (c["n"] != 0) | (c["key"] != 0), F.concat_ws("-", F.hex(c["n"]), F.hex(c["key"]), F.hex(c["check"]))
+    ).otherwise("")
+    block = lambda own: F.array_join(F.transform(sketch(own), cell), ".")
+    return F.array_join(F.transform(dealt(digests, block_count(F.size(digests))), block), "/")
+
+
+def read_fingerprint(printed: Column) -> Column:
+    """The sketch of each block of a printed fingerprint."""
+    number = lambda parts, i: F.coalesce(F.conv(F.get(parts, F.lit(i)), 16, -10).cast("long"), F.lit(0).cast("long"))
+    cell = lambda parts: F.struct(
+        number(parts, 0).cast("int").alias("n"), number(parts, 1).alias("key"), number(parts, 2).alias("check")
+    )
+    filled = lambda text: F.when(text == "", _empty(1)[0]).otherwise(_with(F.split(text, "-"), cell))
+    return F.transform(F.split(printed, "/"), lambda block: F.transform(F.split(block, r"\.", -1), filled))
+
+
+def _folded(sketches: Column, block: Column, blocks: Column) -> Column:
+    """The sketch that ``block`` would have if there were only so many ``blocks``."""
+    together = lambda a, b: F.zip_with(
+        a,
+        b,
+        lambda x, y: F.struct(
+            (x["n"] + y["n"]).alias("n"),
+            x["key"].bitwiseXOR(y["key"]).alias("key"),
+            x["check"].bitwiseXOR(y["check"]).alias("check"),
+        ),
+    )
+    others = F.filter(F.sequence(block, F.size(sketches) - 1, blocks), lambda i: i != block)
+    return F.aggregate(others, F.get(sketches, block), lambda total, i: together(total, F.get(sketches, i)))
+
+
+def _share(total: Column, apart: Column) -> Column:
+    """Jaccard similarity of two sets with ``total`` members together, of which ``apart`` are in one only."""
+    return (total - apart) / (total + apart)
+
+
+def fingerprint_likeness(left: Column, right: Column) -> Column:
+    """``likeness`` of two texts by their printed fingerprints alone; null if they differ in too much."""
+
+    def compare(a: Column, b: Column) -> Column:
+        blocks = F.least(F.size(a), F.size(b))
+        members = lambda s: F.aggregate(F.flatten(s), F.lit(0), lambda n, c: n + c["n"]) / PLACES
+        differing_in = lambda i: F.size(peel(subtract(_folded(a, i, blocks), _folded(b, i, blocks)), CELLS))
+        apart = F.aggregate(
+            F.sequence(F.lit(0), blocks - 1), F.lit(0), lambda n, i: F.when(n.isNotNull(), n + differing_in(i))
+        )
+        return _with(apart, lambda d: F.when(d.isNotNull(), _share(members(a) + members(b), d)))
+
+    return _with(F.struct(read_fingerprint(left).alias("a"), read_fingerprint(right).alias("b")), lambda p: compare(p["a"], p["b"]))
+
+
 def differing(left: Column, right: Column) -> Column:
     """Digests in only one of two sets, by ever larger sketches.
 
@@ -132,20 +218,9 @@ def differing(left: Column, right: Column) -> Column:
 def likeness(left: Column, right: Column) -> Column:
     """Share of the paragraphs of two texts, given by their digests, that both have: 0 to 1."""
     total = F.size(left) + F.size(right)
-    blocks = F.floor(total / BLOCK).cast("int") + 1
-    part = lambda digests, b: F.filter(digests, lambda d: F.pmod(F.xxhash64(d, F.lit(4)), blocks) == b)
-    apart = F.aggregate(
-        F.sequence(F.lit(0), blocks - 1),
-        F.lit(0),
-        lambda n, b: n
-        + _with(F.struct(part(left, b).alias("l"), part(right, b).alias("r")), lambda p: F.size(differing(p["l"], p["r"]))),
-    )
-    return _with(apart, lambda d: (total - d) / (total + d))
-
-
-def printed(cells: Column) -> Column:
-    """A sketch as text: count and digest of each cell in hexadecimal."""
-    return F.array_join(F.transform(cells, lambda c: F.concat(F.hex(c["n"]), F.lit("-"), F.hex(c["key"]))), ".")
+    blocks = block_count(total)
+    pairs = F.arrays_zip(dealt(left, blocks).alias("l"), dealt(right, blocks).alias("r"))
+    return _share(total, F.aggregate(pairs, F.lit(0), lambda n, p: n + F.size(differing(p["l"], p["r"]))))
 
 
 def with_fingerprints(docs: DataFrame, versions: dict[str, str]) -> DataFrame:
@@ -154,4 +229,4 @@ def with_fingerprints(docs: DataFrame, versions: dict[str, str]) -> DataFrame:
     Equal texts have equal fingerprints.  A null text counts as empty, which
     is one empty paragraph; repeated paragraphs count once.
     """
-    return docs.withColumns({new: printed(sketch(paragraph_digests(F.col(text)))) for text, new in versions.items()})
+    return docs.withColumns({new: fingerprint(paragraph_digests(F.col(text))) for text, new in versions.items()})

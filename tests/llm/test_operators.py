@@ -174,6 +174,20 @@ def test_likeness_is_exact(spark):
         assert got[i][0] == pytest.approx(len(x & y) / len(x | y))
 
 
+def test_printed_fingerprints_compare_without_the_texts(spark, tmp_path):
+    long = [f"line {i}" for i in range(900)]
+    edited = [f"edited {i}" if i % 4 == 0 else line for i, line in enumerate(long)]
+    texts = [long, edited, long[:500], ["other"], [f"new {i}" for i in range(900)]]
+    rows = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "id int, text string")
+    fingerprints.with_fingerprints(rows, {"text": "print"}).select("id", "print").write.parquet(f"{tmp_path}/prints")
+    a, b = (spark.read.parquet(f"{tmp_path}/prints").toDF(f"{s}_id", s) for s in "ab")
+    got = {r[:2]: r[2] for r in a.crossJoin(b).select("a_id", "b_id", fingerprints.fingerprint_likeness(F.col("a"), F.col("b"))).collect()}
+    for (i, j), near in got.items():
+        x, y = set(texts[i]), set(texts[j])
+        assert near is None or near == pytest.approx(len(x & y) / len(x | y))
+    assert got[0, 0] == 1 and None not in (got[0, 1], got[1, 0], got[0, 2], got[2, 0])
+
+
 def test_mix_meets_targets(docs, none):
     sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     rows = mixing.mix(sized).join(docs.select("doc_id", "source"), "doc_id").collect()
