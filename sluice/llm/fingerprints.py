@@ -1,11 +1,12 @@
 """Document fingerprints that tell how much two versions share: invertible Bloom lookup sketches.
 
-Each distinct paragraph of a text is a 64-bit digest that is added to four
+Lines are cut into passages at places that their own words set, so an edit
+changes only the passages near it.  Each distinct passage of a text is a 64-bit digest that is added to four
 cells of a sketch: a cell counts its digests and keeps their exclusive or,
 and that of their checksums.  Subtracting the cells of another version
 cancels all that both have.  A cell with one digest left gives it away, and
 taking it out of its other cells uncovers more, until the sketch is empty and
-all differing paragraphs are known.
+all differing passages are known.
 
 A fingerprint deals the digests into blocks, a power of two that grows with
 the text, with a sketch each.  Blocks of a longer text add up to those of a
@@ -35,15 +36,52 @@ BLOCK = 64
 
 ROUNDS = 12
 
+#: Usual bytes of a passage within a line.
+PASSAGE = 400
+
+#: The first words of a text, and how much shorter passages are there, so that short texts have several, too.
+OPENING = 32
+FINER = 16
+
+#: Words, or characters of a very long word, that decide together whether a passage ends.
+CONTEXT = 8
+
+#: Bytes above which a word is cut like a line of characters: encoded data, or prose without spaces.
+LONG_WORD = 64
+
 
 def _with(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once."""
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def paragraph_digests(text: Column) -> Column:
-    """Distinct 64-bit digests of the lines of a text; null counts as empty."""
-    return F.array_distinct(F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1), lambda p: F.xxhash64(p)))
+def line_digests(line: Column, nth: Column) -> Column:
+    """Digests of the passages of a text's ``nth`` line, counted from 0.
+
+    A passage ends after a word if the hash of the last few words says so,
+    with a chance that grows with the word's size.
+    """
+    words = F.transform(
+        F.split(line, r"(?<=\s)", -1), lambda w: F.when(F.octet_length(w) > LONG_WORD, F.split(w, "")).otherwise(F.array(w))
+    )
+
+    def cut(parts: Column) -> Column:
+        def ends(i: Column) -> Column:
+            first = F.greatest(i - (CONTEXT - 1), F.lit(1))
+            chance = F.pmod(F.xxhash64(F.slice(parts, first, i - first + 1)), F.lit(PASSAGE))
+            finer = F.when((nth == 0) & (i <= OPENING), FINER).otherwise(1)
+            return (i == F.size(parts)) | (chance < finer * F.octet_length(F.get(parts, i - 1)))
+
+        start = lambda at, i: F.when(i == 0, 0).otherwise(F.get(at, i - 1))
+        passage = lambda at: lambda end, i: F.xxhash64(F.slice(parts, start(at, i) + 1, end - start(at, i)))
+        return _with(F.filter(F.sequence(F.lit(1), F.size(parts)), ends), lambda at: F.transform(at, passage(at)))
+
+    return _with(F.flatten(words), cut)
+
+
+def passage_digests(text: Column) -> Column:
+    """Distinct 64-bit digests of the passages of a text; null counts as empty."""
+    return F.array_distinct(F.flatten(F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1), line_digests)))
 
 
 def _checksum(digest: Column) -> Column:
@@ -216,7 +254,7 @@ def differing(left: Column, right: Column) -> Column:
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """Share of the paragraphs of two texts, given by their digests, that both have: 0 to 1."""
+    """Share of the passages of two texts, given by their digests, that both have: 0 to 1."""
     total = F.size(left) + F.size(right)
     blocks = block_count(total)
     pairs = F.arrays_zip(dealt(left, blocks).alias("l"), dealt(right, blocks).alias("r"))
@@ -227,6 +265,6 @@ def with_fingerprints(docs: DataFrame, versions: dict[str, str]) -> DataFrame:
     """``docs`` with a fingerprint for each text column: ``{text column: new column}``.
 
     Equal texts have equal fingerprints.  A null text counts as empty, which
-    is one empty paragraph; repeated paragraphs count once.
+    is one empty passage; repeated passages count once.
     """
-    return docs.withColumns({new: fingerprint(paragraph_digests(F.col(text))) for text, new in versions.items()})
+    return docs.withColumns({new: fingerprint(passage_digests(F.col(text))) for text, new in versions.items()})

@@ -166,7 +166,7 @@ def test_likeness_is_exact(spark):
     rng = random.Random(2)
     pick = lambda n: "\n".join(str(rng.randint(0, 60)) for _ in range(n))
     pairs = [(i, pick(rng.randint(1, 150)), pick(rng.randint(1, 150))) for i in range(25)] + [(25, None, ""), (26, "a", "a")]
-    digest = fingerprints.paragraph_digests
+    digest = fingerprints.passage_digests
     df = spark.createDataFrame(pairs, "doc_id int, a string, b string")
     got = by_id(df.select("doc_id", fingerprints.likeness(digest(F.col("a")), digest(F.col("b")))))
     for i, a, b in pairs:
@@ -175,9 +175,9 @@ def test_likeness_is_exact(spark):
 
 
 def test_printed_fingerprints_compare_without_the_texts(spark, tmp_path):
-    long = [f"line {i}" for i in range(900)]
-    edited = [f"edited {i}" if i % 4 == 0 else line for i, line in enumerate(long)]
-    texts = [long, edited, long[:500], ["other"], [f"new {i}" for i in range(900)]]
+    long = [f"line-{i}" for i in range(900)]
+    edited = [f"edited-{i}" if i % 4 == 0 else line for i, line in enumerate(long)]
+    texts = [long, edited, long[:500], ["other"], [f"new-{i}" for i in range(900)]]
     rows = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "id int, text string")
     fingerprints.with_fingerprints(rows, {"text": "print"}).select("id", "print").write.parquet(f"{tmp_path}/prints")
     a, b = (spark.read.parquet(f"{tmp_path}/prints").toDF(f"{s}_id", s) for s in "ab")
@@ -188,6 +188,19 @@ def test_printed_fingerprints_compare_without_the_texts(spark, tmp_path):
     assert got[0, 0] == 1 and None not in (got[0, 1], got[1, 0], got[0, 2], got[2, 0])
 
 
+def test_an_edit_changes_only_passages_near_it(spark):
+    rng = random.Random(4)
+    prose = " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(4000))
+    # Invented text without spaces, as in Chinese prose or encoded data.
+    ideographs, encoded = "".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(8000)), "".join(rng.choices("0123456789abcdef", k=24000))
+    pairs = [(i, t, "new " + t[: len(t) // 2] + " edited " + t[len(t) // 2 :]) for i, t in enumerate([prose, ideographs, encoded])]
+    pairs += [(3, prose, prose[: len(prose) * 2 // 3] + encoded[:8000]), (4, prose[:150], prose[:100] + encoded[:50])]
+    digest = fingerprints.passage_digests
+    df = spark.createDataFrame(pairs, "id int, a string, b string")
+    got = by_id(df.select("id", fingerprints.likeness(digest(F.col("a")), digest(F.col("b")))))
+    assert min(got[i][0] for i in range(3)) > 0.8 and 0.3 < got[3][0] < 0.7 and got[4][0] > 0.2
+
+
 def test_mix_meets_targets(docs, none):
     sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     rows = mixing.mix(sized).join(docs.select("doc_id", "source"), "doc_id").collect()
