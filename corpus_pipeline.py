@@ -28,23 +28,41 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return kept.select(docs.columns)
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_id`` that no other row has, in the order of ``doc_id``.
+
+    It is ``doc_id`` itself if all rows have one of their own.  Otherwise the
+    rows are sorted and numbered, and stored so that the numbers stay.
+    """
+    own = docs.withColumn("row_id", F.col("doc_id").cast("long"))
+    if own.groupBy("row_id").count().where("row_id IS NULL OR count > 1").isEmpty():
+        return own
+    # The position parts rows with the same doc_id, so that many of them are not one task's work.
+    placed = docs.withColumn("row_position", F.monotonically_increasing_id()).sort("doc_id", "row_position")
+    return stored(placed.drop("row_position").withColumn("row_id", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def unique_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave a line that ten or more documents share only where it comes first."""
-    cleaned = drop_repeated_lines(docs, keep_first=True).select("doc_id", "text")
-    others = docs.drop("text", "n_chars").join(cleaned, "doc_id")
+    rows = with_row_ids(docs)
+    cleaned = drop_repeated_lines(rows, id_col="row_id", keep_first=True).select("row_id", "text")
+    others = rows.drop("text", "n_chars").join(cleaned, "row_id")
     return others.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def one_of_each_family(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each family of near copies: 5-word shingles, similarity 0.8."""
-    families = similar_documents(docs, words=5, percent=80)
-    return docs.join(families.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    rows = with_row_ids(docs)
+    families = similar_documents(rows, id_col="row_id", words=5, percent=80)
+    return rows.join(families.where("row_id = component_id").select("row_id"), "row_id", "left_semi").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that sources reach their target weights."""
-    copies = mix(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))).select("doc_id", "copies")
-    repeated = docs.join(copies.where("copies > 0"), "doc_id")
+    rows = with_row_ids(docs)
+    sizes = rows.select(F.col("row_id").alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
+    copies = mix(sizes).where("copies > 0").select(F.col("doc_id").alias("row_id"), "copies")
+    repeated = rows.join(copies, "row_id")
     return repeated.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
