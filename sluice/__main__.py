@@ -61,13 +61,13 @@ def main(argv: list[str] | None = None) -> None:
         spark.sparkContext.setCheckpointDir(folder)
     from sluice.plans import checks, loads
     from sluice.sources.tables import read_lines
-    from sluice.sources.warehouse import Warehouse, report_frame
+    from sluice.sources.warehouse import Warehouse
 
     if args.command == "refresh":
         loads.refresh(Warehouse(spark, args.warehouse), read_lines(spark, args.lines)).show(truncate=False)
     elif args.command == "load-files":
         results = loads.load_bronze_files(Warehouse(spark, args.warehouse), args.files)
-        report_frame(spark, results).show(truncate=False)
+        loads.files_report(spark, results).show(truncate=False)
     else:
         checks.quality_check_suite(spark, args.tables).orderBy("check_name").show(50, truncate=False)
 

@@ -17,11 +17,12 @@ def repaired_amount(amount: Column | str, qty: Column | str, price: Column | str
     """quantity * |price| when the amount is NULL, not positive or wrong.
 
     A comparison with NULL is not true, so an amount that cannot be
-    checked stays as it is.
+    checked stays as it is.  A product too large for the column gives NULL,
+    which the checks report, instead of ending the load.
     """
     a, q, p = as_col(amount), as_col(qty), as_col(price)
-    expected = q * F.abs(p)
-    return F.when(a.isNull() | (a <= 0) | (a != expected), F.abs(p) * q).otherwise(a)
+    expected = q.cast("long") * F.abs(p.cast("long"))
+    return F.when(a.isNull() | (a <= 0) | (a != expected), expected.try_cast("int")).otherwise(a)
 
 
 def repaired_price(amount: Column | str, qty: Column | str, price: Column | str) -> Column:
@@ -30,7 +31,7 @@ def repaired_price(amount: Column | str, qty: Column | str, price: Column | str)
     A zero or NULL quantity gives NULL instead of a division error.
     """
     a, q, p = as_col(amount), as_col(qty), as_col(price)
-    return F.when(p.isNull() | (p <= 0), truncating_div(a, q).cast("int")).otherwise(p)
+    return F.when(p.isNull() | (p <= 0), truncating_div(a, q).try_cast("int")).otherwise(p)
 
 
 def truncating_div(a: Column | str, q: Column | str) -> Column:

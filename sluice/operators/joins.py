@@ -125,15 +125,17 @@ def enrich(
 def missing_references(child: DataFrame, col: Column, parent_keys: DataFrame, parent_col: Column) -> DataFrame:
     """Child rows whose key is NOT IN the parent keys, with SQL NULL rules.
 
-    A NULL child key is never reported.  One NULL parent key hides every
-    row.  With no parent rows, every non-NULL child key is reported.
-    Evaluated as an anti join on distinct parent keys plus a scalar count
-    of NULL parent keys, never as a null-aware broadcast of the whole parent.
+    With no parent rows, every row is reported.  Otherwise a NULL child key
+    never is, and one NULL parent key hides every row.  Evaluated as an anti
+    join on distinct parent keys plus two scalar counts of parent rows, never
+    as a null-aware broadcast of the whole parent.
     """
     parents = parent_keys.select(parent_col.alias("_pk"))
-    parent_nulls = parents.where(F.col("_pk").isNull()).select(F.count(F.lit(1))).scalar()
-    keyed = child.withColumn("_ck", col).where(F.col("_ck").isNotNull() & (parent_nulls == F.lit(0)))
+    rows = parents.select(F.count(F.lit(1))).scalar()
+    keys = parents.select(F.count("_pk")).scalar()
+    decided = (rows == 0) | (F.col("_ck").isNotNull() & (rows == keys))
     distinct_parents = parents.where(F.col("_pk").isNotNull()).distinct()
+    keyed = child.withColumn("_ck", col).where(decided)
     return keyed.join(distinct_parents, F.col("_ck") == F.col("_pk"), "left_anti").drop("_ck")
 
 

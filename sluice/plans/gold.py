@@ -83,12 +83,9 @@ def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations
     return build_dim_customers_counted(customers, demographics, locations)[0]
 
 
-def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Current product versions with their category, before numbering."""
-    j = enrich(
-        current_rows(products, "prd_end_dt"),
-        [(categories.select("id", "cat", "subcat", "maintenance"), "cat_id", "id")],
-    )
+def product_versions(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Product versions with their category and the end of their validity."""
+    j = enrich(products, [(categories.select("id", "cat", "subcat", "maintenance"), "cat_id", "id")])
     return j.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -100,9 +97,15 @@ def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_cost").alias("cost"),
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"),
+        F.col("prd_end_dt").alias("end_date"),
     )
 
 
+def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Current product versions with their category, before numbering."""
+    return product_versions(current_rows(products, "prd_end_dt"), categories).drop("end_date")
+
+
 PRODUCT_ORDER = ["start_date", "product_number"] + [
     c for c in PRODUCT_COLUMNS if c not in ("start_date", "product_number")
 ]
@@ -120,6 +123,18 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return build_dim_products_counted(products, categories)[0]
 
 
+def build_dim_products_history(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """All product versions, keyed 1..N by start date, product number, then the rest.
+
+    A version is in force from its start through its end, and current while
+    it has no end.
+    """
+    rows = product_versions(products, categories)
+    order = [F.col(c).asc_nulls_first() for c in [*PRODUCT_ORDER, "end_date"]]
+    keyed = gap_free_key_counted(rows, order, "product_version_key")[0]
+    return keyed.select("product_version_key", *PRODUCT_COLUMNS, "end_date")
+
+
 def build_fact_sales(
     sales: DataFrame,
     dim_products: DataFrame,

@@ -52,11 +52,11 @@ def delivery_rows(lines: DataFrame, extract: Extract) -> DataFrame:
 def quarantine_delivery(wh: Warehouse, lines: DataFrame, extract: Extract) -> None:
     """Keep the delivery's rejected lines, one partition per file.
 
-    A file with more rejects than tolerated raises before any table changes.
+    A file with more rejects than tolerated raises before any other table changes.
     """
     rejects = rejected_lines(lines, extract).withColumn(BATCH, F.col("source_file"))
-    check_reject_limit(rejects, extract.table)
     wh.append_batches(rejects, QUARANTINE, f"delivery_{extract.table}", BATCH)
+    check_reject_limit(rejects, extract.table)
 
 
 def start_history(wh: Warehouse, raw: DataFrame, extract: Extract) -> None:

@@ -10,16 +10,18 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.plans import gold as G
 from sluice.plans import silver as S
-from sluice.schemas import EXTRACTS
-from sluice.sources.files import lines_from_files
-from sluice.sources.extracts import check_reject_limit, parse_extract, rejected_lines
+from sluice.schemas import EXTRACTS, Extract
+from sluice.sources.extracts import accepted, check_reject_limit, parsed_lines, rejected
+from sluice.sources.files import count_files, lines_from_files
 from sluice.sources.tables import read_all_raw, read_lines, read_raw
 from sluice.sources.warehouse import Warehouse, WriteResult, report_frame
 
@@ -34,25 +36,61 @@ GOLD_REPORT = T.StructType(
 )
 
 
+def load_extract(wh: Warehouse, lines: DataFrame, extract: Extract) -> tuple[WriteResult, int]:
+    """Refresh one raw table from the lines of its files; also return how many lines were rejected.
+
+    Lines are parsed once.  Rejected ones are quarantined first and stay there
+    to be looked at, even if one of the files then has too many of them and
+    the load raises.
+    """
+    parsed = parsed_lines(lines, extract).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = wh.replace(rejected(parsed), QUARANTINE, extract.table, at_once=True)
+        check_reject_limit(wh.read(QUARANTINE, extract.table), extract.table)
+        return wh.replace(accepted(parsed, extract), BRONZE, extract.table), bad.n_rows
+    finally:
+        parsed.unpersist()
+
+
 def load_bronze_tables(wh: Warehouse, lines: DataFrame) -> list[WriteResult]:
-    """Refresh the six raw tables from a delivery's lines, in load order.
+    """Refresh the six raw tables from a delivery's lines, in load order."""
+    with wh.together():
+        return [load_extract(wh, lines, extract)[0] for extract in EXTRACTS]
+
+
+class MissingFiles(RuntimeError):
+    """A delivery has no file for one of the raw tables."""
+
 
-    Rejected lines of each extract are quarantined first.  If any file of
-    the extract has more than the tolerated number of rejects, the load
-    raises before its raw table is touched.
+class FilesLoaded(NamedTuple):
+    """What a load from files did for one raw table."""
+
+    table_name: str
+    n_files: int
+    n_rows: int
+    n_rejected: int
+
+
+def load_bronze_files(wh: Warehouse, source_dir: str) -> list[FilesLoaded]:
+    """Refresh the raw tables from extract files (``<source_dir>/source_*/<name>*``).
+
+    A table without files, or a file with too many rejected lines, raises
+    and leaves every raw table as it was.
     """
     results = []
     with wh.together():
         for extract in EXTRACTS:
-            wh.replace(rejected_lines(lines, extract), QUARANTINE, extract.table)
-            check_reject_limit(wh.read(QUARANTINE, extract.table), extract.table)
-            results.append(wh.replace(parse_extract(lines, extract), BRONZE, extract.table))
+            pattern = f"{extract.file_prefix}*"
+            n_files = count_files(wh.spark, f"{source_dir.rstrip('/')}/{pattern}")
+            if not n_files:
+                raise MissingFiles(f"{extract.table}: no file matches {pattern}")
+            loaded, n_rejected = load_extract(wh, lines_from_files(wh.spark, source_dir, pattern), extract)
+            results.append(FilesLoaded(extract.table, n_files, loaded.n_rows, n_rejected))
     return results
 
 
-def load_bronze_files(wh: Warehouse, source_dir: str) -> list[WriteResult]:
-    """Refresh the raw tables from extract files (``<source_dir>/source_*/<name>.csv``)."""
-    return load_bronze_tables(wh, lines_from_files(wh.spark, source_dir))
+def files_report(spark: SparkSession, results: list[FilesLoaded]) -> DataFrame:
+    return spark.createDataFrame(results, "table_name string, n_files long, n_rows long, n_rejected long")
 
 
 def read_layer(wh: Warehouse, layer: str) -> dict[str, DataFrame]:
@@ -186,6 +224,14 @@ def publish_products(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read(GOLD, "dim_products")
 
 
+def publish_products_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the dimension of all product versions and return it."""
+    wh = Warehouse(spark)
+    products, categories = S.silver_products(spark, folder), S.silver_categories(spark, folder)
+    wh.publish(G.build_dim_products_history(products, categories), "dim_products_history")
+    return wh.read(GOLD, "dim_products_history")
+
+
 def publish_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the sales fact with the dimensions that its keys refer to, and return the fact."""
     wh = Warehouse(spark)

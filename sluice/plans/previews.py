@@ -39,6 +39,13 @@ def sales_dates(raw_sales: DataFrame) -> DataFrame:
     )
 
 
+def product_key_split(raw_products: DataFrame) -> DataFrame:
+    """Raw product versions with the category id and product number that their key holds."""
+    key, *others = [F.col(c) for c in raw_products.columns if c != "prd_id"]
+    category_id, number = S.split_product_key("prd_key")
+    return raw_products.select("prd_id", key, category_id, number.alias("prd_key_cleaned"), *others)
+
+
 def preview_latest_customers(spark: SparkSession, folder: str) -> DataFrame:
     return latest_customer_rows(read_raw(spark, folder, "crm_cust_info"))
 
@@ -57,3 +64,7 @@ def preview_current_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_sales_dates(spark: SparkSession, folder: str) -> DataFrame:
     return sales_dates(read_raw(spark, folder, "crm_sales_details"))
+
+
+def preview_product_key_split(spark: SparkSession, folder: str) -> DataFrame:
+    return product_key_split(read_raw(spark, folder, "crm_prd_info"))

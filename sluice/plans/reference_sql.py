@@ -67,8 +67,8 @@ SELECT trim(sls_ord_num) AS sls_ord_num, sls_prd_key, sls_cust_id,
   {_int_date('sls_order_dt')} AS sls_order_dt,
   {_int_date('sls_ship_dt')} AS sls_ship_dt,
   {_int_date('sls_due_dt')} AS sls_due_dt,
-  CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> sls_quantity * abs(sls_price)
-    THEN abs(sls_price) * sls_quantity ELSE sls_sales END AS sls_sales,
+  CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT))
+    THEN TRY_CAST(abs(CAST(sls_price AS BIGINT)) * sls_quantity AS INTEGER) ELSE sls_sales END AS sls_sales,
   sls_quantity,
   CASE WHEN sls_price IS NULL OR sls_price <= 0
     THEN CAST(sls_sales // nullif(sls_quantity, 0) AS INTEGER) ELSE sls_price END AS sls_price
@@ -149,6 +149,25 @@ LEFT JOIN ({DIM_PRODUCTS}) p ON {_mk('s.sls_prd_key')} = {_mk('p.product_number'
 LEFT JOIN ({DIM_CUSTOMERS}) c ON s.sls_cust_id = c.customer_id
 """
 
+PREVIEW_PRODUCT_KEY_SPLIT = """
+SELECT prd_id, prd_key, replace(substring(prd_key, 1, 5), '-', '_') AS cat_id, substring(prd_key, 7) AS prd_key_cleaned,
+  prd_nm, prd_cost, prd_line, prd_start_dt, prd_end_dt
+FROM crm_prd_info
+"""
+
+DIM_PRODUCTS_HISTORY = f"""
+SELECT CAST(row_number() OVER (ORDER BY start_date NULLS FIRST, product_number NULLS FIRST,
+    product_id NULLS FIRST, product_name NULLS FIRST, category_id NULLS FIRST, category NULLS FIRST,
+    subcategory NULLS FIRST, maintenance NULLS FIRST, cost NULLS FIRST, product_line NULLS FIRST, end_date NULLS FIRST)
+    AS BIGINT) AS product_version_key, *
+FROM (
+  SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name, p.cat_id AS category_id,
+    c.cat AS category, c.subcat AS subcategory, c.maintenance, p.prd_cost AS cost, p.prd_line AS product_line,
+    p.prd_start_dt AS start_date, p.prd_end_dt AS end_date
+  FROM ({SILVER_PRODUCTS}) p LEFT JOIN ({SILVER_CATEGORIES}) c ON {_mk('p.cat_id')} = {_mk('c.id')}
+) j
+"""
+
 # -- checks -------------------------------------------------------------------
 
 CHECK_CUSTOMER_ID_REPEATS = """
@@ -555,6 +574,47 @@ QUALITY_CHECK_SUITE = " UNION ALL ".join(
 )
 
 
+# -- segments, baskets and column profiles --------------------------------------
+
+PRODUCTS_BOUGHT_TOGETHER = f"""
+WITH items AS (
+  SELECT DISTINCT sls_ord_num AS o, sls_prd_key AS p FROM ({SILVER_SALES}) s
+  WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL
+), sold AS (SELECT p, count(*) AS n FROM items GROUP BY p)
+SELECT a.p AS product_a, b.p AS product_b, count(*) AS n_orders, any_value(x.n) AS orders_a, any_value(y.n) AS orders_b,
+  CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT o) FROM items) / (CAST(any_value(x.n) AS DOUBLE) * any_value(y.n)) AS lift
+FROM items a JOIN items b ON a.o = b.o AND a.p < b.p JOIN sold x ON x.p = a.p JOIN sold y ON y.p = b.p
+GROUP BY a.p, b.p
+"""
+
+REPORT_CUSTOMER_RFM = f"""
+WITH buyers AS (
+  SELECT f.customer_key, any_value(c.customer_number) AS customer_number,
+    CAST({AS_OF_SQL} - max(f.order_date) AS INTEGER) AS recency_days,
+    count(DISTINCT f.order_number) AS n_orders, CAST(coalesce(sum(f.sales_amount), 0) AS BIGINT) AS total_sales
+  FROM ({FACT_SALES}) f JOIN ({DIM_CUSTOMERS}) c ON f.customer_key = c.customer_key
+  WHERE f.order_date IS NOT NULL GROUP BY f.customer_key
+)
+SELECT *,
+  CAST(1 + (5 * (rank() OVER (ORDER BY recency_days DESC) - 1)) // count(*) OVER () AS INTEGER) AS recency_score,
+  CAST(1 + (5 * (rank() OVER (ORDER BY n_orders) - 1)) // count(*) OVER () AS INTEGER) AS frequency_score,
+  CAST(1 + (5 * (rank() OVER (ORDER BY total_sales) - 1)) // count(*) OVER () AS INTEGER) AS monetary_score
+FROM buyers
+"""
+
+
+def _column_sql(table: str, name: str, kind: str) -> str:
+    text = "strftime({}, '%Y-%m-%d %H:%M:%S')" if kind == "timestamp" else "CAST({} AS VARCHAR)"
+    low, high = text.format(f"min({name})"), text.format(f"max({name})")
+    return (
+        f"SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS n_rows, count(*) - count({name}) AS n_nulls, "
+        f"count(DISTINCT {name}) AS n_distinct, {low} AS min_value, {high} AS max_value FROM {table}"
+    )
+
+
+PROFILE_RAW_COLUMNS = " UNION ALL ".join(_column_sql(e.table, name, kind) for e in EXTRACTS for name, kind in e.columns)
+
+
 def reference_sql() -> dict[str, str]:
     """Reference statements by query name."""
     out = {
@@ -607,6 +667,11 @@ def reference_sql() -> dict[str, str]:
         "preview_customer_dimension": PREVIEW_CUSTOMER_DIMENSION,
         "preview_current_products": PREVIEW_CURRENT_PRODUCTS,
         "preview_sales_dates": PREVIEW_SALES_DATES,
+        "preview_product_key_split": PREVIEW_PRODUCT_KEY_SPLIT,
+        "dim_products_history": DIM_PRODUCTS_HISTORY,
+        "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
+        "report_customer_rfm": REPORT_CUSTOMER_RFM,
+        "profile_raw_columns": PROFILE_RAW_COLUMNS,
         "sales_with_product_version": SALES_WITH_PRODUCT_VERSION,
         "report_margin_monthly": REPORT_MARGIN_MONTHLY,
         "check_sales_before_product_start": CHECK_SALES_BEFORE_PRODUCT_START,

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,6 +106,12 @@ def cleanse_customers(raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFra
     return conform(stamp_load_time(out, load_ts), CUSTOMERS)
 
 
+def split_product_key(key: str) -> tuple[Column, Column]:
+    """``cat_id`` and ``prd_key`` from a raw product key: category, separator, product number."""
+    category = F.replace(key_part(key, 1, 5), F.lit("-"), F.lit("_"))
+    return category.alias("cat_id"), key_part(key, 7).alias("prd_key")
+
+
 def cleanse_products(raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFrame:
     """All product versions with split key, defaulted cost, decoded line and rebuilt validity.
 
@@ -117,8 +123,7 @@ def cleanse_products(raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFram
     )
     out = closed.select(
         "prd_id",
-        F.replace(key_part("prd_key", 1, 5), F.lit("-"), F.lit("_")).alias("cat_id"),
-        key_part("prd_key", 7).alias("prd_key"),
+        *split_product_key("prd_key"),
         strip_spaces("prd_nm").alias("prd_nm"),
         F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
         decode("prd_line", PRODUCT_LINE).alias("prd_line"),

@@ -53,7 +53,7 @@ def _fields_of_line() -> Column:
     return P.split_fields(P.without_trailing_cr(F.col("line")))
 
 
-def _parsed(lines: DataFrame, extract: Extract) -> DataFrame:
+def parsed_lines(lines: DataFrame, extract: Extract) -> DataFrame:
     """Data lines with typed fields and a ``reason`` (NULL when accepted).
 
     The typed row is emitted through ``inline`` of a one-element array.
@@ -102,22 +102,28 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_fields", _fields_of_line())
 
 
+def accepted(parsed: DataFrame, extract: Extract, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed rows of the accepted lines among parsed ones."""
+    return parsed.where(F.col("reason").isNull()).select(*extract.names, *keep)
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """The rejected lines among parsed ones, with a short reason."""
+    return parsed.where(F.col("reason").isNotNull()).select("line_id", "source_file", "line_no", "line", "reason")
+
+
 def parse_extract(lines: DataFrame, extract: Extract, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed rows of every accepted line, in file column order, repeats kept.
 
     ``keep`` names line columns (such as ``source_file``) to carry along
     after the typed columns.
     """
-    return _parsed(lines, extract).where(F.col("reason").isNull()).select(*extract.names, *keep)
+    return accepted(parsed_lines(lines, extract), extract, keep)
 
 
 def rejected_lines(lines: DataFrame, extract: Extract) -> DataFrame:
     """Every data line of ``extract`` that fails its layout, with a short reason."""
-    return (
-        _parsed(lines, extract)
-        .where(F.col("reason").isNotNull())
-        .select("line_id", "source_file", "line_no", "line", "reason")
-    )
+    return rejected(parsed_lines(lines, extract))
 
 
 def all_rejected_lines(lines: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ The text source splits large files across tasks.  Each line's position in
 its file is recovered without sorting a file in one task: rows of one
 split arrive in file order, so ``monotonically_increasing_id`` counts them
 within the split; a small aggregate gives each split's line count, a
-running total per file gives each split's first line number, and a
-broadcast of that one-row-per-split table numbers every line.
+running total per file gives each split's first line number, and a join
+with that one-row-per-split table numbers every line.
 
-Line terminators (LF, CR or CRLF) are removed by the reader, so files
-with Windows line ends and a missing final line end load alike.
+Only a line feed ends a line.  A carriage return before it stays in the text,
+where parsing drops it, and so does one inside a line.
 """
 
 from __future__ import annotations
@@ -16,14 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.schemas import Extract
-from sluice.sources.extracts import (
-    MAX_REJECTS_PER_FILE,
-    check_reject_limit,
-    parse_extract,
-    rejected_lines,
-)
-
 
 def lines_from_files(spark: SparkSession, source_dir: str, pattern: str = "*/*.csv") -> DataFrame:
     """Extract lines ``(line_id, source_file, line_no, line)`` of the files under ``source_dir``.
@@ -32,7 +24,7 @@ def lines_from_files(spark: SparkSession, source_dir: str, pattern: str = "*/*.c
     ``source_crm/cust_info.csv``.  ``line_no`` starts at 1 in each file.
     """
     root = source_dir.rstrip("/")
-    text = spark.read.text(f"{root}/{pattern}")
+    text = spark.read.text(f"{root}/{pattern}", lineSep="\n")
     rows = text.select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -46,8 +38,7 @@ def lines_from_files(spark: SparkSession, source_dir: str, pattern: str = "*/*.c
     starts = splits.select(
         "_path", "_block", "_first_mid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    # One row per file split: bounded by the number of splits, not by the lines.
-    numbered = rows.join(F.broadcast(starts), ["_path", "_block"])
+    numbered = rows.join(starts, ["_path", "_block"])
     # The pattern matches two path levels, so the last two components are
     # the path relative to source_dir.
     relative = F.regexp_extract(F.col("_path"), r"([^/]+/[^/]+)$", 1)
@@ -59,15 +50,8 @@ def lines_from_files(spark: SparkSession, source_dir: str, pattern: str = "*/*.c
     )
 
 
-def load_extract_files(
-    spark: SparkSession, source_dir: str, extract: Extract, max_rejects: int = MAX_REJECTS_PER_FILE
-) -> tuple[DataFrame, DataFrame]:
-    """Typed rows and rejected lines of one extract's files under ``source_dir``.
-
-    Raises :class:`TooManyRejects` when a file has more than
-    ``max_rejects`` bad lines.
-    """
-    lines = lines_from_files(spark, source_dir)
-    rejects = rejected_lines(lines, extract)
-    check_reject_limit(rejects, extract.table, max_rejects)
-    return parse_extract(lines, extract), rejects
+def count_files(spark: SparkSession, pattern: str) -> int:
+    """Files that match a path pattern, empty ones included."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return len(found or [])

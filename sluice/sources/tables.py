@@ -39,9 +39,9 @@ def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(extract.schema).parquet(table_path(folder, table))
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The delivery's text lines (``extract_lines``)."""
-    return spark.read.schema(EXTRACT_LINES).parquet(table_path(folder, "extract_lines"))
+def read_lines(spark: SparkSession, folder: str, name: str = "extract_lines") -> DataFrame:
+    """A delivery's text lines."""
+    return spark.read.schema(EXTRACT_LINES).parquet(table_path(folder, name))
 
 
 def read_all_raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

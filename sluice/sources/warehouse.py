@@ -1,7 +1,7 @@
 """Path-based Parquet warehouse whose tables change together or not at all.
 
-Every replacement of a table goes to a new folder under ``<root>/versions/``.
-Which folder holds a table now is stated by the newest list under
+Every replacement of a table, and every addition to one, goes to a new folder
+under ``<root>/versions/``.  Which folders hold a table now is stated by the newest list under
 ``<root>/lists/``.  A run writes all its tables first and then adds one list,
 so a run that fails, or is stopped, leaves every earlier table as it was, and
 queries that still read an older version go on undisturbed.  Old versions stay
@@ -62,15 +62,17 @@ class Warehouse:
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._text = jvm.org.apache.commons.io.IOUtils
         #: Folders of the tables that the run in progress has written, and the views to publish with them.
-        self._written: dict[str, str] | None = None
+        self._written: dict[str, list[str]] | None = None
         self._views: dict[str, str] = {}
 
     # -- paths -------------------------------------------------------------
+    def folders(self, layer: str, name: str) -> list[str]:
+        """The folders that hold the table now, under the root; within a run, as the run left them."""
+        return (self._newest_list()[1] | (self._written or {})).get(f"{layer}/{name}", [])
+
     def path(self, layer: str, name: str) -> str:
-        """The folder that holds the table now; within a run, the one that the run wrote."""
-        table = f"{layer}/{name}"
-        tables = self._newest_list()[1] | (self._written or {})
-        return f"{self.root}/{tables.get(table, table)}"
+        """The first folder that holds the table; a table in no list lies under its own name."""
+        return f"{self.root}/{(self.folders(layer, name) or [f'{layer}/{name}'])[0]}"
 
     def _fs(self, path: str):
         return self._Path(path).getFileSystem(self._conf)
@@ -80,17 +82,27 @@ class Warehouse:
         return bool(self._fs(p).exists(self._Path(p)))
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        return self.spark.read.parquet(self.path(layer, name), *[f"{self.root}/{f}" for f in self.folders(layer, name)[1:]])
 
     # -- writes ------------------------------------------------------------
     def replace(
-        self,
-        df: DataFrame,
-        layer: str,
-        name: str,
-        partition_by: Sequence[str] = (),
+        self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = (), at_once: bool = False
+    ) -> WriteResult:
+        """Fully replace a table with ``df``; on any failure keep the old one.
+
+        With ``at_once`` the new content shows right away, even within a run
+        that fails later; rejected lines are kept so.
+        """
+        return self._store(df, layer, name, partition_by, [], at_once)
+
+    def add(self, df: DataFrame, layer: str, name: str) -> WriteResult:
+        """Add the rows of ``df`` to a table without touching those it has."""
+        return self._store(df, layer, name, (), self.folders(layer, name), False)
+
+    def _store(
+        self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str], others: list[str], at_once: bool
     ) -> WriteResult:
-        """Fully replace a table with ``df``; on any failure keep the old one."""
+        """Write ``df`` to a new folder that then holds the table together with ``others``."""
         started = time.monotonic()
         token = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
         folder = f"versions/{token}/{layer}/{name}"
@@ -104,7 +116,10 @@ class Warehouse:
             except Exception:
                 self._remove_own(f"{self.root}/{folder}")
                 raise
-            self._written[f"{layer}/{name}"] = folder
+            if at_once:
+                self._add_list({f"{layer}/{name}": [*others, folder]})
+            else:
+                self._written[f"{layer}/{name}"] = [*others, folder]
         return WriteResult(layer, name, int(obs.get.get("n", 0)), time.monotonic() - started)
 
     @contextmanager
@@ -116,7 +131,8 @@ class Warehouse:
         self._written, self._views = {}, {}
         try:
             yield
-            self._add_list(self._written)
+            if self._written:
+                self._add_list(self._written)
             for view, folder in self._views.items():
                 self.spark.sql(f"CREATE OR REPLACE VIEW `{view}` AS SELECT * FROM parquet.`{self.root}/{folder}`")
         finally:
@@ -141,8 +157,8 @@ class Warehouse:
         )
         return int(obs.get.get("n", 0))
 
-    def _newest_list(self) -> tuple[int, dict[str, str]]:
-        """Number of the newest list, and the folder of each table in it."""
+    def _newest_list(self) -> tuple[int, dict[str, list[str]]]:
+        """Number of the newest list, and the folders of each table in it."""
         fs, lists = self._fs(self.root), self._Path(f"{self.root}/lists")
         names = [status.getPath().getName() for status in fs.listStatus(lists)] if fs.exists(lists) else []
         newest = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
@@ -150,11 +166,12 @@ class Warehouse:
             return 0, {}
         stream = fs.open(self._Path(f"{self.root}/lists/{newest}.json"))
         try:
-            return newest, json.loads(self._text.toString(stream, "UTF-8"))
+            tables = json.loads(self._text.toString(stream, "UTF-8"))
+            return newest, {table: [held] if isinstance(held, str) else held for table, held in tables.items()}
         finally:
             stream.close()
 
-    def _add_list(self, written: dict[str, str]) -> None:
+    def _add_list(self, written: dict[str, list[str]]) -> None:
         """Add a list with the tables just written; it counts from the moment it has its name."""
         newest, tables = self._newest_list()
         fs = self._fs(self.root)
@@ -183,7 +200,7 @@ class Warehouse:
         """Store a model and expose it as the catalog view ``name``, which lasts as long as the catalog."""
         with self.together():
             result = self.replace(df, layer, name)
-            self._views[name] = self._written[f"{layer}/{name}"]
+            self._views[name] = self._written[f"{layer}/{name}"][0]
         return result
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sluice.plans import bronze, checks, gold, previews, reports, silver
+from sluice.plans import bronze, checks, customers_and_baskets, gold, loads, previews, profiles, reports, silver
 from sluice.plans.reference_sql import reference_sql
 from tests.compare import assert_same, duck
 
@@ -71,6 +71,11 @@ QUERIES = {
     "preview_customer_dimension": previews.preview_customer_dimension,
     "preview_current_products": previews.preview_current_products,
     "preview_sales_dates": previews.preview_sales_dates,
+    "preview_product_key_split": previews.preview_product_key_split,
+    "dim_products_history": loads.publish_products_history,
+    "products_bought_together": customers_and_baskets.products_bought_together,
+    "report_customer_rfm": customers_and_baskets.report_customer_rfm,
+    "profile_raw_columns": profiles.profile_raw_columns,
     "sales_with_product_version": reports.sales_with_product_version,
     "report_margin_monthly": reports.report_margin_monthly,
     "check_sales_before_product_start": checks.check_sales_before_product_start,
@@ -91,7 +96,13 @@ def test_query_matches_reference(spark, sf001, con, name):
     assert_same(QUERIES[name](spark, sf001), con, SQL[name], ordered=name in ORDERED)
 
 
-@pytest.mark.parametrize("name", ["dim_customers", "fact_sales", "silver_customers", "check_current_product_repeats"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dim_customers", "fact_sales", "silver_customers", "check_current_product_repeats", "dim_products_history",
+        "products_bought_together", "report_customer_rfm", "profile_raw_columns", "check_sales_unknown_products",
+    ],
+)
 def test_odd_tables_match_reference(spark, data_root, name):
     odd = f"{data_root}/odd"
     assert_same(QUERIES[name](spark, odd), duck(odd), SQL[name])

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
+from sluice.functions.measures import repaired_amount, repaired_price
 from sluice.operators.quality import amount_violations
 from sluice.plans import gold, incremental, loads, silver
 from sluice.schemas import EXTRACT_LINES, SALES
@@ -75,6 +74,14 @@ def test_amounts_beyond_int_are_reported(spark):
     assert amount_violations(row, "sls_sales", "sls_quantity", "sls_price").count() == 1
 
 
+def test_amounts_that_do_not_fit_are_missing(spark):
+    rows = [(None, 100_000, 100_000, None), (5, 100_000, 100_000, None), (-(2**31), -1, None, None), (None, 2, -(2**31), None), (7, 7, 1, 7)]
+    df = spark.createDataFrame([r[:3] for r in rows], "a int, q int, p int")
+    got = df.select(repaired_amount("a", "q", "p"), repaired_price("a", "q", "p")).collect()
+    assert [r[0] for r in got] == [None, None, None, None, 7]
+    assert [r[1] for r in got] == [100_000, 100_000, None, None, 1]
+
+
 def test_delivery_with_too_many_bad_lines_changes_nothing(spark, sf0001, tmp_path):
     wh = Warehouse(spark, f"{tmp_path}/warehouse")
     incremental.start_sales(wh, spark.read.schema(SALES.schema).parquet(f"{sf0001}/crm_sales_details.parquet"))
@@ -84,4 +91,4 @@ def test_delivery_with_too_many_bad_lines_changes_nothing(spark, sf0001, tmp_pat
     with pytest.raises(TooManyRejects):
         incremental.append_sales(wh, spark.createDataFrame(bad, EXTRACT_LINES))
     assert incremental.cleansed_sales(wh).count() == before
-    assert not os.path.exists(f"{tmp_path}/warehouse/quarantine")
+    assert wh.read("quarantine", f"delivery_{SALES.table}").count() == 11
