@@ -66,14 +66,19 @@ def line_digests(line: Column, nth: Column) -> Column:
     )
 
     def cut(parts: Column) -> Column:
+        return _with(F.transform(parts, lambda part: F.xxhash64(part)), lambda hashes: cut_at(parts, hashes))
+
+    def cut_at(parts: Column, hashes: Column) -> Column:
+        """Each word is hashed once; stretches of words are told apart by the hashes of their words."""
+
         def ends(i: Column) -> Column:
             first = F.greatest(i - (CONTEXT - 1), F.lit(1))
-            chance = F.pmod(F.xxhash64(F.slice(parts, first, i - first + 1)), F.lit(PASSAGE))
+            chance = F.pmod(F.xxhash64(F.slice(hashes, first, i - first + 1)), F.lit(PASSAGE))
             finer = F.when((nth == 0) & (i <= OPENING), FINER).otherwise(1)
             return (i == F.size(parts)) | (chance < finer * F.octet_length(F.get(parts, i - 1)))
 
         start = lambda at, i: F.when(i == 0, 0).otherwise(F.get(at, i - 1))
-        passage = lambda at: lambda end, i: F.xxhash64(F.slice(parts, start(at, i) + 1, end - start(at, i)))
+        passage = lambda at: lambda end, i: F.xxhash64(F.slice(hashes, start(at, i) + 1, end - start(at, i)))
         return _with(F.filter(F.sequence(F.lit(1), F.size(parts)), ends), lambda at: F.transform(at, passage(at)))
 
     return _with(F.flatten(words), cut)
@@ -261,10 +266,23 @@ def likeness(left: Column, right: Column) -> Column:
     return _share(total, F.aggregate(pairs, F.lit(0), lambda n, p: n + F.size(differing(p["l"], p["r"]))))
 
 
+def version(text: Column) -> Column:
+    """``passages, fingerprint`` of a text, to be compared with other versions."""
+    return _with(passage_digests(text), lambda own: F.struct(own.alias("passages"), fingerprint(own).alias("fingerprint")))
+
+
+def version_likeness(left: Column, right: Column) -> Column:
+    """Likeness of two ``version`` columns: by their fingerprints, or by larger sketches of the passages where these get stuck."""
+    return F.coalesce(
+        fingerprint_likeness(left["fingerprint"], right["fingerprint"]), likeness(left["passages"], right["passages"])
+    )
+
+
 def with_fingerprints(docs: DataFrame, versions: dict[str, str]) -> DataFrame:
     """``docs`` with a fingerprint for each text column: ``{text column: new column}``.
 
     Equal texts have equal fingerprints.  A null text counts as empty, which
-    is one empty passage; repeated passages count once.
+    is one empty passage; repeated passages count once.  Other columns stay,
+    but for those named like a new one, and an empty table gives none.
     """
     return docs.withColumns({new: fingerprint(passage_digests(F.col(text))) for text, new in versions.items()})

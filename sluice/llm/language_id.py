@@ -68,8 +68,10 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> list[tuple[
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
     )
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.col("n").desc(), "gram")) - 1
-    return [tuple(row) for row in counts.withColumn("rank", rank).where(F.col("rank") < size).select("lang", "gram", "rank").collect()]
+    # A filter on the plain number lets each task drop all but its own first ones before the shuffle.
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.col("n").desc(), "gram"))
+    first = counts.withColumn("nth", nth).where(F.col("nth") <= size)
+    return [tuple(row) for row in first.select("lang", "gram", F.col("nth") - 1).collect()]
 
 
 def identify(docs: DataFrame, profiles: list[tuple[str, int, int]], size: int = PROFILE_SIZE) -> DataFrame:
@@ -103,8 +105,9 @@ def identify(docs: DataFrame, profiles: list[tuple[str, int, int]], size: int =
 
         return pd.DataFrame([guess(text) for text in texts], columns=["lang_pred", "score"])
 
-    others = [F.col(c) for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*others, guesses("text").alias("_guess")).select(*others, "_guess.lang_pred", "_guess.score")
+    others = [F.col(f"doc.{c}") for c in docs.columns if c not in ("lang_pred", "score")]
+    guessed = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("doc"), guesses("text").alias("guess"))
+    return guessed.select(*others, "guess.lang_pred", "guess.score")
 
 
 def held_out(id_column: Column) -> Column:

@@ -244,7 +244,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     shards = F.ceil(F.col("b.variants") / SHARD_BLOCKS)
     sent = (
-        members.select(F.explode(F.filter("blocks", lambda b: b["sent"])).alias("b"), F.col("text").cast("binary").alias("text"))
+        members.select(F.explode(F.filter("blocks", lambda b: b["sent"] & (b["variants"] > 1))).alias("b"), F.col("text").cast("binary").alias("text"))
         .select(
             "b.anchor", "b.content", "b.windows", "b.copies", shards.alias("shards"),
             F.pmod(F.col("b.content"), shards).alias("shard"),
@@ -262,9 +262,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     across = keys.join(common, ["anchor", "key"]).select("anchor", "content", F.col("at").alias("from"), (F.col("at") + 1).alias("to"))
     runs = searched.select("anchor", "content", F.inline("runs")).unionByName(across)
 
-    removed = places.join(runs, ["anchor", "content"]).groupBy("id").agg(
-        F.collect_list(F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))).alias("runs")
-    )
+    found_in = lambda df, a, b: df.select("id", F.struct((F.col("start") + a).alias("from"), (F.col("start") + b).alias("to")).alias("run"))
+    # The only block of its anchor is repeated throughout, as it has copies, and needs no search.
+    whole = found_in(places.where("variants = 1"), F.lit(0), F.col("windows"))
+    partly = found_in(places.join(runs, ["anchor", "content"]), F.col("from"), F.col("to"))
+    removed = whole.unionByName(partly).groupBy("id").agg(F.collect_list("run").alias("runs"))
     cut = F.pandas_udf(_cut(length), "n_removed long, n_spans long, kept binary")
     both = members.select("id", "text").join(removed, "id").select(F.col("id").alias(id_col), cut("text", "runs").alias("r"))
     return both.select(id_col, "r.*")

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.storage import documents
@@ -334,9 +334,9 @@ def places_to_learn_from(docs: DataFrame, n: int) -> list[tuple[str, int, int]]:
         "draw", (F.col("at") > 0).alias("hit"), F.substring(F.col("text"), start, F.lit(PLACE)).alias("place"), "line_size", "file_size"
     )
     # Equal texts have equal places, so any one of them will do.
-    places = places.dropDuplicates(["draw"])
-    drawn = [places.where(side).orderBy("draw").limit(n).collect() for side in (F.col("hit"), ~F.col("hit"))]
-    return [(r["place"], r["line_size"], r["file_size"]) for side in drawn for r in side]
+    first = F.row_number().over(Window.partitionBy("hit").orderBy("draw"))
+    drawn = places.dropDuplicates(["draw"]).withColumn("nth", first).where(F.col("nth") <= n).orderBy("hit", "draw").collect()
+    return [(r["place"], r["line_size"], r["file_size"]) for r in drawn]
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 1000) -> DataFrame:

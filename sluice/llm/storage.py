@@ -7,18 +7,16 @@ is below ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """``spark.checkpoint.dir``; a new temporary folder where the session has none."""
+    """``spark.checkpoint.dir``, which has to name a folder that every executor can reach."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = tempfile.mkdtemp(prefix="sluice-")
-        spark.sparkContext.setCheckpointDir(folder)
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     return folder.rstrip("/")
 
 

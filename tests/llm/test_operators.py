@@ -194,11 +194,14 @@ def test_an_edit_changes_only_passages_near_it(spark):
     # Invented text without spaces, as in Chinese prose or encoded data.
     ideographs, encoded = "".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(8000)), "".join(rng.choices("0123456789abcdef", k=24000))
     pairs = [(i, t, "new " + t[: len(t) // 2] + " edited " + t[len(t) // 2 :]) for i, t in enumerate([prose, ideographs, encoded])]
-    pairs += [(3, prose, prose[: len(prose) * 2 // 3] + encoded[:8000]), (4, prose[:150], prose[:100] + encoded[:50])]
+    pairs += [(3, prose, prose[: len(prose) * 2 // 3] + encoded[:8000])]
+    # Short texts have few passages, so one draw tells little: these are judged by their mean.
+    pairs += [(4 + i, prose[at : at + 150], prose[at : at + 100] + encoded[:50]) for i, at in enumerate(range(0, 15_000, 300))]
     digest = fingerprints.passage_digests
     df = spark.createDataFrame(pairs, "id int, a string, b string")
     got = by_id(df.select("id", fingerprints.likeness(digest(F.col("a")), digest(F.col("b")))))
-    assert min(got[i][0] for i in range(3)) > 0.8 and 0.3 < got[3][0] < 0.7 and got[4][0] > 0.2
+    assert min(got[i][0] for i in range(3)) > 0.8 and 0.3 < got[3][0] < 0.7
+    assert np.mean([got[i][0] for i in range(4, len(pairs))]) > 0.25
 
 
 def test_mix_meets_targets(docs, none):
