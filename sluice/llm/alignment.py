@@ -12,7 +12,6 @@ tells which ids of the vocabularies stand for each other.
 
 from __future__ import annotations
 
-import base64
 import hashlib
 import os
 from collections.abc import Iterator
@@ -20,17 +19,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.storage import documents, stored
+from sluice.llm.vocabulary import RANKS, byte_level, read_ranks
 
-#: The same byte-level vocabulary as in ``byte_bpe_50k.json``, as ranks, which encode several times as fast.
-RANKS, PIECES = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
-
-#: How the byte-level tokenizer splits a text into words.
-WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+PIECES = "piece_bpe_32k.model"
 
 #: Characters that are aligned together.
 BATCH_CHARS = 1 << 20
@@ -46,8 +41,8 @@ class Tokenizers:
     """Both tokenizers, and the bytes of each of their tokens."""
 
     def __init__(self, ranks: bytes, pieces: bytes):
-        vocabulary = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.byte_level = tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=vocabulary, special_tokens={})
+        vocabulary = read_ranks(ranks)
+        self.byte_level = byte_level(vocabulary)
         self.piece_level = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         names = map(self.piece_level.id_to_piece, range(self.piece_level.get_piece_size()))
         is_byte = self.piece_level.is_byte

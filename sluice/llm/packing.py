@@ -5,10 +5,14 @@ leaves the least room in.  If none has room, the length that costs least for
 each word it can still receive is opened, so that long sequences open while
 there is much to fill them with, and short ones near the end.  At last each
 sequence shrinks to the cheapest permitted length that holds its contents.
+
+Texts are encoded once.  Only the lengths of their pieces take part in the
+packing; the tokens join their places afterwards.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -17,12 +21,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.mixing import word_count
-from sluice.llm.storage import documents
+from sluice.llm.storage import documents, stored
+from sluice.llm.vocabulary import RANKS, byte_level, read_ranks
 
-#: Permitted sequence lengths in words, with the cost of one: linear work, and attention that grows with the square.
+#: Permitted sequence lengths in tokens, with the cost of one: linear work, and attention that grows with the square.
 COSTS = {length: length * (1 + length / 8192) for length in (256, 512, 1024, 2048, 4096)}
 
+#: Texts that are encoded before their tokens are handed on.
+TEXTS = 500
+
 
 def best_fit(lengths: np.ndarray, costs: Mapping[int, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sequence and offset of each piece, and the length of each sequence.
@@ -64,7 +71,7 @@ def pack(docs: DataFrame, costs: Mapping[int, float] = COSTS) -> DataFrame:
     """Places of documents in sequences, from ``doc_id, length``.
 
     Returns ``sequence_id, capacity, offset, doc_id, start, length``: the
-    words ``start`` to ``start + length`` of the document lie at ``offset``.
+    tokens ``start`` to ``start + length`` of the document lie at ``offset``.
     A document longer than the largest permitted length is cut into pieces.
     Repeated rows are packed as often as they come; null and zero lengths
     need no place.  Documents are dealt over tasks by hash and each task
@@ -107,6 +114,49 @@ def pack(docs: DataFrame, costs: Mapping[int, float] = COSTS) -> DataFrame:
     )
 
 
+def token_pieces(docs: DataFrame, ranks_file: str, largest: int) -> DataFrame:
+    """``doc_id, start, length, tokens``: texts as tokens, cut after every ``largest`` of them."""
+    with open(ranks_file, "rb") as file:
+        ranks = file.read()
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = byte_level(read_ranks(ranks))
+        for batch in batches:
+            for first in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(first, TEXTS)
+                tokens = [tokenizer.encode_to_numpy(text or "", disallowed_special=()) for text in part.column(1).to_pylist()]
+                sizes = np.array([len(t) for t in tokens])
+                row = np.repeat(np.arange(len(sizes)), -(-sizes // largest))
+                start = (np.arange(len(row)) - np.searchsorted(row, row)) * largest
+                length = np.minimum(sizes[row] - start, largest)
+                ends = pa.array(np.r_[0, np.cumsum(length)], pa.int32())
+                pieces = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(tokens).astype(np.int32)))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(row)), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pieces],
+                    names=["doc_id", "start", "length", "tokens"],
+                )
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {kind}, start long, length long, tokens array<int>")
+
+
+def pack_texts(docs: DataFrame, ranks_file: str, costs: Mapping[int, float] = COSTS) -> DataFrame:
+    """Training sequences with their contents, from ``doc_id, text``.
+
+    Returns ``sequence_id, capacity, offset, doc_id, start, length, tokens``:
+    a sequence is the tokens of its rows in the order of ``offset``, filled up
+    to ``capacity``.  ``ranks_file`` is the vocabulary of a byte-level
+    tokenizer.  Every row of ``docs`` is packed, repeated ones and those
+    without an id too; null and empty texts have no tokens and need no place.
+    Other columns are ignored, and an empty table gives none.
+    """
+    # Stored rows keep their numbers, which tell apart the pieces of repeated documents.
+    pieces = stored(token_pieces(docs, ranks_file, max(costs)), "token-pieces").withColumn("piece", F.monotonically_increasing_id())
+    places = pack(pieces.select(F.col("piece").alias("doc_id"), "length"), costs)
+    places = places.select("sequence_id", "capacity", "offset", F.col("doc_id").alias("piece"))
+    return places.join(pieces, "piece").drop("piece")
+
+
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The place of every document, measured in words, in sequences of 256 to 4096 words."""
-    return pack(documents(spark, sf_dir).select("doc_id", word_count(F.col("text")).alias("length")))
+    """The tokens of every document in sequences of 256 to 4096 tokens."""
+    return pack_texts(documents(spark, sf_dir), os.path.join(os.environ["TOKENIZER_DIR"], RANKS))

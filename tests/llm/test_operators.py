@@ -20,6 +20,7 @@ from sluice.llm import (
     repeated_passages,
     similarity_join,
     token_counts,
+    vocabulary,
     warc,
 )
 
@@ -237,6 +238,57 @@ def test_packing_places_every_word_once(spark, docs, none):
     assert packing.pack(none.select("doc_id", F.col("n").alias("length"))).count() == 0
 
 
+def best_by_trial(lengths: list[int], costs: dict) -> list[int]:
+    """What each sequence holds at the end, by looking at every open sequence for every piece."""
+    room, used, changed = [], [], []
+    for i, length in enumerate(lengths):
+        if all(left < length for left in room):
+            rest = sum(lengths[i + 1 :])
+            size = min((c for c in costs if c >= length), key=lambda c: (costs[c] / (length + min(c - length, rest)), c))
+            room.append(size)
+            used.append(0)
+            changed.append(i)
+            b = len(room) - 1
+        else:  # of equally full ones the last to have changed
+            b = min(range(len(room)), key=lambda b: (room[b] < length, room[b], -changed[b]))
+        room[b] -= length
+        used[b] += length
+        changed[b] = i
+    return sorted(used)
+
+
+def test_best_fit_fills_sequences_as_a_plain_search_does():
+    rng = random.Random(8)
+    costs = {8: 9.0, 16: 20.0, 32: 50.0}
+    for _ in range(30):
+        lengths = sorted((rng.randint(1, 32) for _ in range(rng.randint(1, 60))), reverse=True)
+        bins, offsets, sizes = packing.best_fit(np.array(lengths), costs)
+        filled = np.bincount(bins, lengths)
+        assert sorted(filled) == best_by_trial(lengths, costs)
+        assert [min(c for c in costs if c >= n) for n in filled] == sizes.tolist()
+
+
+def test_packed_tokens_give_the_texts_back(spark, docs, none):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary.RANKS)
+    tokenizer = vocabulary.byte_level(vocabulary.read_ranks(open(file, "rb").read()))
+    twice = docs.union(docs.where("doc_id = 12"))
+    costs = {64: 64.0, 128: 140.0}
+    rows = packing.pack_texts(twice, file, costs).collect()
+    pieces, sequences = {}, {}
+    for r in rows:
+        assert len(r["tokens"]) == r["length"]
+        pieces.setdefault((r["doc_id"], r["start"]), []).append(r["tokens"])
+        sequences.setdefault((r["sequence_id"], r["capacity"]), []).append((r["offset"], r["length"]))
+    for i, text in TEXTS.items():
+        own = [pieces[key] for key in sorted(pieces) if key[0] == i]
+        assert all(len(copies) == (2 if i == 12 else 1) for copies in own)
+        assert tokenizer.decode([t for copies in own for t in copies[0]]) == text
+    for (_, capacity), places in sequences.items():
+        assert [at for at, _ in sorted(places)] == [0, *np.cumsum([n for _, n in sorted(places)])[:-1]]
+        assert sum(n for _, n in places) <= capacity
+    assert packing.pack_texts(none, file).count() == 0
+
+
 def test_language_of_held_out_documents(spark, data_root):
     got = language_id.document_languages(spark, f"{data_root}/sf0.01").join(
         spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "lang"), "doc_id"

@@ -35,3 +35,9 @@ def test_mixed_sources_takes_each_row_at_most_twice(spark, docs, rows):
     got = Counter(map(tuple, corpus_pipeline.mixed_sources(spark, docs, "").collect()))
     assert sum(got.values()) == 15  # one and a half times the ten equally long rows
     assert all(n <= 2 * Counter(rows)[row] for row, n in got.items())
+
+
+def test_whole_pipeline_gives_packed_tokens(spark, data_root):
+    packed = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
+    assert packed.where("size(tokens) <> length OR length > capacity").count() == 0
+    assert packed.select("doc_id").distinct().count() > 50
