@@ -7,15 +7,18 @@ result to the shared folder and gives the next stage what it reads back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.language_id import UNKNOWN, identify, learn_profiles
 from sluice.llm.line_dedup import drop_repeated_lines
 from sluice.llm.mixing import mix, word_count
-from sluice.llm.packing import pack
+from sluice.llm.packing import pack_texts
 from sluice.llm.similarity_join import similar_documents
 from sluice.llm.storage import documents, stored
+from sluice.llm.vocabulary import RANKS
 
 #: Below this likeness to its best profile, a text is in none of the languages; plain prose is above 0.4.
 LEAST_LANGUAGE_SCORE = 0.2
@@ -67,8 +70,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each document's words lie in training sequences of 256 to 4096 words."""
-    return pack(docs.select("doc_id", word_count(F.col("text")).alias("length")))
+    """Training sequences of 256 to 4096 tokens, with the tokens of each document in them."""
+    return pack_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
 
 
 STAGES = [

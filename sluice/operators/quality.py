@@ -7,7 +7,8 @@ holds a large share of the rows still ships one partial count per task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,53 +42,43 @@ def value_combinations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols).distinct()
 
 
-def padded_values(df: DataFrame, cols: Sequence[str], side: str = "leading") -> DataFrame:
-    """Rows where any listed column carries padding.
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(Column.__or__, conditions)
+
 
-    ``side="leading"`` reports values that start with a space, as a
-    pad-ignoring comparison with the trimmed value does; ``side="both"``
-    also reports trailing spaces.
+def is_padded(*cols: str, side: str = "leading") -> Column:
+    """Whether any column carries padding.
+
+    ``side="leading"`` tests for a space in front, as a pad-ignoring
+    comparison with the trimmed value does; ``side="both"`` for trailing
+    spaces too.
     """
-    test = {"leading": has_leading_spaces, "both": differs_from_trimmed}[side]
-    cond = None
-    for c in cols:
-        cond = test(c) if cond is None else (cond | test(c))
-    return df.where(cond)
-
-
-def out_of_range(
-    df: DataFrame,
-    col: str,
-    low=None,
-    high=None,
-    flag_null: bool = False,
-    low_inclusive: bool = True,
-    high_inclusive: bool = True,
-) -> DataFrame:
-    """Rows whose value lies outside the allowed bounds (or is NULL, if flagged)."""
+    return any_of({"leading": has_leading_spaces, "both": differs_from_trimmed}[side](c) for c in cols)
+
+
+def is_out_of_range(
+    col: str, low=None, high=None, flag_null: bool = False, low_inclusive: bool = True, high_inclusive: bool = True
+) -> Column:
+    """Whether a value lies outside the allowed bounds (or is NULL, if flagged)."""
     c = F.col(col)
-    cond = F.lit(False)
+    tests = [F.lit(False)]
     if low is not None:
-        cond = cond | ((c < F.lit(low)) if low_inclusive else (c <= F.lit(low)))
+        tests.append((c < F.lit(low)) if low_inclusive else (c <= F.lit(low)))
     if high is not None:
-        cond = cond | ((c > F.lit(high)) if high_inclusive else (c >= F.lit(high)))
+        tests.append((c > F.lit(high)) if high_inclusive else (c >= F.lit(high)))
     if flag_null:
-        cond = cond | c.isNull()
-    return df.where(cond)
+        tests.append(c.isNull())
+    return any_of(tests)
 
 
-def order_violations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Rows where any (earlier, later) pair is reversed."""
-    cond = None
-    for earlier, later in pairs:
-        c = F.col(earlier) > F.col(later)
-        cond = c if cond is None else (cond | c)
-    return df.where(cond)
+def is_reversed(*pairs: tuple[str, str]) -> Column:
+    """Whether any (earlier, later) pair is the wrong way round."""
+    return any_of(F.col(earlier) > F.col(later) for earlier, later in pairs)
 
 
-def amount_violations(df: DataFrame, amount: str, qty: str, price: str) -> DataFrame:
-    """Distinct (amount, quantity, price) triples breaking amount = quantity * price > 0."""
-    return df.where(breaks_amount_rule(amount, qty, price)).select(amount, qty, price).distinct()
+def padded_values(df: DataFrame, cols: Sequence[str], side: str = "leading") -> DataFrame:
+    """Rows where any listed column carries padding."""
+    return df.where(is_padded(*cols, side=side))
 
 
 def rows_for_key(df: DataFrame, col: str, value) -> DataFrame:
@@ -95,8 +86,12 @@ def rows_for_key(df: DataFrame, col: str, value) -> DataFrame:
     return df.where(F.col(col) == F.lit(value))
 
 
-def where_any(df: DataFrame, conds: Sequence[Column]) -> DataFrame:
-    cond = None
-    for c in conds:
-        cond = c if cond is None else (cond | c)
-    return df.where(cond)
+def count_violations(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """``check_name, n_rows``: the rows that each rule reports, all counted in one pass over ``df``."""
+    counts = df.agg(*[F.count_if(F.coalesce(rule, F.lit(False))).alias(name) for name, rule in rules.items()])
+    return counts.select(F.inline(F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(name).alias("n_rows")) for name in rules])))
+
+
+def amount_violations(df: DataFrame, amount: str, qty: str, price: str) -> DataFrame:
+    """Distinct (amount, quantity, price) triples breaking amount = quantity * price > 0."""
+    return df.where(breaks_amount_rule(amount, qty, price)).select(amount, qty, price).distinct()

@@ -9,8 +9,9 @@ cleansed or star data build them from the same raw snapshot.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +28,32 @@ from sluice.sources.tables import read_all_raw, read_raw
 EARLIEST_BIRTHDATE = dt.date(1924, 1, 1)
 
 
+def row_rules() -> dict[str, dict[str, Column]]:
+    """By raw table, the checks that look at one row at a time, and what they report."""
+    return {
+        "crm_cust_info": {
+            "check_padded_first_names": Q.is_padded("cst_firstname"),
+            "check_padded_last_names": Q.is_padded("cst_lastname"),
+        },
+        "crm_prd_info": {
+            "check_padded_product_names": Q.is_padded("prd_nm"),
+            "check_bad_product_costs": Q.is_out_of_range("prd_cost", low=0, flag_null=True),
+            "check_product_end_before_start": Q.is_reversed(("prd_start_dt", "prd_end_dt")),
+        },
+        "crm_sales_details": {
+            "check_padded_order_numbers": Q.is_padded("sls_ord_num"),
+            "check_bad_order_date_ints": F.col("sls_order_dt") <= 0,
+            "check_sales_date_order": Q.is_reversed(("sls_order_dt", "sls_ship_dt"), ("sls_order_dt", "sls_due_dt")),
+        },
+        "erp_px_cat_g1v2": {"check_padded_category_fields": Q.is_padded("cat", "subcat", "maintenance")},
+    }
+
+
+def reported(raw: DataFrame, check: str) -> DataFrame:
+    """Raw rows that a row-level check reports."""
+    return raw.where(next(rules[check] for rules in row_rules().values() if check in rules))
+
+
 # -- raw customers ----------------------------------------------------------
 
 
@@ -45,11 +72,11 @@ def customer_history(raw_customers: DataFrame) -> DataFrame:
 
 
 def padded_first_names(raw_customers: DataFrame) -> DataFrame:
-    return Q.padded_values(raw_customers, ["cst_firstname"]).select("cst_firstname")
+    return reported(raw_customers, "check_padded_first_names").select("cst_firstname")
 
 
 def padded_last_names(raw_customers: DataFrame) -> DataFrame:
-    return Q.padded_values(raw_customers, ["cst_lastname"]).select("cst_lastname")
+    return reported(raw_customers, "check_padded_last_names").select("cst_lastname")
 
 
 # -- raw products -------------------------------------------------------------
@@ -60,22 +87,22 @@ def product_id_repeats(raw_products: DataFrame) -> DataFrame:
 
 
 def padded_product_names(raw_products: DataFrame) -> DataFrame:
-    return Q.padded_values(raw_products, ["prd_nm"]).select("prd_nm")
+    return reported(raw_products, "check_padded_product_names").select("prd_nm")
 
 
 def bad_product_costs(raw_products: DataFrame) -> DataFrame:
-    return Q.out_of_range(raw_products, "prd_cost", low=0, flag_null=True).select("prd_cost")
+    return reported(raw_products, "check_bad_product_costs").select("prd_cost")
 
 
 def product_end_before_start(raw_products: DataFrame) -> DataFrame:
-    return Q.order_violations(raw_products, [("prd_start_dt", "prd_end_dt")])
+    return reported(raw_products, "check_product_end_before_start")
 
 
 # -- raw sales ----------------------------------------------------------------
 
 
 def padded_order_numbers(raw_sales: DataFrame) -> DataFrame:
-    return Q.padded_values(raw_sales, ["sls_ord_num"])
+    return reported(raw_sales, "check_padded_order_numbers")
 
 
 def sales_unknown_products(raw_sales: DataFrame, silver_products: DataFrame) -> DataFrame:
@@ -91,11 +118,11 @@ def sales_unknown_customers(raw_sales: DataFrame, silver_customers: DataFrame) -
 
 
 def bad_order_date_ints(raw_sales: DataFrame) -> DataFrame:
-    return raw_sales.where(F.col("sls_order_dt") <= 0).select("sls_order_dt")
+    return reported(raw_sales, "check_bad_order_date_ints").select("sls_order_dt")
 
 
 def sales_date_order(raw_sales: DataFrame) -> DataFrame:
-    return Q.order_violations(raw_sales, [("sls_order_dt", "sls_ship_dt"), ("sls_order_dt", "sls_due_dt")])
+    return reported(raw_sales, "check_sales_date_order")
 
 
 def sales_amount_mismatch(sales: DataFrame) -> DataFrame:
@@ -106,12 +133,11 @@ def sales_amount_mismatch(sales: DataFrame) -> DataFrame:
 
 
 def implausible_birthdates(raw_demographics: DataFrame, as_of: dt.date = S.AS_OF) -> DataFrame:
-    out = Q.out_of_range(raw_demographics, "bdate", low=EARLIEST_BIRTHDATE, high=as_of)
-    return out.select("bdate").distinct()
+    return raw_demographics.where(Q.is_out_of_range("bdate", EARLIEST_BIRTHDATE, as_of)).select("bdate").distinct()
 
 
 def padded_category_fields(raw_categories: DataFrame) -> DataFrame:
-    return Q.padded_values(raw_categories, ["cat", "subcat", "maintenance"])
+    return reported(raw_categories, "check_padded_category_fields")
 
 
 # -- cleansed and star --------------------------------------------------------
@@ -198,26 +224,17 @@ SUITE_SCHEMA = T.StructType(
 )
 
 
-def all_checks(star: G.Star, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Every check, by name, over one raw snapshot and the layers built from it."""
+def checks_over_rows(star: G.Star, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The checks that compare rows, by name, over one raw snapshot and the layers built from it."""
     s = star.silver
     c, p, sl = raw["crm_cust_info"], raw["crm_prd_info"], raw["crm_sales_details"]
     return {
         "check_customer_id_repeats": customer_id_repeats(c),
-        "check_padded_first_names": padded_first_names(c),
-        "check_padded_last_names": padded_last_names(c),
         "check_product_id_repeats": product_id_repeats(p),
-        "check_padded_product_names": padded_product_names(p),
-        "check_bad_product_costs": bad_product_costs(p),
-        "check_product_end_before_start": product_end_before_start(p),
-        "check_padded_order_numbers": padded_order_numbers(sl),
         "check_sales_unknown_products": sales_unknown_products(sl, s["crm_prd_info"]),
         "check_sales_unknown_customers": sales_unknown_customers(sl, s["crm_cust_info"]),
-        "check_bad_order_date_ints": bad_order_date_ints(sl),
-        "check_sales_date_order": sales_date_order(sl),
         "check_sales_amount_mismatch": sales_amount_mismatch(sl),
         "check_implausible_birthdates": implausible_birthdates(raw["erp_cust_az12"]),
-        "check_padded_category_fields": padded_category_fields(raw["erp_px_cat_g1v2"]),
         "check_customer_join_fanout": customer_join_fanout(
             s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]
         ),
@@ -227,20 +244,21 @@ def all_checks(star: G.Star, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def check_suite(spark: SparkSession, checks: dict[str, DataFrame]) -> DataFrame:
+def check_suite(spark: SparkSession, checks: dict[str, DataFrame], raw: dict[str, DataFrame]) -> DataFrame:
     """One row per check: its name, how many rows it returns, and whether that is zero.
 
-    The counts run as one Spark job: each check contributes a tagged
-    partial count, and a union feeds a single aggregation.
+    The row-level checks of a raw table are counted together in one scan.
+    Each of the others contributes a tagged partial count.
     """
+    rules = row_rules()
     parts = [
         df.select(F.lit(name).alias("check_name")).groupBy("check_name").agg(F.count(F.lit(1)).alias("n_rows"))
         for name, df in checks.items()
     ]
-    counted = parts[0]
-    for part in parts[1:]:
-        counted = counted.unionByName(part)
-    names = spark.createDataFrame([(n,) for n in checks], "check_name string")
+    parts += [Q.count_violations(raw[table], own) for table, own in rules.items()]
+    counted = reduce(DataFrame.unionByName, parts)
+    every = [*checks, *(name for own in rules.values() for name in own)]
+    names = spark.createDataFrame([(n,) for n in every], "check_name string")
     return (
         names.join(counted, "check_name", "left")
         .select(
@@ -395,7 +413,7 @@ def profile_countries(spark: SparkSession, folder: str) -> DataFrame:
 def quality_check_suite(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_all_raw(spark, folder)
     star = G.Star(spark, folder, raw)
-    return check_suite(spark, all_checks(star, raw))
+    return check_suite(spark, checks_over_rows(star, raw), raw)
 
 
 def sales_before_product_start(silver_sales: DataFrame, silver_products: DataFrame) -> DataFrame:

@@ -50,3 +50,11 @@ def test_raw_filters_and_columns_reach_the_scan(spark, sf0001):
     plan = _plan(checks.check_bad_order_date_ints(spark, sf0001))
     assert "PushedFilters: [IsNotNull(sls_order_dt), LessThanOrEqual(sls_order_dt,0)]" in plan
     assert "ReadSchema: struct<sls_order_dt:int>" in plan
+
+
+def test_row_level_checks_share_a_scan(spark, sf0001):
+    from sluice.sources.tables import read_raw
+
+    for table, rules in checks.row_rules().items():
+        plan = _plan(checks.Q.count_violations(read_raw(spark, sf0001, table), rules))
+        assert plan.count("FileScan") == 1

@@ -25,13 +25,13 @@ def test_text_keys_ignore_case_and_trailing_spaces_only(spark):
 
 @pytest.mark.parametrize(
     "parents, expected",
-    [([1], [2]), ([1, None], []), ([], [1, 2])],
+    [([1], {2}), ([1, None], set()), ([], {None, 1, 2})],
 )
 def test_not_in_rules(spark, parents, expected):
     child = spark.createDataFrame([(1,), (2,), (None,)], "k int")
     parent = spark.createDataFrame([(p,) for p in parents], "k int")
     got = missing_references(child, F.col("k"), parent, F.col("k"))
-    assert sorted(r["k"] for r in got.collect()) == expected
+    assert {r["k"] for r in got.collect()} == expected
 
 
 def test_orphans_include_null_keys(spark):
@@ -228,3 +228,10 @@ def test_year_zero_is_not_a_date(spark):
     )
     assert [r["cid"] for r in parse_extract(lines, DEMOGRAPHICS).collect()] == ["B"]
     assert [r["line_id"] for r in rejected_lines(lines, DEMOGRAPHICS).collect()] == [2]
+
+
+def test_rows_of_one_key(spark):
+    from sluice.operators.quality import rows_for_key
+
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c")], "k int, v string")
+    assert [tuple(r) for r in rows_for_key(df, "k", 1).collect()] == [(1, "a"), (1, "a")]
