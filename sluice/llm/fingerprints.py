@@ -266,9 +266,9 @@ def likeness(left: Column, right: Column) -> Column:
     return _share(total, F.aggregate(pairs, F.lit(0), lambda n, p: n + F.size(differing(p["l"], p["r"]))))
 
 
-def version(text: Column) -> Column:
-    """``passages, fingerprint`` of a text, to be compared with other versions."""
-    return _with(passage_digests(text), lambda own: F.struct(own.alias("passages"), fingerprint(own).alias("fingerprint")))
+def version(digests: Column) -> Column:
+    """``passages, fingerprint`` of a text given by its digests, to be compared with other versions."""
+    return _with(digests, lambda own: F.struct(own.alias("passages"), fingerprint(own).alias("fingerprint")))
 
 
 def version_likeness(left: Column, right: Column) -> Column:
