@@ -114,10 +114,16 @@ def pack(docs: DataFrame, costs: Mapping[int, float] = COSTS) -> DataFrame:
     )
 
 
+def token_width(ranks: bytes) -> str:
+    """The numpy type of packed token ids: two bytes each, lowest first, or four for a vocabulary of over 65,536."""
+    return "<u2" if max(read_ranks(ranks).values()) < 1 << 16 else "<u4"
+
+
 def token_pieces(docs: DataFrame, ranks_file: str, largest: int) -> DataFrame:
     """``doc_id, start, length, tokens``: texts as tokens, cut after every ``largest`` of them."""
     with open(ranks_file, "rb") as file:
         ranks = file.read()
+    width = token_width(ranks)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = byte_level(read_ranks(ranks))
@@ -129,15 +135,16 @@ def token_pieces(docs: DataFrame, ranks_file: str, largest: int) -> DataFrame:
                 row = np.repeat(np.arange(len(sizes)), -(-sizes // largest))
                 start = (np.arange(len(row)) - np.searchsorted(row, row)) * largest
                 length = np.minimum(sizes[row] - start, largest)
-                ends = pa.array(np.r_[0, np.cumsum(length)], pa.int32())
-                pieces = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(tokens).astype(np.int32)))
+                joined = np.concatenate(tokens).astype(width)
+                ends = pa.array(np.r_[0, np.cumsum(length)] * joined.itemsize, pa.int64())
+                pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(row), [None, ends.buffers()[1], pa.py_buffer(joined)])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(row)), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pieces],
+                    [part.column(0).take(pa.array(row)), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pieces.cast(pa.binary())],
                     names=["doc_id", "start", "length", "tokens"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {kind}, start long, length long, tokens array<int>")
+    return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {kind}, start long, length long, tokens binary")
 
 
 def pack_texts(docs: DataFrame, ranks_file: str, costs: Mapping[int, float] = COSTS) -> DataFrame:
@@ -145,7 +152,8 @@ def pack_texts(docs: DataFrame, ranks_file: str, costs: Mapping[int, float] = CO
 
     Returns ``sequence_id, capacity, offset, doc_id, start, length, tokens``:
     a sequence is the tokens of its rows in the order of ``offset``, filled up
-    to ``capacity``.  ``ranks_file`` is the vocabulary of a byte-level
+    to ``capacity``.  Tokens are ids of two bytes each, as training code maps
+    them into memory (see ``token_width``).  ``ranks_file`` is the vocabulary of a byte-level
     tokenizer.  Every row of ``docs`` is packed, repeated ones and those
     without an id too; null and empty texts have no tokens and need no place.
     Other columns are ignored, and an empty table gives none.

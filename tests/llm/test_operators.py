@@ -276,8 +276,9 @@ def test_packed_tokens_give_the_texts_back(spark, docs, none):
     rows = packing.pack_texts(twice, file, costs).collect()
     pieces, sequences = {}, {}
     for r in rows:
-        assert len(r["tokens"]) == r["length"]
-        pieces.setdefault((r["doc_id"], r["start"]), []).append(r["tokens"])
+        tokens = np.frombuffer(r["tokens"], "<u2").tolist()
+        assert len(tokens) == r["length"]
+        pieces.setdefault((r["doc_id"], r["start"]), []).append(tokens)
         sequences.setdefault((r["sequence_id"], r["capacity"]), []).append((r["offset"], r["length"]))
     for i, text in TEXTS.items():
         own = [pieces[key] for key in sorted(pieces) if key[0] == i]

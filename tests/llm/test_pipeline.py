@@ -39,5 +39,5 @@ def test_mixed_sources_takes_each_row_at_most_twice(spark, docs, rows):
 
 def test_whole_pipeline_gives_packed_tokens(spark, data_root):
     packed = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
-    assert packed.where("size(tokens) <> length OR length > capacity").count() == 0
+    assert packed.where("octet_length(tokens) <> 2 * length OR length > capacity").count() == 0
     assert packed.select("doc_id").distinct().count() > 50
