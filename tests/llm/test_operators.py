@@ -218,6 +218,31 @@ def test_mix_meets_targets(docs, none):
     assert mixing.mix(none.select("doc_id", "source", F.col("n").alias("size"))).count() == 0
 
 
+def test_rates_balance_sources_and_languages(spark):
+    """Against raking: scaling sources and languages in turn until both fit."""
+    words = {("a", "x"): 700, ("a", "y"): 300, ("b", "x"): 100, ("b", "y"): 900, (None, "x"): 500, (None, None): 50}
+    targets = {"a": 1300.0, "b": 700.0, None: 600.0}
+    rate = dict.fromkeys(words, 1.0)
+    total = sum(words.values())
+    for _ in range(500):
+        for at, goal in ((1, lambda l: sum(targets.values()) * sum(n for k, n in words.items() if k[1] == l) / total), (0, targets.get)):
+            for name in {k[at] for k in words}:
+                cells = [k for k in words if k[at] == name]
+                scale = goal(name) / sum(words[k] * rate[k] for k in cells)
+                rate.update({k: rate[k] * scale for k in cells})
+    cells = spark.createDataFrame([(*k, n) for k, n in words.items()], "source string, lang string, words long")
+    wanted = spark.createDataFrame([(s, 0, t) for s, t in targets.items()], "source string, source_size long, target double")
+    got = {(r["source"], r["lang"]): r["rate"] for r in mixing.balanced_rates(cells, wanted, cap=10).collect()}
+    for source, target in targets.items():
+        assert sum(words[k] * r for k, r in got.items() if k[0] == source) == pytest.approx(target)
+    assert got == {k: pytest.approx(r, rel=0.05) for k, r in rate.items()}
+    assert got["a", "x"] != pytest.approx(got["a", "y"], rel=0.05)
+    capped = mixing.balanced_rates(cells, wanted.withColumn("target", F.expr("CASE source WHEN 'a' THEN 2000D WHEN 'b' THEN 0D ELSE 900D END")))
+    got = {(r["source"], r["lang"]): r["rate"] for r in capped.collect()}
+    assert got["a", "x"] == got["a", "y"] == pytest.approx(2) and got["b", "x"] == got["b", "y"] == 0
+    assert 500 * got[None, "x"] + 50 * got[None, None] == pytest.approx(900)
+
+
 def test_packing_places_every_word_once(spark, docs, none):
     rng = random.Random(3)
     lengths = {i: rng.choice([0, 1, 50, 300, 1000, 9000]) for i in range(200)}
