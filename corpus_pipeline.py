@@ -61,9 +61,9 @@ def one_of_each_family(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents so that sources reach their target weights."""
+    """Repeat or drop documents so that sources reach their target weights and languages keep their shares."""
     rows = with_row_ids(docs)
-    sizes = rows.select(F.col("row_id").alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
+    sizes = rows.select(F.col("row_id").alias("doc_id"), "source", "lang", word_count(F.col("text")).alias("size"))
     copies = mix(sizes).where("copies > 0").select(F.col("doc_id").alias("row_id"), "copies")
     repeated = rows.join(copies, "row_id")
     return repeated.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
