@@ -34,6 +34,9 @@ PLACES = 4
 #: Most digests in a block, on average.
 BLOCK = 64
 
+#: Neighbouring cells that pick their digests together, before each cell picks its own; divides each part of a sketch.
+ROW = 8
+
 ROUNDS = 12
 
 #: Usual bytes of a passage within a line.
@@ -61,9 +64,9 @@ def line_digests(line: Column, nth: Column) -> Column:
     A passage ends after a word if the hash of the last few words says so,
     with a chance that grows with the word's size.
     """
-    words = F.transform(
-        F.split(line, r"(?<=\s)", -1), lambda w: F.when(F.octet_length(w) > LONG_WORD, F.split(w, "")).otherwise(F.array(w))
-    )
+    long = lambda word: F.octet_length(word) > LONG_WORD
+    pieces = lambda words: F.flatten(F.transform(words, lambda w: F.when(long(w), F.split(w, "")).otherwise(F.array(w))))
+    words = _with(F.split(line, r"(?<=\s)", -1), lambda words: F.when(F.exists(words, long), pieces(words)).otherwise(words))
 
     def cut(parts: Column) -> Column:
         return _with(F.transform(parts, lambda part: F.xxhash64(part)), lambda hashes: cut_at(parts, hashes))
@@ -72,8 +75,8 @@ def line_digests(line: Column, nth: Column) -> Column:
         """Each word is hashed once; stretches of words are told apart by the hashes of their words."""
 
         def ends(i: Column) -> Column:
-            first = F.greatest(i - (CONTEXT - 1), F.lit(1))
-            chance = F.pmod(F.xxhash64(F.slice(hashes, first, i - first + 1)), F.lit(PASSAGE))
+            last = [F.get(hashes, i - back) for back in range(CONTEXT, 0, -1)]  # those before the line are null, which hash to nothing
+            chance = F.pmod(F.xxhash64(*last), F.lit(PASSAGE))
             finer = F.when((nth == 0) & (i <= OPENING), FINER).otherwise(1)
             return (i == F.size(parts)) | (chance < finer * F.octet_length(F.get(parts, i - 1)))
 
@@ -81,7 +84,7 @@ def line_digests(line: Column, nth: Column) -> Column:
         passage = lambda at: lambda end, i: F.xxhash64(F.slice(hashes, start(at, i) + 1, end - start(at, i)))
         return _with(F.filter(F.sequence(F.lit(1), F.size(parts)), ends), lambda at: F.transform(at, passage(at)))
 
-    return _with(F.flatten(words), cut)
+    return _with(words, cut)
 
 
 def passage_digests(text: Column) -> Column:
@@ -93,25 +96,31 @@ def _checksum(digest: Column) -> Column:
     return F.xxhash64(digest, F.lit(3))
 
 
-def _marks(digests: Column, cells: int, sign: Callable[[Column], Column], of: Callable[[Column], Column]) -> Column:
-    """What each digest adds, and to which cells: one in each part of the sketch."""
+def _marks(digests: Column, cells: int, sign: int) -> Column:
+    """What each digest adds, and to which cell of each part of the sketch: its row, and its place in that."""
     part = cells // PLACES
-    return F.transform(
-        digests,
-        lambda d: F.struct(
-            sign(d).alias("n"),
-            of(d).alias("key"),
-            _checksum(of(d)).alias("check"),
-            F.array(*[(F.pmod(F.xxhash64(of(d), F.lit(j)), F.lit(part)) + j * part).cast("int") for j in range(PLACES)]).alias("cells"),
-        ),
-    )
+
+    def mark(d: Column) -> Column:
+        at = [F.pmod(F.xxhash64(d, F.lit(j)), F.lit(part)).cast("int") for j in range(PLACES)]
+        return _with(
+            F.array(*at),
+            lambda at: F.struct(
+                F.lit(sign).alias("n"),
+                d.alias("key"),
+                _checksum(d).alias("check"),
+                *[F.floor(F.get(at, F.lit(j)) / ROW).cast("int").alias(f"row{j}") for j in range(PLACES)],
+                *[(F.get(at, F.lit(j)) % ROW).alias(f"cell{j}") for j in range(PLACES)],
+            ),
+        )
+
+    return F.transform(digests, mark)
 
 
 def _add(cells: Column, marks: Column, size: int, factor: int) -> Column:
     """The sketch with ``factor`` times the marks added."""
+    rows = size // PLACES // ROW
 
-    def cell(old: Column, i: Column) -> Column:
-        own = F.filter(marks, lambda m: F.array_contains(m["cells"], i))
+    def added(old: Column, own: Column) -> Column:
         return F.aggregate(
             own,
             old,
@@ -122,7 +131,16 @@ def _add(cells: Column, marks: Column, size: int, factor: int) -> Column:
             ),
         )
 
-    return F.transform(cells, cell)
+    def part(j: int) -> Column:
+        def row(r: Column) -> Column:
+            old = F.slice(cells, (r + j * rows) * ROW + 1, F.lit(ROW))
+            cell = lambda own: lambda c, i: added(c, F.filter(own, lambda m: m[f"cell{j}"] == i))
+            of_row = F.filter(marks, lambda m: m[f"row{j}"] == r)
+            return _with(of_row, lambda own: F.when(F.size(own) == 0, old).otherwise(F.transform(old, cell(own))))
+
+        return F.transform(F.sequence(F.lit(0), F.lit(rows - 1)), row)
+
+    return F.flatten(F.concat(*[part(j) for j in range(PLACES)]))
 
 
 def _empty(size: int) -> Column:
@@ -132,7 +150,7 @@ def _empty(size: int) -> Column:
 
 def sketch(digests: Column, size: int = CELLS) -> Column:
     """``size`` cells ``(n, key, check)``; ``size`` is a multiple of ``PLACES``."""
-    return _with(_marks(digests, size, lambda d: F.lit(1), lambda d: d), lambda marks: _add(_empty(size), marks, size, 1))
+    return _with(_marks(digests, size, 1), lambda marks: _add(_empty(size), marks, size, 1))
 
 
 def subtract(left: Column, right: Column) -> Column:
@@ -149,19 +167,22 @@ def subtract(left: Column, right: Column) -> Column:
 
 def peel(difference: Column, size: int) -> Column:
     """The digests in one version only, from a subtracted sketch; null if it gets stuck."""
-    start = F.struct(difference.alias("cells"), F.array().cast("array<bigint>").alias("found"))
+    start = F.struct(difference.alias("cells"), F.array().cast("array<bigint>").alias("found"), F.lit(True).alias("going"))
 
     def round_(state: Column, _: Column) -> Column:
-        single = F.array_distinct(
-            F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == _checksum(c["key"])))
-        )
+        sole = lambda c, sign: (c["n"] == sign) & (c["check"] == _checksum(c["key"]))
+        keys = lambda sign: F.array_distinct(F.transform(F.filter(state["cells"], lambda c: sole(c, sign)), lambda c: c["key"]))
 
-        def remove(found: Column) -> Column:
-            marks = _marks(found, size, lambda c: c["n"], lambda c: c["key"])
-            cells = _with(marks, lambda m: _add(state["cells"], m, size, -1))
-            return F.struct(cells.alias("cells"), F.concat(state["found"], F.transform(found, lambda c: c["key"])).alias("found"))
+        def remove(one: Column) -> Column:
+            both = F.concat(_marks(one["left"], size, 1), _marks(one["right"], size, -1))
+            cells = _with(both, lambda m: _add(state["cells"], m, size, -1))
+            found = F.concat(state["found"], one["left"], one["right"])
+            return F.struct(cells.alias("cells"), found.alias("found"), F.lit(True).alias("going"))
 
-        return _with(single, lambda found: F.when(F.size(found) == 0, state).otherwise(remove(found)))
+        end = F.struct(state["cells"].alias("cells"), state["found"].alias("found"), F.lit(False).alias("going"))
+        one = F.struct(keys(1).alias("left"), keys(-1).alias("right"))
+        step = lambda one: F.when(F.size(one["left"]) + F.size(one["right"]) == 0, end).otherwise(remove(one))
+        return F.when(state["going"], _with(one, step)).otherwise(state)
 
     def result(state: Column) -> Column:
         left = F.exists(state["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0))
@@ -190,7 +211,12 @@ def dealt(digests: Column, blocks: Column) -> Column:
     return _with(F.sort_array(F.concat(marks, own)), cut)
 
 
-def fingerprint(digests: Column) -> Column:
+def sketches(digests: Column) -> Column:
+    """The sketch of each block of a text's digests."""
+    return F.transform(dealt(digests, block_count(F.size(digests))), lambda own: sketch(own))
+
+
+def printed(blocks: Column) -> Column:
     """The sketches of all blocks as text.
 
     A cell is its count, digest and checksum in hexadecimal, or nothing if it
@@ -199,8 +225,12 @@ def fingerprint(digests: Column) -> Column:
     cell = lambda c: F.when(
         (c["n"] != 0) | (c["key"] != 0), F.concat_ws("-", F.hex(c["n"]), F.hex(c["key"]), F.hex(c["check"]))
     ).otherwise("")
-    block = lambda own: F.array_join(F.transform(sketch(own), cell), ".")
-    return F.array_join(F.transform(dealt(digests, block_count(F.size(digests))), block), "/")
+    return F.array_join(F.transform(blocks, lambda own: F.array_join(F.transform(own, cell), ".")), "/")
+
+
+def fingerprint(digests: Column) -> Column:
+    """The printed sketches of a text given by its digests."""
+    return printed(sketches(digests))
 
 
 def read_fingerprint(printed: Column) -> Column:
@@ -233,8 +263,8 @@ def _share(total: Column, apart: Column) -> Column:
     return (total - apart) / (total + apart)
 
 
-def fingerprint_likeness(left: Column, right: Column) -> Column:
-    """``likeness`` of two texts by their printed fingerprints alone; null if they differ in too much."""
+def sketch_likeness(left: Column, right: Column) -> Column:
+    """``likeness`` of two texts by the sketches of their blocks alone; null if they differ in too much."""
 
     def compare(a: Column, b: Column) -> Column:
         blocks = F.least(F.size(a), F.size(b))
@@ -245,7 +275,12 @@ def fingerprint_likeness(left: Column, right: Column) -> Column:
         )
         return _with(apart, lambda d: F.when(d.isNotNull(), _share(members(a) + members(b), d)))
 
-    return _with(F.struct(read_fingerprint(left).alias("a"), read_fingerprint(right).alias("b")), lambda p: compare(p["a"], p["b"]))
+    return _with(F.struct(left.alias("a"), right.alias("b")), lambda p: compare(p["a"], p["b"]))
+
+
+def fingerprint_likeness(left: Column, right: Column) -> Column:
+    """``likeness`` of two texts by their printed fingerprints alone; null if they differ in too much."""
+    return sketch_likeness(read_fingerprint(left), read_fingerprint(right))
 
 
 def differing(left: Column, right: Column) -> Column:
@@ -267,15 +302,13 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def version(digests: Column) -> Column:
-    """``passages, fingerprint`` of a text given by its digests, to be compared with other versions."""
-    return _with(digests, lambda own: F.struct(own.alias("passages"), fingerprint(own).alias("fingerprint")))
+    """``passages, sketches`` of a text given by its digests, to be printed and compared with other versions."""
+    return _with(digests, lambda own: F.struct(own.alias("passages"), sketches(own).alias("sketches")))
 
 
 def version_likeness(left: Column, right: Column) -> Column:
-    """Likeness of two ``version`` columns: by their fingerprints, or by larger sketches of the passages where these get stuck."""
-    return F.coalesce(
-        fingerprint_likeness(left["fingerprint"], right["fingerprint"]), likeness(left["passages"], right["passages"])
-    )
+    """Likeness of two ``version`` columns: by their sketches, or by larger ones of the passages where these get stuck."""
+    return F.coalesce(sketch_likeness(left["sketches"], right["sketches"]), likeness(left["passages"], right["passages"]))
 
 
 def with_fingerprints(docs: DataFrame, versions: dict[str, str]) -> DataFrame:
