@@ -64,7 +64,9 @@ def test_deliveries(spark, sf0001, tmp_path, lines, monkeypatch):
     tables.apply(second, 2)
     check_cleansed(spark, sf0001, tables, first, new_in_second)
 
+    sales = tables.wh.folders("silver", SALES.table)
     report = tables.withdraw(1).collect()
+    assert tables.wh.folders("silver", SALES.table) == [sales[0], sales[2]]  # no other line was written again
     assert all(r["n_after"] == r["n_before"] - r["n_removed"] + r["n_restored"] for r in report)
     check_cleansed(spark, sf0001, tables, new_in_second)
     after = held(tables)
@@ -84,6 +86,12 @@ def check_cleansed(spark, folder, tables, *deliveries):
     assert in_order(tables.wh.read("silver", LOCATIONS.table)) == sorted(rows, key=_key)
 
 
+def test_rows_only_in_one_count_repeats_singly(spark):
+    old, new = (spark.createDataFrame(rows, "a int, b string") for rows in ([(1, None)] * 3 + [(2, "x")], [(1, None), (2, "x"), (2, "x"), (3, "y")]))
+    assert D.rows_only_in_one(old, new) == (2, 2)
+    assert D.rows_only_in_one(old.limit(0), new.limit(0)) == (0, 0)
+
+
 def test_customer_log_replays(spark, sf0001, lines):
     first, second, _ = lines
     state = {(r["cst_id"], c): str(r[c]) if r[c] is not None else None
