@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,18 +58,22 @@ def returning_customers(days: DataFrame, as_of: dt.date, known: bool = True) ->
     same customers at earlier dates, whose three months had passed by then.
     Where nobody had ordered yet at those dates, the chance is given as one
     half.  ``returned`` is NULL unless the outcome is ``known``.
+
+    The chances are computed from the model's coefficients by plain column
+    expressions: the result holds neither the model nor its training data.
     """
     days = days.select("customer_id", "day").distinct()
     vector = VectorAssembler(inputCols=list(HABITS), outputCol="features")
     earlier = [months_before(as_of, RETURN_MONTHS * k) for k in range(1, LEARNED_DATES + 1)]
     past = buying_habits(days.where(F.col("day") < F.lit(as_of)), earlier).checkpoint()
-    now = vector.transform(buying_habits(days, [as_of]))
+    now = buying_habits(days, [as_of])
     if past.isEmpty():
         probability: Column = F.lit(0.5)
     else:
-        model = LogisticRegression(labelCol="label", regParam=1e-4)
-        now = model.fit(vector.transform(past.withColumn("label", F.col("returned").cast("double")))).transform(now)
-        probability = vector_to_array("probability")[1]
+        learner = LogisticRegression(labelCol="label", regParam=1e-4)
+        model = learner.fit(vector.transform(past.withColumn("label", F.col("returned").cast("double"))))
+        weighed = [F.lit(float(w)) * F.col(habit) for w, habit in zip(model.coefficients, HABITS)]
+        probability = 1 - 1 / (1 + F.exp(sum(weighed[1:], weighed[0]) + F.lit(float(model.intercept))))
     returned = F.col("returned") if known else F.lit(None).cast("boolean")
     return now.select("as_of", "customer_id", returned.alias("returned"), probability.alias("probability"))
 

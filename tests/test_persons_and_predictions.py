@@ -84,6 +84,12 @@ def test_chance_depends_on_the_past_alone(spark):
     assert [tuple(r) for r in P.returning_customers(new, as_of).collect()] == [(as_of, 1, False, 0.5)]
 
 
+def test_chances_are_plain_column_expressions(spark):
+    days = [(c, dt.date(2025, 1 + m, 1)) for c in range(20) for m in range(c % 12)]
+    chances = P.returning_customers(spark.createDataFrame(days, "customer_id long, day date"), dt.date(2026, 1, 1))
+    assert "UDF" not in chances._jdf.queryExecution().executedPlan().toString()
+
+
 def test_demand_forecast_beats_last_year(spark, sf001):
     rows = P.forecast_product_demand(spark, sf001).collect()
     units = {(r["product_number"], r["order_month"]): r["units"] for r in P.monthly_units(P.S.silver_sales(spark, sf001)).collect()}
