@@ -21,6 +21,9 @@ from sluice.functions.text import match_key
 #: Largest lookup (in rows) that may be broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
 
+#: Hash buckets that rows are counted in, per shuffle task, to find the keys with many rows.
+BUCKETS_PER_TASK = 16
+
 
 def text_key(df: DataFrame, col: str, out: str) -> DataFrame:
     return df.withColumn(out, match_key(F.col(col)))
@@ -33,13 +36,19 @@ def shuffle_tasks(df: DataFrame) -> int:
 def hot_keys(df: DataFrame, key: str) -> dict:
     """Keys with more rows than a shuffle task's fair share, and over how many tasks to spread each.
 
-    NULL is left out.  A partial aggregate per task keeps the shuffle to
-    one row per key and task, and there are always fewer such keys than
-    shuffle tasks.
+    NULL is left out.  Rows are first counted by hash bucket, a few for each
+    shuffle task, so that of many different keys only those in a crowded
+    bucket are ever shuffled.  There are always fewer hot keys than tasks.
     """
     tasks = shuffle_tasks(df)
-    share = df.count() / tasks
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    keys = df.select(key)
+    bucket = F.when(F.col(key).isNotNull(), F.pmod(F.xxhash64(key), F.lit(BUCKETS_PER_TASK * tasks)))
+    sizes = dict(map(tuple, keys.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1))).collect()))
+    share = sum(sizes.values()) / tasks
+    crowded = [b for b, n in sizes.items() if b is not None and n > share]
+    if not crowded:
+        return {}
+    counts = keys.where(bucket.isin(crowded)).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.where(F.col("_n") > F.lit(share)).select(key, F.ceil(F.col("_n") / F.lit(share)).cast("int"))
     return dict(map(tuple, hot.collect()))
 
@@ -61,6 +70,7 @@ def salted_left_join(
     right_key: str,
     hot: dict,
     extra: Callable[[DataFrame, DataFrame], Column] | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Shuffled left join that spreads hot and NULL keys over several tasks.
 
@@ -68,8 +78,12 @@ def salted_left_join(
     hash of the row, so a retry gives the same one; the right rows of the
     key are copied once per salt.  A NULL key matches nothing, but its rows
     would still meet in one task, so they are spread over all.
+
+    ``spread_by`` names columns that tell rows of one key apart well enough.
+    By default the hash takes all columns, which are then all computed and
+    moved, even those that the result's reader doesn't need.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    row_hash = F.xxhash64(*[F.col(c) for c in spread_by or left.columns])
     parts = F.when(F.col(left_key).isNull(), shuffle_tasks(left)).otherwise(F.col("_parts"))
     l2 = _with_parts(left, left_key, hot).withColumn("_salt", F.pmod(row_hash, parts).cast("int")).drop("_parts")
     every = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
@@ -87,6 +101,8 @@ def lookup_join(
     right_key: str,
     right_rows: int | None = None,
     extra: Callable[[DataFrame, DataFrame], Column] | None = None,
+    counted: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Left join ``left`` to a lookup ``right``; every match gives a row.
 
@@ -95,9 +111,14 @@ def lookup_join(
     the lookup's row count where it is known: up to
     :data:`BROADCAST_MAX_ROWS` the lookup is broadcast, and beyond that hot
     left keys are salted.  Without it Spark chooses.
+
+    Hot keys are found in ``counted``, by default ``left`` itself; where
+    ``left`` comes from a join, its source is cheaper to count.  For
+    ``spread_by`` see :func:`salted_left_join`.
     """
     if right_rows is not None and right_rows > BROADCAST_MAX_ROWS:
-        return salted_left_join(left, right, left_key, right_key, hot_keys(left, left_key), extra=extra)
+        hot = hot_keys(left if counted is None else counted, left_key)
+        return salted_left_join(left, right, left_key, right_key, hot, extra=extra, spread_by=spread_by)
     cond = left[left_key] == right[right_key]
     if extra is not None:
         cond = cond & extra(left, right)

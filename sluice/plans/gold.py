@@ -151,8 +151,10 @@ def build_fact_sales(
     prod = dim_products.select(match_key("product_number").alias("_pn"), "product_key")
     cust = dim_customers.select(F.col("customer_id").alias("_cid"), "customer_key")
     lines = sales.withColumn("_pk", match_key("sls_prd_key"))
-    j = lookup_join(lines, prod, "_pk", "_pn", right_rows=n_products)
-    j = lookup_join(j, cust, "sls_cust_id", "_cid", right_rows=n_customers)
+    j = lookup_join(lines, prod, "_pk", "_pn", right_rows=n_products, spread_by=["sls_ord_num", "sls_cust_id"])
+    j = lookup_join(
+        j, cust, "sls_cust_id", "_cid", right_rows=n_customers, counted=lines, spread_by=["sls_ord_num", "product_key"]
+    )
     return j.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

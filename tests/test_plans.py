@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from sluice.plans import checks, gold, reports, silver
+from sluice.plans import checks, customers_and_baskets, gold, reports, silver
 
 PLANNED = {
     "silver_customers": silver.silver_customers,
@@ -58,3 +59,10 @@ def test_row_level_checks_share_a_scan(spark, sf0001):
     for table, rules in checks.row_rules().items():
         plan = _plan(checks.Q.count_violations(read_raw(spark, sf0001, table), rules))
         assert plan.count("FileScan") == 1
+
+
+def test_large_dimensions_move_only_the_columns_that_are_read(spark, sf0001):
+    star = gold.Star(spark, sf0001)
+    sales = star.silver["crm_sales_details"]
+    fact = gold.build_fact_sales(sales, star.dim_products, star.dim_customers, n_products=10**9, n_customers=10**9)
+    assert "sls_price" not in fact.select("order_date")._jdf.queryExecution().optimizedPlan().toString().split("Relation")[0]
