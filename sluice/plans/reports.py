@@ -98,6 +98,13 @@ def running_total(fact: DataFrame) -> DataFrame:
     )
 
 
+def _sales_by_category(fact: DataFrame, dim_products: DataFrame, *by) -> DataFrame:
+    """``category, *by, total_sales`` of fact rows: summed by product first, so that few rows take the category."""
+    sums = fact.groupBy("product_key", *by).agg(_sum_long("sales_amount").alias("total_sales"))
+    kept = [c for c in sums.columns if c not in ("product_key", "total_sales")]
+    return _with_category(sums, dim_products).groupBy("category", *kept).agg(F.sum("total_sales").alias("total_sales"))
+
+
 def _with_category(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Fact rows with their product's category (NULL when unknown), by a size-checked lookup."""
     dim = dim_products.select(F.col("product_key").alias("_pk"), F.col("category"))
@@ -105,29 +112,15 @@ def _with_category(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
 
 
 def category_by_year(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
-    yearly = (
-        _with_category(fact.where(F.col("order_date").isNotNull()), dim_products)
-        .groupBy("category", F.year("order_date").alias("order_year"))
-        .agg(_sum_long("sales_amount").alias("total_sales"))
-    )
-    prior = yearly.select(
-        F.col("category").alias("_c"),
-        (F.col("order_year") + 1).alias("_y"),
-        F.col("total_sales").alias("prior_year_sales"),
-    )
-    return yearly.join(
-        prior,
-        yearly["category"].eqNullSafe(prior["_c"]) & (yearly["order_year"] == prior["_y"]),
-        "left",
-    ).select("category", "order_year", "total_sales", "prior_year_sales")
+    dated = fact.where(F.col("order_date").isNotNull())
+    yearly = _sales_by_category(dated, dim_products, F.year("order_date").alias("order_year"))
+    # One row per category and year: a window finds the year before without computing the sales twice.
+    year_before = Window.partitionBy("category").orderBy("order_year").rangeBetween(-1, -1)
+    return yearly.select("category", "order_year", "total_sales", F.first("total_sales").over(year_before).alias("prior_year_sales"))
 
 
 def category_share(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
-    per_cat = (
-        _with_category(fact.where(F.col("sales_amount").isNotNull()), dim_products)
-        .groupBy("category")
-        .agg(_sum_long("sales_amount").alias("total_sales"))
-    )
+    per_cat = _sales_by_category(fact.where(F.col("sales_amount").isNotNull()), dim_products)
     # One row per category: the unpartitioned window sees a small table.
     everything = Window.partitionBy()
     return per_cat.select(

@@ -61,6 +61,17 @@ def test_row_level_checks_share_a_scan(spark, sf0001):
         assert plan.count("FileScan") == 1
 
 
+def test_category_report_computes_the_sales_once(spark):
+    year = F.make_date(F.lit(2020) + F.col("id") % 3, F.lit(5), F.lit(1))
+    fact = spark.range(12).select((F.col("id") % 2).alias("product_key"), year.alias("order_date"), F.col("id").alias("sales_amount"))
+    dims = spark.createDataFrame([(0, "x"), (1, None)], "product_key long, category string")
+    report = reports.category_by_year(fact.where("NOT (product_key = 1 AND order_date = '2021-05-01')"), dims)
+    assert _plan(report).count("Range (") == 1
+    assert {tuple(r) for r in report.collect()} == {
+        ("x", 2020, 6, None), ("x", 2021, 14, 6), ("x", 2022, 10, 14), (None, 2020, 12, None), (None, 2022, 16, None),
+    }
+
+
 def test_large_dimensions_move_only_the_columns_that_are_read(spark, sf0001):
     star = gold.Star(spark, sf0001)
     sales = star.silver["crm_sales_details"]
