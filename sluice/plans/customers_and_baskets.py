@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.operators.joins import BROADCAST_MAX_ROWS
 from sluice.operators.ranks import values_at_ranks
 from sluice.plans import gold as G
 from sluice.plans import silver as S
@@ -62,29 +63,37 @@ def customer_segments(fact: DataFrame, dim_customers: DataFrame, as_of: dt.date
 def baskets(sales: DataFrame) -> DataFrame:
     """``order_number, product``: the different products of each order."""
     items = sales.select(F.col("sls_ord_num").alias("order_number"), F.col("sls_prd_key").alias("product"))
-    return items.where("order_number IS NOT NULL AND product IS NOT NULL").distinct()
+    # Dealt by order before repeats go, so that an order's products already lie together when they are paired.
+    return items.where("order_number IS NOT NULL AND product IS NOT NULL").repartition("order_number").distinct()
 
 
 def bought_together(items: DataFrame, part: int = BASKET_PART) -> DataFrame:
     """How often each pair of products shares a basket, and how far that exceeds chance.
 
-    A basket with more than ``part`` products is cut into parts, and each two
-    of its parts are paired by a task of their own, so that one huge order
-    doesn't hold up a single task.
+    Products of one basket meet where the basket lies.  One with more than
+    ``part`` products is cut into parts instead, and each two of its parts are
+    paired by a task of their own, so that one huge order doesn't hold up a
+    single task.
     """
     items = items.checkpoint()
     sizes = items.groupBy("order_number").agg(F.ceil(F.count(F.lit(1)) / part).cast("int").alias("parts"))
     wide = sizes.where("parts > 1")
-    dealt = items.join(wide, "order_number", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    usual = items.join(sizes.where("parts = 1"), "order_number", "left_semi")
+    usual = usual.withColumnRenamed("product", "product_a").join(usual.withColumnRenamed("product", "product_b"), "order_number")
+    dealt = items.join(wide, "order_number")
     own, every = F.pmod(F.xxhash64("product"), F.col("parts")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     a = dealt.select("order_number", F.col("product").alias("product_a"), own.alias("part_a"), every.alias("part_b"))
     b = dealt.select("order_number", F.col("product").alias("product_b"), every.alias("part_a"), own.alias("part_b"))
-    pairs = a.join(b, ["order_number", "part_a", "part_b"]).where("product_a < product_b")
+    cut = a.join(b, ["order_number", "part_a", "part_b"])
+    pairs = usual.select("product_a", "product_b").union(cut.select("product_a", "product_b")).where("product_a < product_b")
     together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders"))
 
     n_baskets = sizes.count()
     sold = items.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
-    named = together.join(sold.toDF("product_a", "orders_a"), "product_a").join(sold.toDF("product_b", "orders_b"), "product_b")
+    n_sold = sold.count()
+    # There are far more pairs than products, so pairs stay where they are if the products fit every executor.
+    lookup = F.broadcast(sold) if n_sold <= BROADCAST_MAX_ROWS else sold
+    named = together.join(lookup.toDF("product_a", "orders_a"), "product_a").join(lookup.toDF("product_b", "orders_b"), "product_b")
     lift = F.col("n_orders").cast("double") * n_baskets / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return named.select("product_a", "product_b", "n_orders", "orders_a", "orders_b", lift.alias("lift"))
 

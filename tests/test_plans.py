@@ -61,6 +61,20 @@ def test_row_level_checks_share_a_scan(spark, sf0001):
         assert plan.count("FileScan") == 1
 
 
+@pytest.fixture
+def unsized(spark):
+    """Spark broadcasts nothing on its own, as with tables too large for that."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_pairs_of_products_stay_in_place_to_take_their_totals(spark, unsized):
+    items = spark.createDataFrame([("o1", "a"), ("o1", "b"), ("o2", "a")], "order_number string, product string")
+    assert _plan(customers_and_baskets.bought_together(items)).count("BroadcastHashJoin") == 2
+
+
 def test_category_report_computes_the_sales_once(spark):
     year = F.make_date(F.lit(2020) + F.col("id") % 3, F.lit(5), F.lit(1))
     fact = spark.range(12).select((F.col("id") % 2).alias("product_key"), year.alias("order_date"), F.col("id").alias("sales_amount"))
