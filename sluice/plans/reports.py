@@ -344,7 +344,7 @@ def approx_heavy_products(spark: SparkSession, folder: str) -> DataFrame:
 # -- product versions in force ----------------------------------------------------
 
 
-def with_version_in_force(sales: DataFrame, products: DataFrame) -> DataFrame:
+def with_version_in_force(sales: DataFrame, products: DataFrame, n_versions: int | None = None) -> DataFrame:
     """Cleansed sales lines with the product version in force on their order date.
 
     A version is in force from its start through its end date (open when
@@ -352,7 +352,8 @@ def with_version_in_force(sales: DataFrame, products: DataFrame) -> DataFrame:
     spaces; a number current under two category prefixes matches twice.
     Lines without an order date or a version in force keep NULL version
     columns.  The versions are a size-checked lookup keyed by product
-    number, with the date range as an extra join condition.
+    number, with the date range as an extra join condition; ``n_versions``
+    is their number where it is known.
     """
     lines = sales.withColumn("_pk", match_key("sls_prd_key"))
     versions = products.select(
@@ -368,7 +369,7 @@ def with_version_in_force(sales: DataFrame, products: DataFrame) -> DataFrame:
         d = left["sls_order_dt"]
         return (d >= right["version_start"]) & (right["_version_end"].isNull() | (d <= right["_version_end"]))
 
-    joined = lookup_join(lines, versions, "_pk", "_vk", extra=in_force)
+    joined = lookup_join(lines, versions, "_pk", "_vk", right_rows=n_versions, extra=in_force, spread_by=["sls_ord_num", "sls_cust_id"])
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_prd_key").alias("product_number"),
@@ -407,7 +408,9 @@ def margin_by_month(lines: DataFrame) -> DataFrame:
 
 def sales_with_product_version(spark: SparkSession, folder: str) -> DataFrame:
     star = G.Star(spark, folder)
-    return with_version_in_force(star.silver["crm_sales_details"], star.silver["crm_prd_info"])
+    # Cleansing keeps every product version, and the raw table's files state their number of rows.
+    n_versions = star.raw["crm_prd_info"].count()
+    return with_version_in_force(star.silver["crm_sales_details"], star.silver["crm_prd_info"], n_versions)
 
 
 def report_margin_monthly(spark: SparkSession, folder: str) -> DataFrame:
