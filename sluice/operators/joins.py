@@ -160,7 +160,13 @@ def missing_references(child: DataFrame, col: Column, parent_keys: DataFrame, pa
     return keyed.join(distinct_parents, F.col("_ck") == F.col("_pk"), "left_anti").drop("_ck")
 
 
-def orphan_rows(fact: DataFrame, key: str, dim: DataFrame, dim_key: str) -> DataFrame:
-    """Fact rows whose key matches no dimension row; NULL keys included."""
+def orphan_rows(fact: DataFrame, key: str, dim: DataFrame, dim_key: str, dim_rows: int | None = None) -> DataFrame:
+    """Fact rows whose key matches no dimension row; NULL keys included.
+
+    ``dim_rows`` is the dimension's row count where it is known: within
+    :data:`BROADCAST_MAX_ROWS` its keys are broadcast and no fact row moves.
+    """
     keys = dim.select(F.col(dim_key).alias("_dk")).where(F.col("_dk").isNotNull()).distinct()
+    if dim_rows is not None and dim_rows <= BROADCAST_MAX_ROWS:
+        keys = F.broadcast(keys)
     return fact.join(keys, fact[key] == keys["_dk"], "left_anti")

@@ -171,12 +171,12 @@ def current_product_repeats(products: DataFrame, categories: DataFrame) -> DataF
     )
 
 
-def facts_without_product(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
-    return orphan_rows(fact, "product_key", dim_products, "product_key").select(*G.FACT_COLUMNS)
+def facts_without_product(fact: DataFrame, dim_products: DataFrame, n_products: int | None = None) -> DataFrame:
+    return orphan_rows(fact, "product_key", dim_products, "product_key", n_products).select(*G.FACT_COLUMNS)
 
 
-def facts_without_customer(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    return orphan_rows(fact, "customer_key", dim_customers, "customer_key").select(*G.FACT_COLUMNS)
+def facts_without_customer(fact: DataFrame, dim_customers: DataFrame, n_customers: int | None = None) -> DataFrame:
+    return orphan_rows(fact, "customer_key", dim_customers, "customer_key", n_customers).select(*G.FACT_COLUMNS)
 
 
 def repaired_sales_mismatch(silver_sales: DataFrame) -> DataFrame:
@@ -239,8 +239,8 @@ def checks_over_rows(star: G.Star, raw: dict[str, DataFrame]) -> dict[str, DataF
             s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]
         ),
         "check_current_product_repeats": current_product_repeats(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
-        "check_facts_without_product": facts_without_product(star.fact_sales, star.dim_products),
-        "check_facts_without_customer": facts_without_customer(star.fact_sales, star.dim_customers),
+        "check_facts_without_product": facts_without_product(star.fact_sales, star.dim_products, star.n_products),
+        "check_facts_without_customer": facts_without_customer(star.fact_sales, star.dim_customers, star.n_customers),
     }
 
 
@@ -362,12 +362,12 @@ def check_current_product_repeats(spark: SparkSession, folder: str) -> DataFrame
 
 def check_facts_without_product(spark: SparkSession, folder: str) -> DataFrame:
     star = G.Star(spark, folder)
-    return facts_without_product(star.fact_sales, star.dim_products)
+    return facts_without_product(star.fact_sales, star.dim_products, star.n_products)
 
 
 def check_facts_without_customer(spark: SparkSession, folder: str) -> DataFrame:
     star = G.Star(spark, folder)
-    return facts_without_customer(star.fact_sales, star.dim_customers)
+    return facts_without_customer(star.fact_sales, star.dim_customers, star.n_customers)
 
 
 def check_customers_without_erp(spark: SparkSession, folder: str) -> DataFrame:

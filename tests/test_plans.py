@@ -74,6 +74,10 @@ def test_product_versions_are_broadcast_by_their_known_number(spark, sf0001, uns
     assert "SortMergeJoin" not in _plan(reports.sales_with_product_version(spark, sf0001))
 
 
+def test_facts_stay_in_place_to_find_those_without_product(spark, sf0001, unsized):
+    assert "SortMergeJoin" not in _plan(checks.check_facts_without_product(spark, sf0001))
+
+
 def test_pairs_of_products_stay_in_place_to_take_their_totals(spark, unsized):
     items = spark.createDataFrame([("o1", "a"), ("o1", "b"), ("o2", "a")], "order_number string, product string")
     assert _plan(customers_and_baskets.bought_together(items)).count("BroadcastHashJoin") == 2
