@@ -96,8 +96,9 @@ def source_tilt(cells: Column, target: Column, cap: float) -> Column:
 def balanced_rates(words: DataFrame, targets: DataFrame, cap: float = MAX_COPIES, steps: int = LANGUAGE_STEPS) -> DataFrame:
     """``source, lang, rate`` from ``source, lang, words`` and ``source, source_size, target``.
 
-    A source without words has rate 0.  The tables hold a row for each
-    language of a source, whatever the number of documents.
+    A source without words has rate 0, and one whose target takes all it may
+    give has rate ``cap``.  The tables hold a row for each language of a
+    source, whatever the number of documents.
     """
     own = targets.select(F.col("source").alias("own"), F.col("target").cast("double").alias("target"))
     cells = stored(
@@ -113,9 +114,12 @@ def balanced_rates(words: DataFrame, targets: DataFrame, cap: float = MAX_COPIES
     def rates(tilts: DataFrame) -> DataFrame:
         tilted = cells.join(tilts.select("of", "tilt"), F.col("of").eqNullSafe(F.col("lang")))
         sources = tilted.groupBy("source").agg(F.first("target").alias("target"), F.collect_list(F.struct("lang", "words", "tilt")).alias("cells"))
-        solved = sources.select("source", "target", "cells", source_tilt(F.col("cells"), F.col("target"), float(cap)).alias("x"))
-        rate = F.when(F.col("target") > 0, F.least(F.lit(float(cap)), F.exp(F.col("x") + F.col("tilt")))).otherwise(0.0)
-        return solved.select("source", "target", "x", F.inline("cells")).select("source", "lang", "words", rate.alias("rate"))
+        most = F.aggregate("cells", F.lit(0.0), lambda total, c: total + c["words"]) * float(cap)
+        tilt = source_tilt(F.col("cells"), F.col("target"), float(cap))
+        solved = sources.select("source", "target", most.alias("most"), tilt.alias("x"), "cells")
+        below = F.least(F.lit(float(cap)), F.exp(F.col("x") + F.col("tilt")))
+        rate = F.when(F.col("target") <= 0, 0.0).when(F.col("target") >= F.col("most"), float(cap)).otherwise(below)
+        return solved.select("source", "target", "most", "x", F.inline("cells")).select("source", "lang", "words", rate.alias("rate"))
 
     for _ in range(steps):
         given = F.col("words") * F.col("rate")
