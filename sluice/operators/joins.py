@@ -71,6 +71,7 @@ def salted_left_join(
     hot: dict,
     extra: Callable[[DataFrame, DataFrame], Column] | None = None,
     spread_by: Sequence[str] = (),
+    one_each: bool = False,
 ) -> DataFrame:
     """Shuffled left join that spreads hot and NULL keys over several tasks.
 
@@ -82,12 +83,17 @@ def salted_left_join(
     ``spread_by`` names columns that tell rows of one key apart well enough.
     By default the hash takes all columns, which are then all computed and
     moved, even those that the result's reader doesn't need.
+
+    With ``one_each`` a left row meets one right row of its key at most: the
+    one with the smallest values, column by column.
     """
     row_hash = F.xxhash64(*[F.col(c) for c in spread_by or left.columns])
     parts = F.when(F.col(left_key).isNull(), shuffle_tasks(left)).otherwise(F.col("_parts"))
     l2 = _with_parts(left, left_key, hot).withColumn("_salt", F.pmod(row_hash, parts).cast("int")).drop("_parts")
     every = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
     r2 = _with_parts(right, right_key, hot).withColumn("_salt", every).drop("_parts")
+    if one_each:
+        r2 = r2.groupBy(right_key, "_salt").agg(*[F.min(c).alias(c) for c in right.columns if c != right_key])
     cond = (l2[left_key] == r2[right_key]) & (l2["_salt"] == r2["_salt"])
     if extra is not None:
         cond = cond & extra(l2, r2)
@@ -126,6 +132,39 @@ def lookup_join(
     return left.join(lookup, cond, "left").drop(right[right_key])
 
 
+def value_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    value: str,
+    right_rows: int,
+    spread_by: Sequence[str],
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """Left join that adds one column, ``value``, of a lookup of known size; every match gives a row.
+
+    A lookup too large for a broadcast is taken apart.  The rows of its few
+    repeated keys are broadcast, which multiplies the left rows where they
+    stand.  All other keys are unique, so where nobody reads ``value``, Spark
+    leaves their join out, and no left row is moved.
+    """
+    right = right.select(right_key, value)
+    if right_rows <= BROADCAST_MAX_ROWS:
+        return lookup_join(left, right, left_key, right_key, right_rows=right_rows)
+    each = F.struct(F.col(value).alias("_value"))  # a list of plain values would lose those that are NULL
+    found = right.where(F.col(right_key).isNotNull()).groupBy(right_key).agg(F.collect_list(each).alias("_rows"))
+    repeats = found.where(F.size("_rows") > 1).select(F.col(right_key).alias("_again"), F.inline("_rows")).checkpoint()
+    n_repeats = repeats.count()
+    hot = hot_keys(left if counted is None else counted, left_key)
+    if n_repeats > BROADCAST_MAX_ROWS:
+        return salted_left_join(left, right, left_key, right_key, hot, spread_by=spread_by)
+    marked = left.join(F.broadcast(repeats), F.col(left_key) == F.col("_again"), "left")
+    joined = salted_left_join(marked, right, left_key, right_key, hot, spread_by=spread_by, one_each=True)
+    found_value = F.when(F.col("_again").isNotNull(), F.col("_value")).otherwise(F.col(value))
+    return joined.withColumn(value, found_value).drop("_again", "_value")
+
+
 def enrich(
     df: DataFrame,
     lookups: Sequence[tuple[DataFrame, str, str]],

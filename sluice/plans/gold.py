@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.text import UNKNOWN, match_key
 from sluice.operators.cleanse import current_rows
-from sluice.operators.joins import enrich, lookup_join
+from sluice.operators.joins import enrich, lookup_join, value_join
 from sluice.operators.keys import gap_free_key_counted
 from sluice.plans import silver as S
 from sluice.sources.tables import read_all_raw
@@ -152,9 +152,11 @@ def build_fact_sales(
     cust = dim_customers.select(F.col("customer_id").alias("_cid"), "customer_key")
     lines = sales.withColumn("_pk", match_key("sls_prd_key"))
     j = lookup_join(lines, prod, "_pk", "_pn", right_rows=n_products, spread_by=["sls_ord_num", "sls_cust_id"])
-    j = lookup_join(
-        j, cust, "sls_cust_id", "_cid", right_rows=n_customers, counted=lines, spread_by=["sls_ord_num", "product_key"]
-    )
+    if n_customers is None:
+        j = lookup_join(j, cust, "sls_cust_id", "_cid")
+    else:
+        spread_by = ["sls_ord_num", "product_key"]
+        j = value_join(j, cust, "sls_cust_id", "_cid", "customer_key", n_customers, spread_by, counted=lines)
     return j.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

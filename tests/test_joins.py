@@ -91,3 +91,16 @@ def test_null_probe_keys_are_spread_but_never_match(spark):
     salted = J.salted_left_join(left, right, "k", "rk", hot={})
     plain = left.join(right, left["k"] == right["rk"], "left").drop("rk")
     assert _rows(salted) == _rows(plain)
+
+
+def test_lines_stay_in_place_where_no_customer_key_is_read(spark, monkeypatch):
+    """Repeated keys still multiply the lines, also those whose value is NULL."""
+    monkeypatch.setattr(J, "BROADCAST_MAX_ROWS", 5)
+    left = spark.createDataFrame([(k, n) for n, k in enumerate([1, 1, 2, 3, 4, None, 9] * 20)], "k long, n long")
+    right = spark.createDataFrame([(1, 10), (2, 20), (2, None), (3, None), (4, 40), (None, 50)], "rk long, v long")
+    joined = J.value_join(left, right, "k", "rk", "v", right_rows=6, spread_by=["n"])
+    plain = left.join(right, left["k"] == right["rk"], "left").drop("rk")
+    assert _rows(joined.select("k", "n", "v")) == _rows(plain)
+    assert _rows(joined.select("n")) == _rows(plain.select("n"))
+    assert "_salt" in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" not in joined.select("n")._jdf.queryExecution().optimizedPlan().toString()
