@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from sluice.functions.util import as_col
 
+#: Days of each month in a leap year.
+MONTH_LENGTHS = (31, 29, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
+
 
 def int_to_date(c: Column | str, strict: bool = False) -> Column:
     """Read a ``yyyyMMdd`` integer as a date.
@@ -18,18 +21,21 @@ def int_to_date(c: Column | str, strict: bool = False) -> Column:
     give NULL.  With ``strict=True`` an impossible 8-character value
     raises instead.
 
-    The value is split arithmetically and checked against the length of
-    its month, so no text formatting or parsing runs per row.
+    The value is split arithmetically and checked against the length of its
+    month, so no text formatting or parsing runs per row.  The expression is
+    kept short: Java never compiles a method of over 8,000 bytes, and a report
+    reads several dates in one.
     """
     v = as_col(c)
     year = F.call_function("div", v, F.lit(10000))
-    month = F.pmod(F.call_function("div", v, F.lit(100)), F.lit(100))
-    day = F.pmod(v, F.lit(100))
+    month = F.call_function("div", v % 10000, F.lit(100)).cast("int")
+    day = v % 100
     eight_digits = v.between(10_000_000, 99_999_999)
-    month_ok = month.between(1, 12)
-    # Only built when the month is valid, so the first of the month exists.
-    month_length = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
-    valid = F.when(month_ok, day.between(F.lit(1), month_length)).otherwise(F.lit(False))
+    longest = F.get(F.array(*[F.lit(n) for n in MONTH_LENGTHS]), month - 1)  # NULL for an impossible month
+    # 29 February is only there in years divisible by 4, but not by 100 unless by 400.
+    is_leap_day = lambda years: v % (10_000 * years) == 229
+    missing_leap_day = is_leap_day(1) & (~is_leap_day(4) | (is_leap_day(100) & ~is_leap_day(400)))
+    valid = (day >= 1) & (day <= longest) & ~missing_leap_day
     parsed = F.when(valid, F.make_date(year, month, day))
     if strict:
         bad = F.raise_error(F.concat(F.lit("impossible yyyyMMdd date: "), v.cast("string")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,3 +101,17 @@ def test_large_dimensions_move_only_the_columns_that_are_read(spark, sf0001):
     sales = star.silver["crm_sales_details"]
     fact = gold.build_fact_sales(sales, star.dim_products, star.dim_customers, n_products=10**9, n_customers=10**9)
     assert "sls_price" not in fact.select("order_date")._jdf.queryExecution().optimizedPlan().toString().split("Relation")[0]
+
+
+def test_lead_times_are_computed_in_methods_that_java_compiles(spark, sf0001):
+    """Methods of over 8,000 bytes are interpreted, which takes several times as long."""
+    star = gold.Star(spark, sf0001)
+    sales = star.silver["crm_sales_details"]
+    fact = gold.build_fact_sales(sales, star.dim_products, star.dim_customers, n_products=star.n_products, n_customers=10**9)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+        code = reports.lead_times(fact)._jdf.queryExecution().explainString(mode)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
