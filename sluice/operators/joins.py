@@ -85,15 +85,17 @@ def salted_left_join(
     moved, even those that the result's reader doesn't need.
 
     With ``one_each`` a left row meets one right row of its key at most: the
-    one with the smallest values, column by column.
+    one with the smallest values, column by column.  A task then looks its left
+    rows up in a table of its share of the keys, and never sorts them.
     """
     row_hash = F.xxhash64(*[F.col(c) for c in spread_by or left.columns])
     parts = F.when(F.col(left_key).isNull(), shuffle_tasks(left)).otherwise(F.col("_parts"))
-    l2 = _with_parts(left, left_key, hot).withColumn("_salt", F.pmod(row_hash, parts).cast("int")).drop("_parts")
+    salt = F.when(parts > 1, F.pmod(row_hash, parts).cast("int")).otherwise(0)  # few rows need their hash
+    l2 = _with_parts(left, left_key, hot).withColumn("_salt", salt).drop("_parts")
     every = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
     r2 = _with_parts(right, right_key, hot).withColumn("_salt", every).drop("_parts")
     if one_each:
-        r2 = r2.groupBy(right_key, "_salt").agg(*[F.min(c).alias(c) for c in right.columns if c != right_key])
+        r2 = r2.groupBy(right_key, "_salt").agg(*[F.min(c).alias(c) for c in right.columns if c != right_key]).hint("shuffle_hash")
     cond = (l2[left_key] == r2[right_key]) & (l2["_salt"] == r2["_salt"])
     if extra is not None:
         cond = cond & extra(l2, r2)

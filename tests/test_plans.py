@@ -103,6 +103,14 @@ def test_large_dimensions_move_only_the_columns_that_are_read(spark, sf0001):
     assert "sls_price" not in fact.select("order_date")._jdf.queryExecution().optimizedPlan().toString().split("Relation")[0]
 
 
+def test_lines_are_not_sorted_to_meet_a_large_dimension(spark, sf0001, unsized):
+    star = gold.Star(spark, sf0001)
+    sales = star.silver["crm_sales_details"]
+    fact = gold.build_fact_sales(sales, star.dim_products, star.dim_customers, n_products=star.n_products, n_customers=10**9)
+    plan = _plan(fact)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_lead_times_are_computed_in_methods_that_java_compiles(spark, sf0001):
     """Methods of over 8,000 bytes are interpreted, which takes several times as long."""
     star = gold.Star(spark, sf0001)
