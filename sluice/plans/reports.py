@@ -190,21 +190,16 @@ def cohorts(fact: DataFrame) -> DataFrame:
         .select("customer_key", month_start("order_date").alias("month"))
         .distinct()
     )
-    first = active.groupBy("customer_key").agg(F.min("month").alias("cohort_month"))
-    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    # A customer has a row a month at most, so windows find the first month without computing the sales twice.
+    cohort = F.min("month").over(Window.partitionBy("customer_key"))
     per_month = (
-        active.join(first, "customer_key")
-        .select(
-            "customer_key",
-            "cohort_month",
-            F.months_between("month", "cohort_month").cast("int").alias("months_since"),
-        )
-        .groupBy("cohort_month", "months_since")
+        active.select("month", cohort.alias("cohort_month"))
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
         .agg(F.count(F.lit(1)).alias("n_customers"))
     )
-    return per_month.join(sizes, "cohort_month").select(
-        "cohort_month", "months_since", "n_customers", "cohort_size"
-    )
+    # Everyone in a cohort bought in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("n_customers"))).over(Window.partitionBy("cohort_month"))
+    return per_month.select("cohort_month", "months_since", "n_customers", size.alias("cohort_size"))
 
 
 def layer_reconciliation(raw_sales: DataFrame, silver_sales: DataFrame, fact: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
@@ -111,6 +112,17 @@ def test_lines_are_not_sorted_to_meet_a_large_dimension(spark, sf0001, unsized):
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_cohorts_compute_the_sales_once(spark):
+    month = F.make_date(F.lit(2020), F.lit(1) + F.col("id") % 4, F.lit(9))
+    fact = spark.range(10).select((F.col("id") % 3).alias("customer_key"), month.alias("order_date"))
+    report = reports.cohorts(fact.where("NOT (customer_key = 1 AND order_date < '2020-02-01')"))
+    assert _plan(report).count("Range (") == 1
+    jan, feb = dt.date(2020, 1, 1), dt.date(2020, 2, 1)
+    assert {tuple(r) for r in report.collect()} == {
+        (jan, 0, 2, 2), (jan, 1, 2, 2), (jan, 2, 2, 2), (jan, 3, 1, 2), (feb, 0, 1, 1), (feb, 2, 1, 1),
+    }
+
+
 def test_lead_times_are_computed_in_methods_that_java_compiles(spark, sf0001):
     """Methods of over 8,000 bytes are interpreted, which takes several times as long."""
     star = gold.Star(spark, sf0001)
