@@ -7,6 +7,7 @@ date can be held against what then happened.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -14,6 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.operators.joins import shuffle_tasks
 from sluice.plans import silver as S
 
 #: Months within which a customer returns or not.
@@ -25,6 +27,9 @@ FORECAST_YEARS = (1, 2, 3, 5)
 
 HABITS = ("orders", "recent_orders", "days_away", "days_known")
 
+#: Sales lines for each task that finds the days on which customers bought.
+LINES_PER_TASK = 500_000
+
 
 def months_before(day: dt.date, months: int) -> dt.date:
     """The first of the month, ``months`` before that of ``day``."""
@@ -32,23 +37,42 @@ def months_before(day: dt.date, months: int) -> dt.date:
     return dt.date(year, month + 1, 1)
 
 
+def buying_days(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """``customer_id, day``: the different days with sales lines (same columns) of each of the ``customers``.
+
+    More lines are dealt over more tasks, so that the memory of one doesn't
+    grow with them.  A customer's lines are first spread by day; what is left
+    of them then lies together, which the steps after this one make use of.
+    """
+    tasks = max(shuffle_tasks(sales), math.ceil(sales.count() / LINES_PER_TASK))
+    known = sales.where("customer_id IS NOT NULL AND day IS NOT NULL")
+    days = known.repartition(tasks, "customer_id", "day").distinct().repartition(tasks, "customer_id")
+    return days.join(customers.distinct().hint("shuffle_hash"), "customer_id", "left_semi")
+
+
 def buying_habits(days: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
     """Each customer's habits as of each date, from the days (``customer_id, day``) before it, and whether they returned.
 
-    Counts and days are given as logarithms.  One pass serves all dates.
+    Counts and days are given as logarithms.  One pass serves all dates, and a
+    customer's habits as of all of them are gathered in one row.
     """
-    as_of = F.explode(F.array(*[F.lit(d) for d in dates])).alias("as_of")
-    seen = days.select("customer_id", "day", as_of).where(F.col("day") < F.add_months("as_of", RETURN_MONTHS))
-    before = F.col("day") < F.col("as_of")
+    day = F.col("day")
     count = lambda condition: F.count(F.when(condition, 1))
-    habits = seen.groupBy("as_of", "customer_id").agg(
-        F.log1p(count(before)).alias("orders"),
-        F.log1p(count(before & (F.col("day") >= F.add_months("as_of", -12)))).alias("recent_orders"),
-        F.log1p(F.date_diff("as_of", F.max(F.when(before, F.col("day"))))).alias("days_away"),
-        F.log1p(F.date_diff("as_of", F.min("day"))).alias("days_known"),
-        (count(~before) > 0).alias("returned"),
-    )
-    return habits.where("days_away IS NOT NULL")  # others had not ordered yet
+
+    def habits(date: dt.date) -> Column:
+        as_of = F.lit(date)
+        before = day < as_of
+        return F.struct(
+            as_of.alias("as_of"),
+            F.log1p(count(before)).alias("orders"),
+            F.log1p(count(before & (day >= F.add_months(as_of, -12)))).alias("recent_orders"),
+            F.log1p(F.date_diff(as_of, F.max(F.when(before, day)))).alias("days_away"),
+            F.log1p(F.date_diff(as_of, F.min(F.when(before, day)))).alias("days_known"),
+            (count(~before & (day < F.add_months(as_of, RETURN_MONTHS))) > 0).alias("returned"),
+        )
+
+    customers = days.groupBy("customer_id").agg(F.array(*[habits(date) for date in dates]).alias("habits"))
+    return customers.select("customer_id", F.inline("habits")).where("days_away IS NOT NULL")  # others had not ordered yet
 
 
 def returning_customers(days: DataFrame, as_of: dt.date, known: bool = True) -> DataFrame:
@@ -128,7 +152,7 @@ def predict_returning_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Chances that customers order again in the coming three months, and the same for the three months before."""
     sales = S.silver_sales(spark, folder).select(F.col("sls_cust_id").alias("customer_id"), F.col("sls_order_dt").alias("day"))
     customers = S.silver_customers(spark, folder).select(F.col("cst_id").alias("customer_id"))
-    days = sales.where("day IS NOT NULL").distinct().join(customers, "customer_id", "left_semi").checkpoint()
+    days = buying_days(sales, customers).checkpoint()
     coming = months_before(S.AS_OF, 0)
     return returning_customers(days, months_before(coming, RETURN_MONTHS)).unionByName(returning_customers(days, coming, known=False))
 

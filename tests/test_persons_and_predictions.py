@@ -84,6 +84,16 @@ def test_chance_depends_on_the_past_alone(spark):
     assert [tuple(r) for r in P.returning_customers(new, as_of).collect()] == [(as_of, 1, False, 0.5)]
 
 
+def test_more_lines_are_dealt_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(P, "LINES_PER_TASK", 10)
+    day = F.date_add(F.lit(dt.date(2026, 1, 1)), (F.col("id") % 7).cast("int"))
+    sales = spark.range(200).select(F.when(F.col("id") % 5 > 0, F.col("id") % 5).alias("customer_id"), day.alias("day"))
+    customers = spark.createDataFrame([(1,), (2,), (2,), (None,)], "customer_id long")
+    days = P.buying_days(sales, customers)
+    assert days.rdd.getNumPartitions() == 20
+    assert sorted(map(tuple, days.collect())) == [(c, dt.date(2026, 1, 1 + d)) for c in (1, 2) for d in range(7)]
+
+
 def test_chances_are_plain_column_expressions(spark):
     days = [(c, dt.date(2025, 1 + m, 1)) for c in range(20) for m in range(c % 12)]
     chances = P.returning_customers(spark.createDataFrame(days, "customer_id long, day date"), dt.date(2026, 1, 1))
