@@ -345,3 +345,14 @@ def test_archives_round_trip(spark, tmp_path):
         assert got[i]["refers_to"] == first and got[i]["record_type"] == ("revisit" if first else "response")
         assert got[i]["payload"] == (None if first else data)
     assert warc.read_archives(warc.normalise_archives(warc.export_pages(warc.with_revisits(pages.limit(0)), f"{tmp_path}/e"), f"{tmp_path}/f"), f"{tmp_path}/f").count() == 0
+
+
+def test_suffixes_are_tied_where_whole_windows_are_equal():
+    rng = random.Random(8)
+    for length in (9, 16, 17, 100):
+        text = bytes(rng.choice(b"ab") for _ in range(150))  # made up for the test
+        data = text + b"c" + text[20:140] + b"d" + text[:length] + b"e"
+        strings = [data[i : i + length] for i in range(len(data) - length + 1)]
+        tied = repeated_passages.tied_suffixes(repeated_passages.words_at(data + bytes(7), ">"), len(data), length)
+        whole = sorted(i for i in tied.tolist() if i < len(strings))
+        assert whole == [i for i, s in enumerate(strings) if strings.count(s) > 1]
