@@ -21,6 +21,10 @@ from sluice.functions.text import match_key
 #: Largest lookup (in rows) that may be broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
 
+#: A row of a packed lookup holds up to 64 neighbouring keys, one for each bit of a ``bigint``, and takes
+#: the memory of so many rows of a plain lookup.
+PACKED_ROW = 6
+
 #: Hash buckets that rows are counted in, per shuffle task, to find the keys with many rows.
 BUCKETS_PER_TASK = 16
 
@@ -149,7 +153,9 @@ def value_join(
     A lookup too large for a broadcast is taken apart.  The rows of its few
     repeated keys are broadcast, which multiplies the left rows where they
     stand.  All other keys are unique, so where nobody reads ``value``, Spark
-    leaves their join out, and no left row is moved.
+    leaves their join out, and no left row is moved.  Nor is one where whole
+    numbers as keys lie so close together that they fit a broadcast once they
+    are packed (see :func:`packed`).
     """
     right = right.select(right_key, value)
     if right_rows <= BROADCAST_MAX_ROWS:
@@ -157,16 +163,58 @@ def value_join(
     each = F.struct(F.col(value).alias("_value"))  # a list of plain values would lose those that are NULL
     found = right.where(F.col(right_key).isNotNull()).groupBy(right_key).agg(F.collect_list(each).alias("_rows"))
     repeats = found.where(F.size("_rows") > 1).select(F.col(right_key).alias("_again"), F.inline("_rows")).checkpoint()
-    n_repeats = repeats.count()
-    hot = hot_keys(left if counted is None else counted, left_key)
-    if n_repeats > BROADCAST_MAX_ROWS:
+    if repeats.count() > BROADCAST_MAX_ROWS:
+        hot = hot_keys(left if counted is None else counted, left_key)
         return salted_left_join(left, right, left_key, right_key, hot, spread_by=spread_by)
     marked = left.join(F.broadcast(repeats), F.col(left_key) == F.col("_again"), "left")
-    joined = salted_left_join(marked, right, left_key, right_key, hot, spread_by=spread_by, one_each=True)
+    joined = packed_left_join(marked, right, left_key, right_key, value)
+    if joined is None:
+        hot = hot_keys(left if counted is None else counted, left_key)
+        joined = salted_left_join(marked, right, left_key, right_key, hot, spread_by=spread_by, one_each=True)
     found_value = F.when(F.col("_again").isNotNull(), F.col("_value")).otherwise(F.col(value))
     return joined.withColumn(value, found_value).drop("_again", "_value")
 
 
+def _place(key: str) -> Column:
+    """A key's place among the 64 of its block."""
+    return F.col(key).bitwiseAND(63).cast("int")
+
+
+def _bits(n: int, key: str) -> Column:
+    return F.call_function("shiftleft", F.lit(n).cast("long"), _place(key))
+
+
+def packed(lookup: DataFrame, key: str, value: str, least: int) -> DataFrame:
+    """A lookup between whole numbers with one row for each block of 64 neighbouring keys that has any.
+
+    ``_held`` has a bit for each key that exists, and ``_values`` their values
+    in the order of the keys, less ``least``.  Of a repeated key the smallest
+    value is kept.
+    """
+    one = lookup.where(F.col(key).isNotNull()).groupBy(key).agg((F.min(value) - least).cast("int").alias("value"))
+    return one.groupBy(F.shiftright(key, 6).alias("_block")).agg(
+        F.bit_or(_bits(1, key)).alias("_held"),
+        F.array_sort(F.collect_list(F.struct(_place(key).alias("place"), "value")))["value"].alias("_values"),
+    )
+
+
+def packed_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, value: str) -> DataFrame | None:
+    """``left`` with the ``value`` of its key, from a :func:`packed` broadcast; None if ``right`` can't be packed well enough."""
+    if {left.schema[left_key].dataType, *(f.dataType for f in right.schema)} != {T.LongType()}:
+        return None
+    least, most = right.agg(F.min(value), F.max(value)).first()
+    if least is None or most - least >= 2**31:
+        return None
+    blocks = packed(right, right_key, value, least).checkpoint()
+    if blocks.count() * PACKED_ROW > BROADCAST_MAX_ROWS:
+        return None
+    blocks = blocks.dropDuplicates(["_block"])  # there are none, but only so does Spark know it and leave out a join that nobody reads
+    joined = left.join(F.broadcast(blocks), F.shiftright(left_key, 6) == F.col("_block"), "left")
+    before = F.bit_count(F.col("_held").bitwiseAND(F.bitwise_not(_bits(-1, left_key))))
+    held = F.col("_held").bitwiseAND(_bits(1, left_key)) != 0
+    return joined.withColumn(value, F.when(held, F.get("_values", before) + F.lit(least).cast("long"))).drop(*blocks.columns)
+
+
 def enrich(
     df: DataFrame,
     lookups: Sequence[tuple[DataFrame, str, str]],

@@ -151,7 +151,10 @@ def build_fact_sales(
     prod = dim_products.select(match_key("product_number").alias("_pn"), "product_key")
     cust = dim_customers.select(F.col("customer_id").alias("_cid"), "customer_key")
     lines = sales.withColumn("_pk", match_key("sls_prd_key"))
-    j = lookup_join(lines, prod, "_pk", "_pn", right_rows=n_products, spread_by=["sls_ord_num", "sls_cust_id"])
+    if n_products is None:
+        j = lookup_join(lines, prod, "_pk", "_pn")
+    else:
+        j = value_join(lines, prod, "_pk", "_pn", "product_key", n_products, ["sls_ord_num", "sls_cust_id"])
     if n_customers is None:
         j = lookup_join(j, cust, "sls_cust_id", "_cid")
     else:

@@ -104,3 +104,19 @@ def test_lines_stay_in_place_where_no_customer_key_is_read(spark, monkeypatch):
     assert _rows(joined.select("n")) == _rows(plain.select("n"))
     assert "_salt" in joined._jdf.queryExecution().optimizedPlan().toString()
     assert "_salt" not in joined.select("n")._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_neighbouring_keys_are_packed_and_no_line_moves(spark, monkeypatch):
+    """Keys below zero, at both ends of a block, repeated, missing or with a NULL value are found as by a plain join."""
+    monkeypatch.setattr(J, "BROADCAST_MAX_ROWS", 60)
+    known = [k for k in range(-130, 200) if k % 7]
+    right = spark.createDataFrame(
+        [(k, 5_000_000_000 + 3 * k) for k in known] + [(63, 1_000_000_000 + 5 * 10**9), (64, None), (70, None), (None, 5_000_000_000)],
+        "rk long, v long",
+    )
+    left = spark.createDataFrame([(k, n) for n, k in enumerate([None, *range(-200, 300), 2**62, -(2**63)])], "k long, n long")
+    joined = J.value_join(left, right, "k", "rk", "v", right_rows=right.count(), spread_by=["n"])
+    plain = left.join(right, left["k"] == right["rk"], "left").drop("rk")
+    assert _rows(joined.select("k", "n", "v")) == _rows(plain)
+    assert "_salt" not in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "_held" not in joined.select("n")._jdf.queryExecution().optimizedPlan().toString()
