@@ -8,12 +8,14 @@ small tables (months, categories), or keep a bounded top-k per group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.dates import month_start
 from sluice.functions.text import match_key
-from sluice.operators.joins import lookup_join
+from sluice.operators.joins import hot_keys, lookup_join, shuffle_tasks
 from sluice.plans import gold as G
 from sluice.sources.tables import read_raw
 
@@ -23,6 +25,8 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 #: Share of sales lines above which a product number counts as heavy.
 HEAVY_SHARE = 0.01
+#: Sales lines for each task that counts a product's orders and customers.
+LINES_PER_TASK = 500_000
 
 
 def _sum_long(c: str):
@@ -49,20 +53,29 @@ def customer_report(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     )
 
 
-def product_report(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
-    per_key = (
-        fact.where(F.col("product_key").isNotNull())
-        .groupBy("product_key")
-        .agg(
-            F.count_distinct("order_number").alias("n_orders"),
-            F.count_distinct("customer_key").alias("n_customers"),
-            _sum_long("sales_amount").alias("total_sales"),
-            _sum_long("quantity").alias("total_quantity"),
-            F.avg("price").alias("avg_price"),
-            F.min("order_date").alias("first_sale_date"),
-            F.max("order_date").alias("last_sale_date"),
-        )
-    )
+def product_report(fact: DataFrame, dim_products: DataFrame, n_lines: int = 0) -> DataFrame:
+    """Orders, customers, sales and sale dates of every product that was sold.
+
+    Almost every line has another order and customer, so counting those before
+    the lines move would only fill the memory.  Lines are dealt by product
+    first, over more tasks where ``n_lines`` says that they are many.  Products
+    with more lines than a task's share are counted apart, by all tasks.
+    """
+    sold = fact.where(F.col("product_key").isNotNull())
+    hot = list(hot_keys(sold, "product_key"))
+    tasks = max(shuffle_tasks(fact), math.ceil(n_lines / LINES_PER_TASK))
+    dealt = sold.where(~F.col("product_key").isin(hot)).repartition(tasks, "product_key")
+
+    def is_first(column: str):
+        """True on one of the product's lines with this value, if it isn't NULL."""
+        place = F.row_number().over(Window.partitionBy("product_key", column).orderBy(column))
+        return F.when((place == 1) & F.col(column).isNotNull(), True)
+
+    marked = dealt.withColumn("_order", is_first("order_number")).withColumn("_customer", is_first("customer_key"))
+    per_key = _product_totals(marked, F.count("_order"), F.count("_customer"))
+    if hot:
+        lines = sold.where(F.col("product_key").isin(hot))
+        per_key = per_key.union(_product_totals(lines, F.count_distinct("order_number"), F.count_distinct("customer_key")))
     dim = dim_products.select("product_key", "product_number", "category")
     return per_key.join(dim, "product_key").select(
         "product_key", "product_number", "category", "n_orders", "n_customers", "total_sales",
@@ -70,6 +83,18 @@ def product_report(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     )
 
 
+def _product_totals(sold: DataFrame, n_orders: Column, n_customers: Column) -> DataFrame:
+    return sold.groupBy("product_key").agg(
+        n_orders.alias("n_orders"),
+        n_customers.alias("n_customers"),
+        _sum_long("sales_amount").alias("total_sales"),
+        _sum_long("quantity").alias("total_quantity"),
+        F.avg("price").alias("avg_price"),
+        F.min("order_date").alias("first_sale_date"),
+        F.max("order_date").alias("last_sale_date"),
+    )
+
+
 def monthly_trend(fact: DataFrame) -> DataFrame:
     return (
         fact.where(F.col("order_date").isNotNull())
@@ -273,7 +298,8 @@ def report_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_products(spark: SparkSession, folder: str) -> DataFrame:
     star = G.Star(spark, folder)
-    return product_report(star.fact_sales, star.dim_products)
+    n_lines = read_raw(spark, folder, "crm_sales_details").count()  # stated by the table's files
+    return product_report(star.fact_sales, star.dim_products, n_lines)
 
 
 def sales_trend_monthly(spark: SparkSession, folder: str) -> DataFrame:
