@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.plans import checks, customers_and_baskets, gold, reports, silver
+from sluice.sources.tables import read_raw
 
 PLANNED = {
     "silver_customers": silver.silver_customers,
@@ -57,8 +58,6 @@ def test_raw_filters_and_columns_reach_the_scan(spark, sf0001):
 
 
 def test_row_level_checks_share_a_scan(spark, sf0001):
-    from sluice.sources.tables import read_raw
-
     for table, rules in checks.row_rules().items():
         plan = _plan(checks.Q.count_violations(read_raw(spark, sf0001, table), rules))
         assert plan.count("FileScan") == 1
@@ -123,6 +122,31 @@ def test_cohorts_compute_the_sales_once(spark):
     }
 
 
+def test_product_report_moves_each_line_once(spark):
+    """Counting different orders and customers in one aggregation would copy every line for each of the two."""
+    day = F.make_date(F.lit(2020), F.lit(1) + F.col("id") % 4, F.lit(9))
+    rows = spark.range(240).select(
+        F.when(F.col("id") % 7 > 0, F.concat(F.lit("o"), F.col("id") % 50)).alias("order_number"),
+        (F.col("id") % 12).alias("product_key"),
+        F.when(F.col("id") % 5 > 0, F.col("id") % 9).alias("customer_key"),
+        day.alias("order_date"), *[F.col("id").cast("int").alias(c) for c in ("sales_amount", "quantity", "price")],
+    )
+    dims = spark.range(13).select(F.col("id").alias("product_key"), F.lit("n").alias("product_number"), F.lit("c").alias("category"))
+    one_is_hot = rows.withColumn("product_key", F.when(F.col("sales_amount") % 3 > 0, 3).when(F.col("sales_amount") % 11 > 0, F.col("product_key")))
+    assert "Expand" not in _plan(reports.product_report(rows, dims))
+    for fact in (rows, one_is_hot):
+        lines = [r for r in fact.collect() if r["product_key"] is not None]
+        got = {r["product_key"]: r for r in reports.product_report(fact, dims).collect()}
+        assert set(got) == {r["product_key"] for r in lines}
+        for key, r in got.items():
+            own = [x for x in lines if x["product_key"] == key]
+            assert r["n_orders"] == len({x["order_number"] for x in own} - {None})
+            assert r["n_customers"] == len({x["customer_key"] for x in own} - {None})
+            assert r["total_sales"] == sum(x["sales_amount"] for x in own)
+            assert r["avg_price"] == pytest.approx(sum(x["price"] for x in own) / len(own))
+            assert (r["first_sale_date"], r["last_sale_date"]) == (min(x["order_date"] for x in own), max(x["order_date"] for x in own))
+
+
 def test_lead_times_are_computed_in_methods_that_java_compiles(spark, sf0001):
     """Methods of over 8,000 bytes are interpreted, which takes several times as long."""
     star = gold.Star(spark, sf0001)
