@@ -8,8 +8,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.plans import checks, customers_and_baskets, gold, reports, silver
+from sluice.plans import checks, customers_and_baskets, deliveries, gold, reports, silver
+from sluice.schemas import LOCATIONS
 from sluice.sources.tables import read_raw
+from sluice.sources.warehouse import Warehouse
 
 PLANNED = {
     "silver_customers": silver.silver_customers,
@@ -147,6 +149,13 @@ def test_product_report_moves_each_line_once(spark):
             assert (r["first_sale_date"], r["last_sale_date"]) == (min(x["order_date"] for x in own), max(x["order_date"] for x in own))
 
 
+def test_rows_that_a_delivery_does_not_name_stay_in_place(spark, sf0001, tmp_path, unsized):
+    raw = read_raw(spark, sf0001, LOCATIONS.table)
+    tables = deliveries.Deliveries(Warehouse(spark, str(tmp_path)))
+    before = silver.cleanse_locations(raw)
+    assert "SortMergeJoin" not in _plan(tables.replaced(LOCATIONS.table, before, raw, 1000))
+
+
 def test_lead_times_are_computed_in_methods_that_java_compiles(spark, sf0001):
     """Methods of over 8,000 bytes are interpreted, which takes several times as long."""
     star = gold.Star(spark, sf0001)
