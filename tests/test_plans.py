@@ -8,9 +8,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from sluice.operators import joins
 from sluice.plans import checks, customers_and_baskets, deliveries, gold, reports, silver
-from sluice.schemas import LOCATIONS
-from sluice.sources.tables import read_raw
+from sluice.schemas import CUSTOMERS, LOCATIONS
+from sluice.sources.tables import read_lines, read_raw
 from sluice.sources.warehouse import Warehouse
 
 PLANNED = {
@@ -105,11 +106,14 @@ def test_large_dimensions_move_only_the_columns_that_are_read(spark, sf0001):
     assert "sls_price" not in fact.select("order_date")._jdf.queryExecution().optimizedPlan().toString().split("Relation")[0]
 
 
-def test_lines_are_not_sorted_to_meet_a_large_dimension(spark, sf0001, unsized):
+def test_lines_are_not_sorted_to_meet_a_large_dimension(spark, sf0001, unsized, monkeypatch):
     star = gold.Star(spark, sf0001)
     sales = star.silver["crm_sales_details"]
-    fact = gold.build_fact_sales(sales, star.dim_products, star.dim_customers, n_products=star.n_products, n_customers=10**9)
-    plan = _plan(fact)
+    sized = star.dim_products, star.dim_customers, star.n_products, 10**9
+    plan = _plan(gold.build_fact_sales(sales, *sized))
+    assert "ShuffledHashJoin" not in plan and "SortMergeJoin" not in plan  # ids close together: lines stay in place
+    monkeypatch.setattr(joins, "PACKED_ROW", 10**9)  # as with ids too far apart to be packed
+    plan = _plan(gold.build_fact_sales(sales, *sized))
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
 
@@ -156,6 +160,16 @@ def test_rows_that_a_delivery_does_not_name_stay_in_place(spark, sf0001, tmp_pat
     assert "SortMergeJoin" not in _plan(tables.replaced(LOCATIONS.table, before, raw, 1000))
 
 
+def test_customers_that_a_delivery_does_not_name_stay_in_place(spark, sf0001, tmp_path, unsized, monkeypatch):
+    tables = deliveries.Deliveries(Warehouse(spark, str(tmp_path)))
+    tables.start({CUSTOMERS.table: read_raw(spark, sf0001, CUSTOMERS.table)})
+    plans, replace = [], Warehouse.replace
+    monkeypatch.setattr(Warehouse, "replace", lambda wh, df, *a, **b: plans.append(_plan(df)) or replace(wh, df, *a, **b))
+    with tables.wh.together():
+        tables.update(read_lines(spark, sf0001), CUSTOMERS, 1)
+    assert plans[-1].count("SortMergeJoin") == 1  # the one that leaves out withdrawn deliveries
+
+
 def test_lead_times_are_computed_in_methods_that_java_compiles(spark, sf0001):
     """Methods of over 8,000 bytes are interpreted, which takes several times as long."""
     star = gold.Star(spark, sf0001)
